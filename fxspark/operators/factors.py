@@ -25,6 +25,8 @@ from fxspark.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
+# Opposed currencies can have loadings that cancel; this keeps rounding from tipping their sum.
+_ROUNDING_MARGIN = 1e-13
 _SUMMARY = f"{BASE} STRING, rows ARRAY<ARRAY<DOUBLE>>, total ARRAY<DOUBLE>"
 _FACTOR = f"{BASE} STRING, eigenvalue DOUBLE, weights ARRAY<DOUBLE>"
 _LOADINGS = f"{BASE} STRING, {TARGET} STRING, members LONG, eigenvalue DOUBLE, loading DOUBLE"
@@ -93,4 +95,5 @@ def _leading_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _project(block: pa.Table) -> pa.Table:
     loadings = _standardised(block) @ block["weights"][0].values.to_numpy()
+    loadings = (loadings + _ROUNDING_MARGIN).clip(-1, 1)
     return block.select([*SERIES, "members", "eigenvalue"]).append_column("loading", [loadings])

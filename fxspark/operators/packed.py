@@ -64,11 +64,15 @@ def moving_series(packed: DataFrame, min_quotes: int = MIN_QUOTES) -> DataFrame:
     return packed.where((F.size("days") > min_quotes) & moves)
 
 
-def with_base_calendar(packed: DataFrame) -> DataFrame:
-    """Add `calendar`, the days on which any series of the base is quoted. Reads `packed` twice."""
+def base_calendars(packed: DataFrame) -> DataFrame:
+    """Per base, its `calendar`: the epoch days on which any of its series is quoted, in order."""
     days = packed.select(BASE, F.explode("days").alias("day")).distinct()
-    calendars = days.groupBy(BASE).agg(F.sort_array(F.collect_list("day")).alias("calendar"))
-    return attach(packed, calendars, [BASE])
+    return days.groupBy(BASE).agg(F.sort_array(F.collect_list("day")).alias("calendar"))
+
+
+def with_base_calendar(packed: DataFrame) -> DataFrame:
+    """Add the base's `calendar`. `packed` is read twice, so materialize it first."""
+    return attach(packed, base_calendars(packed), [BASE])
 
 
 def with_blocks(packed: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:

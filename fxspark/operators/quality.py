@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxspark.operators.features import with_calendar
 from fxspark.operators.groups import attach, sketched_medians, with_median
-from fxspark.operators.packed import with_base_calendar
+from fxspark.operators.packed import base_calendars
 from fxspark.operators.quotes import valid_records, with_verdict
 from fxspark.operators.rolling import by_date, so_far, with_position
 from fxspark.schemas import BASE, MONTH, QUOTE, SERIES, TARGET
@@ -72,14 +72,14 @@ def series_completeness(quotes: DataFrame) -> DataFrame:
             F.max("flat_run").cast("long").alias("longest_flat_run"),
         )
     )
-    dated = with_base_calendar(materialize(series))
+    series = materialize(series)
 
     # Each quote is numbered by its place in the calendar, and gaps are jumps in those numbers.
-    numbered = (
-        dated.withColumn("places", _places_by_day(F.col("calendar")))
-        .withColumn("start", F.get("calendar", 0))
-        .withColumn("places", F.transform("days", lambda d: F.get("places", d - F.col("start"))))
+    lookups = base_calendars(series).select(
+        BASE, F.get("calendar", 0).alias("start"), _places_by_day(F.col("calendar")).alias("lookup")
     )
+    places = F.transform("days", lambda day: F.get("lookup", day - F.col("start")))
+    numbered = attach(series, lookups, [BASE]).withColumn("places", places)
     count = F.size("days").cast("long")
     expected = F.element_at("places", -1) - F.get("places", 0) + 1
     gaps = F.transform("places", lambda place, index: place - F.get("places", index - 1) - 1)

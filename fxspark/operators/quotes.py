@@ -61,9 +61,9 @@ def winner(among: Column | None = None) -> Column:
 def per_quote(records: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate records by base, target and date. Copies collapse before the shuffle.
 
-    Aggregates over structs make Spark sort, and its sorter compares a prefix of the first key
-    before it reads a row. A leading number that tells quotes apart saves nearly all those
-    reads, and leaves each series in date order for the windows that follow.
+    Aggregates over structs make Spark sort, and its sorter reads two rows only if their first
+    keys tie. A leading number that tells quotes apart avoids those ties, and leaves each series
+    in date order, which makes the sort for the windows that follow cheap.
     """
     sort_key = F.shiftleft(F.hash(*SERIES).cast("long"), 31) + F.unix_date("trade_date")
     return records.groupBy(sort_key.alias("_sort_key"), *QUOTE).agg(*aggregates).drop("_sort_key")

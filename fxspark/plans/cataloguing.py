@@ -1,5 +1,6 @@
 """The catalog job: makes the raw zone queryable with SQL, whatever fields its files have."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -38,20 +39,21 @@ def catalog_raw_zone(
 ) -> RawTable:
     """Register the raw zone. Running it again picks up new folders and new fields.
 
-    `raw_snapshots` and `raw_landed` are external tables partitioned by year and month, and the
-    view `raw_records` shows the records of both, with a column for every field found in any
-    file. The view parses snapshots as the processing job does, so both find the same files
-    corrupt; Spark's JSON source would take a lone object or ignore trailing text.
+    Two external tables, partitioned by year and month, read the zone by whole files and by
+    JSON lines. Over them, the view `raw_records` shows all snapshot and landed records, with a
+    column for every field found in any file. It parses snapshots as the processing job does,
+    so both find the same files corrupt; Spark's JSON source would accept a lone object or
+    ignore trailing text.
     """
     if not storage.is_folder(spark, raw_dir):
         raise FileNotFoundError(raw_dir)
     types = _discover_fields(spark, raw_dir)
     columns = _column_names(types)
     snapshots = register_monthly_table(
-        spark, database, "raw_snapshots", raw_dir, f"{BINARY_FILE}, {_FOLDER}", "binaryFile"
+        spark, database, "raw_zone_files", raw_dir, f"{BINARY_FILE}, {_FOLDER}", "binaryFile"
     )
     landed = register_monthly_table(
-        spark, database, "raw_landed", raw_dir, f"{LANDED_RECORD}, {_FOLDER}", "json"
+        spark, database, "raw_zone_lines", raw_dir, f"{LANDED_RECORD}, {_FOLDER}", "json"
     )
 
     def files(table: str, prefix: str) -> str:
@@ -86,11 +88,11 @@ def folder_summary(spark: SparkSession, table: RawTable) -> DataFrame:
     """Per folder of the registered zone: its files, records, codes and the fields in use."""
     fields = sorted(table.columns)
     present = [f"has_{index}" for index in range(len(fields))]
-    values = (F.col(identifier(table.columns[field])) for field in fields)
+    counts = (F.count(table.columns[field]).alias(flag) for field, flag in zip(fields, present))
     per_series = (
         spark.table(table.name)
         .groupBy(*MONTH, "file_path", BASE, TARGET)
-        .agg(F.count("*").alias("records"), *map(lambda v, n: F.count(v).alias(n), values, present))
+        .agg(F.count("*").alias("records"), *counts)
     )
     in_use = (F.when(F.sum(flag) > 0, F.lit(field)) for field, flag in zip(fields, present))
     return per_series.groupBy(*MONTH).agg(
@@ -117,10 +119,10 @@ def _discover_fields(spark: SparkSession, raw_dir: str) -> dict[str, str]:
 
 
 def _column_names(fields: Iterable[str]) -> dict[str, str]:
-    """JSON tells `Amount` from `amount` and SQL does not, so later names get underscores."""
+    """Names that any catalog accepts. Clashes, as of `Amount` and `amount`, get underscores."""
     taken, columns = {"", "file_path", *MONTH}, {}
     for field in fields:
-        column = field
+        column = re.sub(r"\W", "_", field, flags=re.ASCII)
         while column.lower() in taken:
             column += "_"
         taken.add(column.lower())

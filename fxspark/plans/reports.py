@@ -143,11 +143,17 @@ def run_statistical_report(
     return figures
 
 
-def export_square_matrices(frame: DataFrame, output_dir: str) -> DataFrame:
+def export_square_matrices(
+    spark: SparkSession,
+    rates_path: str,
+    output_dir: str,
+    since: date | None = features.ANALYSIS_START,
+) -> DataFrame:
     """Write a square CSV table per measure and base, for heatmaps; return their lines.
 
     Each lies under `measure=<correlation or covariance>/base_currency=<base>`.
     """
+    frame = features.analysis_frame(read_processed(spark, rates_path), since)
     lines = materialize(matrices.square_csv_lines(matrices.return_matrices(frame)))
     export_csv_lines(lines, output_dir, ["measure", BASE])
     return lines

@@ -60,8 +60,8 @@ def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both matrices of each base as square CSV tables, and give their lines."""
-    returns = inputs.recent_returns(spark, data_dir)
-    return reports.export_square_matrices(returns, scratch_dir(spark))
+    rates_path = inputs.location(data_dir, "raw_rates")
+    return reports.export_square_matrices(spark, rates_path, scratch_dir(spark))
 
 
 def basket_diversification(spark: SparkSession, data_dir: str) -> DataFrame:

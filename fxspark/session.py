@@ -12,8 +12,12 @@ DEFAULT_SETTINGS = {
     # of rows and spill when sorted, and small tables are read by a single core.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
+    # Likewise, a megabyte of shuffled rates is a lot of work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles planning time.
+    # Jobs share most of their stages; generated code that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

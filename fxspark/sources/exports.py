@@ -50,9 +50,13 @@ def export_csv(result: DataFrame, location: str, layout: CsvLayout) -> bool:
 def export_csv_lines(lines: DataFrame, location: str, file_key: Sequence[str]) -> None:
     """Write finished `csv_line`s in `line_number` order, one file per `file_key`.
 
-    This is how tables with different columns are written by a single job.
+    This is how tables with different columns are written by a single job. Its cost lies in the
+    number of files, so the tasks are counted here rather than sized by their bytes.
     """
-    in_order = lines.repartition(*file_key).sortWithinPartitions(*file_key, "line_number")
+    spark = lines.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    in_order = lines.repartition(tasks, *file_key).sortWithinPartitions(*file_key, "line_number")
     writer = in_order.select(*file_key, "csv_line").write.mode("overwrite").partitionBy(*file_key)
     verbatim = {"sep": "\x1f", "quote": "", "escapeQuotes": False, "maxRecordsPerFile": 0}
     writer.options(**CSV_OPTIONS, **verbatim).csv(location)

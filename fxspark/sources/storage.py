@@ -45,6 +45,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or replace one small file."""
     file_system, path = _resolve(spark, location)

@@ -1,8 +1,9 @@
 """Running a stream to its end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -26,15 +27,23 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    settings = stream.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    # A query copies the session's settings as it starts, so they can be put back at once.
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-    try:
+    if state_partitions:
+        with _shuffle_partitions(stream.sparkSession, state_partitions):
+            query = writer.start()
+    else:
         query = writer.start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back at once."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

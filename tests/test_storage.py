@@ -1,0 +1,31 @@
+"""Intermediate data goes to the shared folder, and never to a private one on a cluster."""
+
+from unittest.mock import Mock
+
+import pytest
+
+from fxspark.sources import storage
+
+
+def session(master, setting):
+    spark = Mock(conf={storage.CHECKPOINT_SETTING: setting})
+    spark.sparkContext.master = master
+    spark.sparkContext.getCheckpointDir.return_value = None
+    return spark
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.shared_dir(session("yarn", None))
+
+
+def test_the_named_folder_is_used():
+    spark = session("yarn", "hdfs:///shared")
+    storage.shared_dir(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_scratch_locations_are_fresh_and_shared(spark):
+    first, second = storage.scratch_dir(spark), storage.scratch_dir(spark)
+    assert first != second and not storage.exists(spark, first)
+    assert first.startswith(spark.sparkContext.getCheckpointDir())
