@@ -43,6 +43,14 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def series_median(value: Column | str) -> Column:
+    """Aggregate: the exact median of one series. Sorting a list beats `median`'s hash map."""
+    ascending = F.sort_array(F.collect_list(value))
+    count = F.count(value).cast("int")
+    lower, upper = (F.get(ascending, F.shiftright(end, 1)) for end in (count - 1, count))
+    return (lower + upper) / 2
+
+
 def root_mean_square(value: Column) -> Column:
     """Aggregate: the root mean square of the non-null values."""
     return F.sqrt(F.avg(value * value))

@@ -29,6 +29,19 @@ def sorted_once(result: DataFrame, *order: Column | str) -> DataFrame:
     return result.hint("rebalance").orderBy(*order)
 
 
+def distinct_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct values of the epoch `day`.
+
+    A task rarely sees a group's day twice, so a plain `distinct` would shuffle nearly every
+    row. Here 64 days cross the shuffle as the bits of one word.
+    """
+    words = rows.groupBy(*keys, F.expr("day & -64").alias("start")).agg(
+        F.expr("bit_or(shiftleft(1L, day & 63))").alias("bits")
+    )
+    days = words.withColumn("day", F.explode(F.sequence("start", F.col("start") + 63)))
+    return days.where("getbit(bits, day & 63) = 1").select(*keys, "day")
+
+
 def with_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add each group's exact median and its `group_size`, sorting every group in one task.
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.groups import attach
+from fxspark.operators.groups import attach, distinct_days
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
 
@@ -66,7 +66,7 @@ def moving_series(packed: DataFrame, min_quotes: int = MIN_QUOTES) -> DataFrame:
 
 def base_calendars(packed: DataFrame) -> DataFrame:
     """Per base, its `calendar`: the epoch days on which any of its series is quoted, in order."""
-    days = packed.select(BASE, F.explode("days").alias("day")).distinct()
+    days = distinct_days(packed.select(BASE, F.explode("days").alias("day")), [BASE])
     return days.groupBy(BASE).agg(F.sort_array(F.collect_list("day")).alias("calendar"))
 
 

@@ -84,6 +84,17 @@ def distinct_observations(valid: DataFrame) -> DataFrame:
     )
 
 
+def merge_observations(known: DataFrame, valid: DataFrame) -> DataFrame:
+    """Add records to observations, widening when each was seen. Adding them again does nothing."""
+    observation, seen = (*QUOTE, "exchange_rate"), ("first_seen", "last_seen")
+    arrived = valid.select(*observation, *(F.col("ingested_at").alias(name) for name in seen))
+    return (
+        arrived.unionByName(known.select(*observation, *seen))
+        .groupBy(*observation)
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    )
+
+
 def merge_quotes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The winning quotes of both inputs, with the `merge_action` that `changes` caused.
 

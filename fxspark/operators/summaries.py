@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fxspark.functions.calendar import day_of_week, weekday_order
-from fxspark.functions.measures import percent_change, sharpe_ratio
-from fxspark.operators.groups import sorted_once
+from fxspark.functions.measures import percent_change, series_median, sharpe_ratio
+from fxspark.operators.groups import distinct_days, sorted_once
 from fxspark.schemas import BASE, MONTH, SERIES, TARGET
 
 # Decimal places of published figures. Rankings compare at this precision, so that series
@@ -19,7 +19,7 @@ _STATISTICS = {
     "std": F.stddev_samp,
     "min": F.min,
     "max": F.max,
-    "median": F.median,
+    "median": series_median,
 }
 # The statistics reported for each measure.
 _REPORTED = {
@@ -151,26 +151,32 @@ def report_summary(frame: DataFrame, profile: DataFrame) -> DataFrame:
     The best performer is the target whose rate rose most, which is the one that weakened most
     against the base. It is `N/A` if no series has two quotes.
     """
-    days = frame.groupBy(BASE).agg(
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        F.count_distinct("trade_date").alias("trading_days"),
-        F.avg("exchange_rate").alias("avg_exchange_rate"),
-        F.avg("daily_return").alias("avg_daily_return"),
-        F.avg("volatility_30d").alias("avg_volatility"),
+    days = distinct_days(frame.select(BASE, F.unix_date("trade_date").alias("day")), [BASE])
+    calendars = days.groupBy(BASE).agg(
+        F.date_from_unix_date(F.min("day")).alias("first_date"),
+        F.date_from_unix_date(F.max("day")).alias("last_date"),
+        F.count("*").alias("trading_days"),
     )
+    quotes = F.col("exchange_rate_count")
+    means = {
+        "avg_exchange_rate": F.col("exchange_rate_mean"),
+        "avg_daily_return": F.col("daily_return_mean"),
+        "avg_volatility": F.col("volatility_30d_mean"),
+    }
     gain = F.bround(percent_change(F.col("start_rate"), F.col("end_rate")), TOTAL_RETURN_PLACES)
     scores = {
         "most_volatile_currency": F.bround("volatility_30d_mean", STATISTIC_PLACES),
-        "best_performing_currency": F.when(F.col("exchange_rate_count") > 1, gain),
+        "best_performing_currency": F.when(quotes > 1, gain),
     }
-    leaders = profile.groupBy(BASE).agg(
-        F.sum("exchange_rate_count").alias("total_records"),
+    bases = profile.groupBy(BASE).agg(
+        F.sum(quotes).alias("total_records"),
         F.count("*").alias("unique_currencies"),
+        *((F.sum(quotes * mean) / F.sum(quotes)).alias(name) for name, mean in means.items()),
         *(
             F.min_by(TARGET, F.when(score.isNotNull(), F.struct(-score, TARGET))).alias(name)
             for name, score in scores.items()
         ),
     )
-    summary = days.join(leaders, BASE).fillna("N/A", list(scores))
-    return summary.select(BASE, "total_records", "unique_currencies", *days.columns[1:], *scores)
+    summary = bases.join(calendars, BASE).fillna("N/A", list(scores))
+    dates = calendars.columns[1:]
+    return summary.select(BASE, "total_records", "unique_currencies", *dates, *means, *scores)

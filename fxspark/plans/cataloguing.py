@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fxspark.operators.snapshots import field_types, parsing_steps
 from fxspark.schemas import BASE, MONTH, TARGET, column_names
+from fxspark.session import FILE_SPLITS, defaulting
 from fxspark.sources import storage
 from fxspark.sources.catalog import DEFAULT_DATABASE, identifier, literal, register_monthly_table
 from fxspark.sources.raw_zone import (
@@ -95,19 +96,22 @@ def folder_summary(spark: SparkSession, table: RawTable) -> DataFrame:
         .agg(F.count("*").alias("records"), *counts)
     )
     in_use = (F.when(F.sum(flag) > 0, F.lit(field)) for field, flag in zip(fields, present))
-    return per_series.groupBy(*MONTH).agg(
+    folders = per_series.groupBy(*MONTH).agg(
         F.count_distinct("file_path").alias("files"),
         F.sum("records").alias("records"),
         F.count_distinct(BASE).alias("bases"),
         F.count_distinct(TARGET).alias("targets"),
         F.concat_ws(",", *in_use).alias("field_names"),
     )
+    with defaulting(spark, FILE_SPLITS):
+        return storage.materialize(folders)
 
 
 def _discover_fields(spark: SparkSession, raw_dir: str) -> dict[str, str]:
     """Every field's column type. The folder's `year` and `month` hide the records' own."""
     found = field_types(read_snapshots(spark, raw_dir)).groupBy("field_name")
-    rows = found.agg(F.array_remove(F.collect_set("json_type"), "null")).take(MAX_FIELDS + 1)
+    with defaulting(spark, FILE_SPLITS):
+        rows = found.agg(F.array_remove(F.collect_set("json_type"), "null")).take(MAX_FIELDS + 1)
     if len(rows) > MAX_FIELDS:
         raise ValueError(f"the files in {raw_dir} have more than {MAX_FIELDS} different fields")
     types = dict(column.split() for column in LANDED_RECORD.split(","))

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.functions.calendar import in_months, trade_month
+from fxspark.functions.calendar import trade_month
 from fxspark.operators.features import LONG_SPAN, enrich, slice_rates
 from fxspark.operators.quotes import UNCHANGED, merge_quotes, valid_records
 from fxspark.operators.rolling import last_quotes
@@ -15,7 +15,7 @@ from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, QUOTE, SERIES
 from fxspark.sources import storage
 from fxspark.sources.journal import JournaledTable
 from fxspark.sources.tables import (
-    months_of,
+    in_months_of,
     read_table_or_empty,
     replace_all_months,
     replace_months,
@@ -38,7 +38,7 @@ def upsert_rates(
     with the `merge_action` of this merge.
     """
     changes = valid_records(records)
-    touched = in_months(months_of(changes.withColumns(trade_month())))
+    touched = in_months_of(changes, history_dir)
     history = JournaledTable(records.sparkSession, history_dir, HISTORY, on_update=on_update)
     history.update(
         lambda stored: merge_quotes(stored.where(touched), changes).withColumns(trade_month())

@@ -1,19 +1,24 @@
-"""A Spark session tuned for these jobs. The operators also work in any other session."""
+"""A Spark session tuned for these jobs. Their results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # A rate takes about five bytes in Parquet, so default-sized splits hold tens of millions
-    # of rows and spill when sorted, and small tables are read by a single core.
+# A rate takes about five bytes in Parquet, so a default-sized split holds tens of millions of
+# rows and spills when sorted. Raw files are small, and by default a task reads only 32 of them.
+FILE_SPLITS = {
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "64k",
+}
+
+_RUNTIME_DEFAULTS = {
+    **FILE_SPLITS,
     # Likewise, a megabyte of shuffled rates is a lot of work for one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their stages; generated code that stays cached also stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,8 +30,38 @@ DEFAULT_SETTINGS = {
 def build_session(
     name: str = "fxspark", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; `settings` override the defaults."""
+    """Start or reuse a session. Task sizes that the cluster or `settings` give are kept."""
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _not_yet_set(spark, _RUNTIME_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the work done inside the block, then put the session back as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `overriding`, but only for the settings that nobody has chosen."""
+    with overriding(spark, _not_yet_set(spark, settings)):
+        yield
+
+
+def _not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

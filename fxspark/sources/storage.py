@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxspark.session import defaulting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -90,11 +93,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several writes. Blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with defaulting(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parquet tables: typed reads, streams, and writes partitioned by month."""
 
 import secrets
-from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from fxspark.functions.calendar import month_start
 from fxspark.schemas import MONTH, column_names
@@ -43,9 +43,16 @@ def stream_table(
     return reader.parquet(location)
 
 
-def months_of(rows: DataFrame) -> list[date]:
-    """The first days of the months that `rows` fall into: twelve values per year of data."""
-    return sorted(row[0] for row in rows.select(month_start()).distinct().collect())
+def in_months_of(arrivals: DataFrame, location: str) -> Column:
+    """A partition filter for the trade months of `arrivals`, on the table at `location`.
+
+    It lists at most twelve months per year of data. There is nothing to prune before the
+    table's first write, so then the arrivals are not read.
+    """
+    if not storage.exists(arrivals.sparkSession, location):
+        return F.lit(True)
+    months = arrivals.select(F.trunc("trade_date", "month")).distinct().collect()
+    return month_start().isin([month[0] for month in months])
 
 
 def by_month(rows: DataFrame) -> DataFrameWriter:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.functions.calendar import in_months, trade_month
+from fxspark.functions.calendar import trade_month
 from fxspark.operators.payloads import parse_payloads, payload_outcomes
 from fxspark.operators.quotes import split_by_verdict
 from fxspark.operators.snapshots import checked_records, corrupt_files, snapshot_entries
@@ -15,7 +15,7 @@ from fxspark.sources.storage import cached
 from fxspark.sources.tables import (
     appending,
     by_month,
-    months_of,
+    in_months_of,
     read_table_or_empty,
     replace_table,
 )
@@ -71,7 +71,7 @@ def append_new_observations(
     def append(valid: DataFrame) -> None:
         arrived = valid.select(*columns).withColumns(trade_month())
         clean = read_table_or_empty(valid.sparkSession, clean_dir, _CLEAN)
-        known = clean.where(in_months(months_of(arrived))).select(*columns)
+        known = clean.where(in_months_of(arrived, clean_dir)).select(*columns)
         appending(by_month(arrived.distinct().join(known, columns, "anti"))).parquet(clean_dir)
 
     def load(batch: DataFrame, number: int) -> None:

@@ -1,18 +1,17 @@
 """Tables that follow a stream of raw records."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fxspark.functions.calendar import in_months, trade_month
+from fxspark.functions.calendar import trade_month
 from fxspark.operators.dashboard import latest_moves
 from fxspark.operators.quality import arrival_figures
-from fxspark.operators.quotes import distinct_observations, latest_quotes, valid_records
+from fxspark.operators.quotes import latest_quotes, merge_observations, valid_records
 from fxspark.operators.revisions import revision_alerts
 from fxspark.operators.rolling import last_quotes
 from fxspark.plans.refresh import read_refreshed, refresh_processed
-from fxspark.schemas import OBSERVATIONS, QUOTE
+from fxspark.schemas import OBSERVATIONS
 from fxspark.sources.journal import JournaledTable
-from fxspark.sources.tables import months_of, read_table_or_empty, replace_months, replace_table
+from fxspark.sources.tables import in_months_of, read_table_or_empty, replace_months, replace_table
 from fxspark.streaming.runner import drain
 
 _LAST_QUOTES = f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ"
@@ -76,12 +75,8 @@ def alert_on_revisions(
 
     def update(batch: DataFrame, _: int) -> None:
         def merge(known: DataFrame) -> DataFrame:
-            arrived = distinct_observations(batch).withColumns(trade_month()).select(known.columns)
-            both = arrived.union(known.where(in_months(months_of(arrived))))
-            merged = both.groupBy(*QUOTE, "exchange_rate").agg(
-                F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-            )
-            return merged.withColumns(trade_month())
+            affected = known.where(in_months_of(batch, observations_dir))
+            return merge_observations(affected, batch).withColumns(trade_month())
 
         seen.update(merge)
 

@@ -1,11 +1,10 @@
 """Running a stream to its end."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from fxspark.session import overriding
 
 
 def drain(
@@ -21,29 +20,17 @@ def drain(
     idempotent. `state_partitions` sizes the state of a streaming aggregation, which otherwise
     gets one store per shuffle partition however small it is.
     """
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-    )
-    if state_partitions:
-        with _shuffle_partitions(stream.sparkSession, state_partitions):
-            query = writer.start()
-    else:
-        query = writer.start()
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    # A query copies the session's settings as it starts.
+    with overriding(stream.sparkSession, settings):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .foreachBatch(handle)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back at once."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
