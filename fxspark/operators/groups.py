@@ -12,12 +12,15 @@ _SKETCH_ERROR = 1e-4
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join an aggregate back to the rows that it describes.
+    """Join an aggregate back to the rows that it describes, without gathering a group in a task.
 
-    Adaptive execution broadcasts the aggregate if it turns out small. Otherwise it splits hot
-    keys, but not if the join reuses the aggregate's own partitioning; hence the rebalance.
+    Adaptive execution broadcasts the aggregate if it turns out small, and otherwise splits hot
+    groups. It keeps them whole, though, if the aggregation before the join or a grouping after
+    it can share the join's partitioning. Joining on a struct of the keys rules out both.
     """
-    return rows.join(per_group.hint("rebalance"), list(keys))
+    group = F.struct(*keys)
+    described = per_group.withColumn("_group", group).drop(*keys)
+    return rows.withColumn("_group", group).join(described, "_group").drop("_group")
 
 
 def sorted_once(result: DataFrame, *order: Column | str) -> DataFrame:

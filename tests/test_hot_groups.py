@@ -4,15 +4,30 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fxspark.operators import correlation, groups, matrices, networks, quality, revisions
 from fxspark.operators.quotes import valid_records
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
+from fxspark.session import overriding
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_tiles_of_one_base_run_in_many_tasks(spark, awkward_dir, broadcast_limit):
+    returns = inputs.returns(spark, awkward_dir).where("base_currency = 'EUR'")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overriding(spark, settings):
+        pairs = correlation.pair_correlations(returns, block_size=2)
+        assert len(set(pairs.select(F.spark_partition_id()).collect())) > 4
+
+
 def test_tiled_pair_correlations(spark, awkward_dir):
     pairs = correlation.pair_correlations(inputs.returns(spark, awkward_dir), block_size=2)
     expected = run_sql(definition("pair_correlation_strength"), awkward_dir)
