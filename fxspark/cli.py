@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark.plans import cataloguing, daily, dashboard, ingest, processing, refresh, reports
 from fxspark.queries.index import QUERIES
 from fxspark.schemas import RATE_PAYLOADS, RAW_RATES
-from fxspark.session import build_session
+from fxspark.session import build_session, sibling_session
 from fxspark.sources.raw_zone import read_snapshots, stream_snapshots
 from fxspark.sources.tables import replace_table, stream_table
 from fxspark.streaming import landing, rates
@@ -74,7 +74,7 @@ def follow_arrivals(
     spark: SparkSession, records_dir: str, monitor_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Update the feed's daily volume, invalid records and quote ages."""
-    records = stream_table(spark, records_dir, RAW_RATES)
+    records = stream_table(sibling_session(spark, rates.SMALL_STATE), records_dir, RAW_RATES)
     return rates.monitor_arrivals(records, monitor_dir, checkpoint_dir)
 
 

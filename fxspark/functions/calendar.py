@@ -1,6 +1,6 @@
 """Calendar fields of a trade date."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,16 @@ def month_start() -> Column:
     return F.make_date("year", "month", F.lit(1))
 
 
+def month_number(year: Column, month: Column) -> Column:
+    """A month as one number, such as 202301."""
+    return 100 * year + month
+
+
+def date_literal(day: date) -> Column:
+    """A literal for any date. `lit` fails before the year 1000, which a typo can produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def naive_timestamp(moment: datetime) -> Column:
     """A literal that means the same in every session time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

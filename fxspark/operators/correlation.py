@@ -12,7 +12,7 @@ from fxspark.operators.groups import sorted_once
 from fxspark.operators.packed import BLOCK_SIZE, MIN_QUOTES, Pairs, Tile, map_tiles, pack
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 

@@ -21,7 +21,7 @@ from fxspark.operators.packed import (
 )
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 

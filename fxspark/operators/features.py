@@ -9,7 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.functions.calendar import day_of_week, month_name, month_start, trade_month
+from fxspark.functions.calendar import (
+    date_literal,
+    day_of_week,
+    month_name,
+    month_start,
+    trade_month,
+)
 from fxspark.functions.measures import percent_change
 from fxspark.operators.rolling import by_date, so_far, with_trailing
 from fxspark.schemas import BASE, MONTH, PROCESSED, SERIES, TARGET, column_names
@@ -80,11 +86,13 @@ def slice_rates(
     """
     monthly = set(MONTH) <= set(rows.columns)
     if start:
-        rows = rows.where(F.col("trade_date") >= start)
-        rows = rows.where(month_start() >= start.replace(day=1)) if monthly else rows
+        rows = rows.where(F.col("trade_date") >= date_literal(start))
     if end:
-        rows = rows.where(F.col("trade_date") <= end)
-        rows = rows.where(month_start() <= end) if monthly else rows
+        rows = rows.where(F.col("trade_date") <= date_literal(end))
+    if start and monthly:
+        rows = rows.where(month_start() >= date_literal(start.replace(day=1)))
+    if end and monthly:
+        rows = rows.where(month_start() <= date_literal(end))
     if currencies is not None:
         rows = rows.where(F.col(TARGET).isin(list(currencies)))
     if bases is not None:

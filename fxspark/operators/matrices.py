@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fxspark.operators.packed import BLOCK_SIZE, Pairs, Tile, map_tiles, pack, with_base_calendar
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -63,18 +63,15 @@ def square_csv_lines(matrices: DataFrame) -> DataFrame:
     number = F.array_position("cells.currency2", F.col("currency1")).cast("int")
     header = F.concat_ws(",", F.lit("currency"), F.transform("cells.currency2", _csv_field))
 
-    def line(measure: str, line_number: Column, text: Column) -> Column:
-        return F.struct(
-            F.lit(measure).alias("measure"), line_number.alias("line_number"), text.alias("csv_line")
-        )
-
     lines = []
     for measure in MEASURES:
         values = F.array_join(F.col(f"cells.{measure}").cast("array<string>"), ",", "")
-        lines.append(line(measure, F.lit(0), F.when(number == 1, header)))
-        lines.append(line(measure, number, F.concat_ws(",", _csv_field(F.col("currency1")), values)))
+        row = F.concat_ws(",", _csv_field(F.col("currency1")), values)
+        lines += [F.lit(measure), F.lit(0), F.when(number == 1, header)]
+        lines += [F.lit(measure), number, row]
+    stacked = F.stack(F.lit(2 * len(MEASURES)), *lines).alias("measure", "line_number", "csv_line")
     return (
-        rows.select(BASE, F.inline(F.array(*lines)))
+        rows.select(BASE, stacked)
         .where(F.col("csv_line").isNotNull())
         .select("measure", BASE, "line_number", "csv_line")
     )

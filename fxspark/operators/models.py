@@ -6,7 +6,6 @@ on ratios, so that such series, and calm and wild currencies, weigh alike.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -83,7 +82,8 @@ def monthly_risk(processed: DataFrame) -> DataFrame:
     """
     move = F.col("daily_return")
     late_move = F.when(F.dayofmonth("trade_date") > _MID_MONTH, move)
-    months = processed.withColumns(trade_month()).groupBy(*SERIES, *MONTH).agg(
+    dated = processed.withColumns(trade_month())
+    months = dated.groupBy(*SERIES, *MONTH).agg(
         F.avg("volatility_30d").alias("mean_volatility"),
         F.max_by("volatility_30d", "trade_date").alias("closing_volatility"),
         root_mean_square(move).alias("month_moves"),

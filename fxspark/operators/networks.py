@@ -19,10 +19,11 @@ from fxspark.operators.correlation import CORRELATION_PLACES, correlate_tile
 from fxspark.operators.packed import BLOCK_SIZE, MIN_QUOTES, Pairs, Tile, map_tiles, pack
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_CLUSTERS = f"{BASE} STRING, {TARGET} STRING, cluster_id STRING, cluster_size LONG"
 _STRONGEST_FIRST = [
     ("correlation", "descending"),
     ("currency1", "ascending"),
@@ -71,11 +72,8 @@ def correlation_clusters(
         )
 
     packed = materialize(pack(returns))
-    linked = (
-        _tile_forests(packed, threshold, min_overlap, block_size)
-        .groupBy(BASE)
-        .applyInArrow(label, f"{BASE} STRING, {TARGET} STRING, cluster_id STRING, cluster_size LONG")
-    )
+    links = _tile_forests(packed, threshold, min_overlap, block_size)
+    linked = links.groupBy(BASE).applyInArrow(label, _CLUSTERS)
     return packed.join(linked, list(SERIES), "left").select(
         *SERIES,
         F.coalesce("cluster_id", TARGET).alias("cluster_id"),

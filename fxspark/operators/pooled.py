@@ -29,6 +29,20 @@ def region_correlation(
     return named.orderBy(BASE, F.abs("inter_region_correlation").desc(), "region1", "region2")
 
 
+def region_cohesion(returns: DataFrame, regions: Taxonomy = REGIONS) -> DataFrame:
+    """Pooled correlation among the currencies of each region, over its same-day `quote_pairs`.
+
+    Where it is high, spreading a position within the region removes little risk.
+    """
+    pooled = pooled_correlation(with_region(returns, regions), "currency_region")
+    return pooled.where("group1 = group2").select(
+        BASE,
+        F.col("group1").alias("region"),
+        F.col("correlation").alias("internal_correlation"),
+        F.expr("pairs DIV 2").alias("quote_pairs"),
+    )
+
+
 def market_group_correlation(returns: DataFrame, groups: Taxonomy = MARKET_GROUPS) -> DataFrame:
     """Rounded pooled correlation within and between market groups, in the order of their names."""
     pooled = pooled_correlation(with_market_group(returns, groups), "currency_group")
@@ -65,7 +79,7 @@ def pooled_correlation(returns: DataFrame, group: str) -> DataFrame:
         .groupBy("trade_date", BASE)
         .agg(F.collect_list(F.struct("name", "moments.*")).alias("groups"))
     )
-    sides = days.withColumn("x", F.explode("groups")).select(BASE, "x", F.explode("groups").alias("y"))
+    sides = days.withColumn("x", F.explode("groups")).withColumn("y", F.explode("groups"))
     itself = (F.col("x.name") == F.col("y.name")).cast("int")
     partners = {"x": F.col("y.count") - itself, "y": F.col("x.count") - itself}
     pairs = F.sum(F.col("x.count") * partners["x"])

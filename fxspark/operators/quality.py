@@ -11,7 +11,7 @@ from fxspark.operators.packed import base_calendars
 from fxspark.operators.quotes import valid_records, with_verdict
 from fxspark.operators.rolling import by_date, so_far, with_position
 from fxspark.schemas import BASE, MONTH, QUOTE, SERIES, TARGET
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 # The days around a turn of the year on which calendar fields are inspected.
 YEAR_TURN = (date(2022, 12, 30), date(2023, 1, 5))

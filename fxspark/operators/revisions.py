@@ -10,7 +10,7 @@ from fxspark.functions.calendar import naive_timestamp
 from fxspark.functions.measures import percent_change
 from fxspark.operators.quotes import per_quote, winner
 from fxspark.schemas import QUOTE, SERIES
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 # A quote with more records than this is too much for one task to put in time order.
 HOT_QUOTE_RECORDS = 1_000_000

@@ -6,6 +6,7 @@ summaries lying 5 rows apart: 9 lags and a little generated arithmetic. Unlike d
 running sums, this keeps full precision after a spike and gives exactly 0 for equal values.
 """
 
+from collections.abc import Iterable
 from math import isqrt
 from typing import NamedTuple
 
@@ -75,46 +76,55 @@ def with_trailing(
     """
     if size < 1:
         raise ValueError("a trailing window holds at least one value")
-    kept = [f"`{name}`" for name in quotes.columns if name not in (mean, deviation)]
     block = size if size <= _SINGLE_PASS_LIMIT else isqrt(size)
-    covered = size - size % block
+    in_blocks = size - size % block
+    value = f"`{column}`"
 
-    rows = _merge(quotes, _Summary("1", f"`{column}`", "0"), column, (), range(1, block))
+    rows = _merge(quotes, _single(value), value, value_lags=range(1, block))
     if block < size:
-        rows = _merge(rows, _MERGED, column, range(block, covered, block), range(covered, size))
+        rows = _merge(rows, _MERGED, value, range(in_blocks, size), range(block, in_blocks, block))
 
+    needed = size if full_only else 1
     figures = {mean: "_mean", deviation: "sqrt(try_divide(_squares, _count - 1))"}
-    shown = f"IF(_count = {size}, {{}}, NULL)" if full_only else "{}"
-    added = [f"{shown.format(figure)} AS `{name}`" for name, figure in figures.items() if name]
-    return rows.selectExpr(*kept, *added)
+    return rows.selectExpr(
+        *(f"`{name}`" for name in quotes.columns if name not in figures),
+        *(f"IF(_count >= {needed}, {sql}, NULL) `{name}`" for name, sql in figures.items() if name),
+    )
+
+
+def _single(value: str) -> _Summary:
+    return _Summary(count="1", mean=value, squares="0")
 
 
 def _merge(
-    rows: DataFrame, own: _Summary, column: str, summary_lags: range | tuple, value_lags: range
+    rows: DataFrame,
+    own: _Summary,
+    value: str,
+    value_lags: Iterable[int],
+    summary_lags: Iterable[int] = (),
 ) -> DataFrame:
-    """Merge a row's own summary with earlier summaries and earlier single values."""
+    """Merge each row's `own` summary with the single values and the summaries at some lags.
+
+    The formulas are SQL text, which Spark parses in one call instead of one per operator.
+    """
     lagged, earlier = [], []
+    for lag in value_lags:
+        lagged.append(f"lag({value}, {lag}) {_OVER_SERIES} AS _value{lag}")
+        earlier.append(_single(f"_value{lag}"))
     for lag in summary_lags:
         lagged += [f"lag({name}, {lag}) {_OVER_SERIES} AS {name}{lag}" for name in _MERGED]
         earlier.append(_Summary(*(f"{name}{lag}" for name in _MERGED)))
-    for lag in value_lags:
-        lagged.append(f"lag(`{column}`, {lag}) {_OVER_SERIES} AS _value{lag}")
-        earlier.append(_Summary("1", f"_value{lag}", "0"))
-
-    def total(term: str) -> str:
-        terms = (
-            f"IF({part.mean} IS NULL, 0, "
-            f"{term.format(part=part, shift=f'({part.mean} - {own.mean})')})"
-            for part in earlier
-        )
-        return f"({' + '.join(terms) or 0})"
-
-    count = f"({own.count} + {total('{part.count}')})"
-    shift = total("{part.count} * {shift}")
-    squares = total("{part.squares} + {part.count} * {shift} * {shift}")
+
+    # Everything is measured from the row's own mean, so that equal values cancel exactly.
+    count, offsets, squares = own.count, "0", own.squares
+    for part in earlier:
+        absent, offset = f"{part.mean} IS NULL", f"({part.mean} - {own.mean})"
+        count += f" + IF({absent}, 0, {part.count})"
+        offsets += f" + IF({absent}, 0, {part.count} * {offset})"
+        squares += f" + IF({absent}, 0, {part.squares} + {part.count} * {offset} * {offset})"
     return rows.selectExpr("*", *lagged).selectExpr(
         *(f"`{name}`" for name in rows.columns if name not in _MERGED),
         f"{count} AS _count",
-        f"{own.mean} + {shift} / {count} AS _mean",
-        f"{own.squares} + {squares} - {shift} * {shift} / {count} AS _squares",
+        f"{own.mean} + ({offsets}) / ({count}) AS _mean",
+        f"{squares} - ({offsets}) * ({offsets}) / ({count}) AS _squares",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fxspark.functions.measures import is_finite, sharpe_ratio
 from fxspark.operators.packed import MIN_QUOTES
 from fxspark.schemas import SERIES
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 # Cell widths in standard deviations, near the mean; cells widen further out. Even a trillion
 # series reach fewer than 350,000 cells of the first grid. A finer grid is tried only while the

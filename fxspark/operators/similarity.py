@@ -6,7 +6,6 @@ sample is searched exhaustively, and enough cells are probed to find most of its
 """
 
 from collections.abc import Iterator
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -15,26 +14,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.operators.packed import (
-    MIN_QUOTES,
-    moving_series,
-    pack,
-    to_lists,
-    to_matrix,
-)
+from fxspark.operators.packed import MIN_QUOTES, moving_series, pack, to_lists, to_matrix
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
-from fxspark.sources.storage import materialize
+from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 
 # The centroids are broadcast, so there are never more than fit in this many values (64 MB).
 _CENTROID_VALUE_LIMIT = 8_000_000
 _REFINEMENTS = 2
+_TRAINING_SERIES_PER_CELL = 256
 _CALIBRATION_SERIES = 256
 # Rows that a task turns into one dense matrix at a time.
 _SLICE = 1024
-_MATCH = f"{BASE} STRING, {TARGET} STRING, other_base STRING, other_target STRING, similarity DOUBLE"
+_MATCH = (
+    f"{BASE} STRING, {TARGET} STRING, other_base STRING, other_target STRING, similarity DOUBLE"
+)
 
 
 class _Index(NamedTuple):
@@ -65,35 +61,40 @@ def similar_series(
     compared with all others.
     """
     members = materialize(moving_series(pack(returns), min_quotes))
-    cells = members.count() // cell_size
-    if cells < 2:
-        return _search(members.withColumn("cells", F.array(F.lit(0))), None, count, cell_size)
+    total = members.count()
+    if total < 2 * cell_size:
+        return _search(_in_one_cell(members), _in_one_cell(members), count, cell_size)
 
-    index = _train(members, cells)
-    probes = _calibrate(members, index, count, recall)
-    routed = materialize(_route(members, index, probes))
-    found = materialize(_search(routed, None, count, cell_size))
+    index = _train(members, total, total // cell_size)
+    sample = _pick(members, total, _CALIBRATION_SERIES, "calibration")
+    routed = materialize(_route(members, index, _calibrate(members, sample, index, count, recall)))
+    found = materialize(_search(routed, routed, count, cell_size))
 
     complete = found.where(F.col("similarity_rank") == count)
-    short = materialize(members.join(complete, list(SERIES), "anti"))
-    if short.isEmpty():
+    if complete.count() == total:
         return found
-    anywhere = F.array(F.lit(0))
-    exhaustive = _search(
-        members.withColumn("cells", anywhere), short.withColumn("cells", anywhere), count, cell_size
-    )
-    return found.join(short, list(SERIES), "anti").unionByName(exhaustive)
+    short = members.join(complete, list(SERIES), "anti")
+    exhaustive = _search(_in_one_cell(short), _in_one_cell(members), count, cell_size)
+    return found.join(complete, list(SERIES), "semi").unionByName(exhaustive)
+
+
+def _in_one_cell(members: DataFrame) -> DataFrame:
+    return members.withColumn("cells", F.array(F.lit(0)))
 
 
-def _train(members: DataFrame, cells: int) -> Broadcast:
-    """Seed the cells with arbitrary members and refine them over all members."""
-    context = members.sparkSession.sparkContext
+def _train(members: DataFrame, total: int, cells: int) -> Broadcast:
+    """Seed the cells with arbitrary members, and move each to the mean of those nearest it."""
     days = members.select(F.explode("days")).distinct().toArrow()
     calendar = np.sort(days[0].to_numpy())
-    seeds = _sample(members, min(cells, _CENTROID_VALUE_LIMIT // len(calendar)), "seeds")
-    index = context.broadcast(_Index(calendar, _unit_rows(to_matrix(seeds, calendar)[0])))
+    cells = min(cells, _CENTROID_VALUE_LIMIT // len(calendar))
+    training = _about(members, total, cells * _TRAINING_SERIES_PER_CELL, "training")
+
+    def index_of(centres: np.ndarray) -> Broadcast:
+        return members.sparkSession.sparkContext.broadcast(_Index(calendar, _unit_rows(centres)))
+
+    index = index_of(to_matrix(_pick(members, total, cells, "seeds"), calendar)[0])
     for _ in range(_REFINEMENTS):
-        index = context.broadcast(_Index(calendar, _unit_rows(_cell_sums(members, index))))
+        index = index_of(_cell_sums(training, index))
     return index
 
 
@@ -113,9 +114,10 @@ def _cell_sums(members: DataFrame, index: Broadcast) -> np.ndarray:
     return sums
 
 
-def _calibrate(members: DataFrame, index: Broadcast, count: int, recall: float) -> int:
+def _calibrate(
+    members: DataFrame, sample: pa.Table, index: Broadcast, count: int, recall: float
+) -> int:
     """How many cells the sample must probe to reach `recall` of its matches, by similarity."""
-    sample = _sample(members, _CALIBRATION_SERIES, "calibration")
     shipped = members.sparkSession.sparkContext.broadcast(sample)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,15 +145,15 @@ def _route(members: DataFrame, index: Broadcast, probes: int) -> DataFrame:
     return members.mapInArrow(add_cells, f"{members.schema.toDDL()}, cells ARRAY<INT>")
 
 
-def _search(routed: DataFrame, seekers: DataFrame | None, count: int, cell_size: int) -> DataFrame:
-    """Compare the seekers, by default all members, with the residents of the cells they probe.
+def _search(seekers: DataFrame, routed: DataFrame, count: int, cell_size: int) -> DataFrame:
+    """Compare the seekers with the routed members that reside in the cells they probe.
 
     A crowded or popular cell is cut into shards on either side, and each pair of shards is one
     tile, so that no task gets more than a few times `cell_size` series.
     """
     vector = (*SERIES, "days", "values")
     residents = routed.select(*vector, F.col("cells")[0].alias("cell"), F.lit(False).alias("seeks"))
-    visitors = (routed if seekers is None else seekers).select(
+    visitors = seekers.select(
         *vector, F.explode("cells").alias("cell"), F.lit(True).alias("seeks")
     )
     rows, seeks = residents.unionByName(visitors), F.col("seeks")
@@ -182,9 +184,15 @@ def _top(matches: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("similarity_rank") <= count)
 
 
-def _sample(members: DataFrame, size: int, salt: str) -> pa.Table:
-    """`size` members picked by hash, and so whatever the partitioning."""
-    return members.orderBy(F.xxhash64(F.lit(salt), *SERIES)).limit(size).toArrow()
+def _about(members: DataFrame, total: int, size: int, salt: str) -> DataFrame:
+    """About `size` of the `total` members, drawn by hash and so whatever the partitioning."""
+    return members.where(F.pmod(F.xxhash64(F.lit(salt), *SERIES), total) < size)
+
+
+def _pick(members: DataFrame, total: int, size: int, salt: str) -> pa.Table:
+    """Fetch `size` members. Thinning them out first keeps each task from sending that many."""
+    candidates = _about(members, total, 2 * size + 100, salt)
+    return candidates.orderBy(F.xxhash64(*SERIES, F.lit(salt))).limit(size).toArrow()
 
 
 def _best_matches(

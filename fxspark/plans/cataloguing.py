@@ -19,6 +19,7 @@ from fxspark.sources.raw_zone import (
     SNAPSHOT_PREFIX,
     read_snapshots,
 )
+from fxspark.workspace import materialize
 
 # More distinct field names than this means that values are being used as keys.
 MAX_FIELDS = 10_000
@@ -104,7 +105,7 @@ def folder_summary(spark: SparkSession, table: RawTable) -> DataFrame:
         F.concat_ws(",", *in_use).alias("field_names"),
     )
     with defaulting(spark, FILE_SPLITS):
-        return storage.materialize(folders)
+        return materialize(folders)
 
 
 def _discover_fields(spark: SparkSession, raw_dir: str) -> dict[str, str]:

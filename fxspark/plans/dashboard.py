@@ -12,8 +12,8 @@ from fxspark.operators.summaries import series_profile
 from fxspark.plans.concurrency import run_together
 from fxspark.schemas import MONTH
 from fxspark.sources.rates import read_processed
-from fxspark.sources.storage import cached
 from fxspark.sources.tables import replace_table
+from fxspark.workspace import cached
 
 
 def refresh_dashboard(

@@ -20,6 +20,7 @@ from fxspark.sources.tables import (
     replace_all_months,
     replace_months,
 )
+from fxspark.workspace import stage
 
 HISTORY = f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ, merge_action STRING, year INT, month INT"
 # Nearly every series finds the 30 quotes that its figures reach back to within this time.
@@ -84,9 +85,10 @@ def with_lookback(history: DataFrame, start: date) -> DataFrame:
     past is consulted only for series with too few quotes in the near past.
     """
     columns = (*QUOTE, "exchange_rate")
-    horizon = max(start, date.min + _NEAR_PAST) - _NEAR_PAST
-    recent = slice_rates(history, start=horizon).select(*columns)
-    distant = slice_rates(history, end=horizon).where(F.col("trade_date") < horizon)
+    if start - date.min <= _NEAR_PAST:
+        return history.select(*columns)
+    recent = slice_rates(history, start=start - _NEAR_PAST).select(*columns)
+    distant = slice_rates(history, end=start - _NEAR_PAST - timedelta(days=1))
     if distant.isEmpty():
         return recent
     is_past = F.col("trade_date") < start
@@ -94,5 +96,5 @@ def with_lookback(history: DataFrame, start: date) -> DataFrame:
         F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("ahead")
     )
     short = counts.where((F.col("past") < LONG_SPAN) & (F.col("ahead") > 0)).select(*SERIES)
-    needed = distant.select(*columns).join(storage.stage(short), list(SERIES), "semi")
+    needed = distant.select(*columns).join(stage(short), list(SERIES), "semi")
     return recent.unionByName(last_quotes(needed, LONG_SPAN))

@@ -18,8 +18,8 @@ from fxspark.schemas import BASE, SERIES
 from fxspark.sources.catalog import DEFAULT_DATABASE
 from fxspark.sources.exports import CsvLayout, export_csv, export_csv_lines
 from fxspark.sources.rates import is_processed, read_processed
-from fxspark.sources.storage import cached, materialize
 from fxspark.sources.tables import replace_table
+from fxspark.workspace import cached, materialize
 
 STANDARD_ANALYSES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "rates_overview": summaries.overview,

@@ -13,7 +13,7 @@ from fxspark.operators.models import (
     monthly_risk,
     volatility_examples,
 )
-from fxspark.sources.storage import materialize, stage
+from fxspark.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from fxspark.operators import correlation, factors, matrices, networks, pooled,
 from fxspark.operators.features import MAJORS
 from fxspark.plans import reports
 from fxspark.queries import inputs
-from fxspark.sources.storage import scratch_dir
+from fxspark.workspace import scratch_dir
 
 
 def region_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +14,11 @@ def region_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.region_correlation(inputs.returns(spark, data_dir))
 
 
+def region_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the currencies within each region move together."""
+    return pooled.region_cohesion(inputs.returns(spark, data_dir))
+
+
 def market_group_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return correlation within and between developed and emerging market groups."""
     return pooled.market_group_correlation(inputs.returns(spark, data_dir))

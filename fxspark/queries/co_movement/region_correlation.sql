@@ -1,20 +1,8 @@
--- uses: quote_pairs
-WITH regions AS (
-    -- Currencies by geographic region.
-    SELECT name, unnest(string_split(codes, ' ')) AS code
-    FROM (VALUES ('NORTH_AMERICA', 'USD CAD MXN'),
-                 ('EUROPE', 'EUR GBP CHF SEK NOK'),
-                 ('ASIA_PACIFIC', 'JPY CNY KRW SGD'),
-                 ('OCEANIA', 'AUD NZD'),
-                 ('LATIN_AMERICA', 'BRL ARS CLP')) AS lists(name, codes)
-)
-SELECT base_currency,
-       coalesce(one.name, 'OTHER') AS region1, coalesce(other.name, 'OTHER') AS region2,
+-- uses: regional_pairs
+SELECT base_currency, region1, region2,
        if(min(return1) < max(return1) AND min(return2) < max(return2), corr(return1, return2), NULL)
            AS inter_region_correlation,
        count(*) AS overlapping_days
-FROM quote_pairs
-LEFT JOIN regions AS one ON one.code = currency1
-LEFT JOIN regions AS other ON other.code = currency2
+FROM regional_pairs
 WHERE 'EUR' NOT IN (currency1, currency2) AND region1 < region2
 GROUP BY ALL

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators import dashboard, signals
+from fxspark.operators.features import LONG_SPAN, with_daily_return, with_volatility
+from fxspark.operators.rolling import last_quotes
 from fxspark.operators.summaries import series_profile
 from fxspark.plans.dashboard import refresh_dashboard
 from fxspark.queries import inputs
-from fxspark.sources.storage import scratch_dir
+from fxspark.workspace import scratch_dir
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +20,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest rate, return and volatility of every currency."""
-    return dashboard.market_snapshot(inputs.volatilities(spark, data_dir))
+    needed = last_quotes(inputs.quotes(spark, data_dir), LONG_SPAN + 1)
+    return dashboard.market_snapshot(with_volatility(with_daily_return(needed)))
 
 
 def rate_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark.operators import payloads, quality, revisions, sketches, snapshots
 from fxspark.plans import ingest
 from fxspark.queries import inputs
-from fxspark.sources.storage import scratch_dir
+from fxspark.workspace import scratch_dir
 
 
 def ingest_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

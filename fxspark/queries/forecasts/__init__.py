@@ -6,7 +6,7 @@ from fxspark.operators import forecasting, signals
 from fxspark.operators.features import ANALYSIS_START, slice_rates
 from fxspark.plans import reports, training
 from fxspark.queries import inputs
-from fxspark.sources.storage import scratch_dir
+from fxspark.workspace import scratch_dir
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

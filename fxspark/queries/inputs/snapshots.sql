@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT file_path, ingested_at, CASE WHEN json_valid(file_text) THEN file_text::JSON END AS content
+    SELECT file_path, ingested_at,
+           CASE WHEN json_valid(file_text) THEN file_text::JSON END AS content
     FROM raw_files
 )
 SELECT *,

@@ -7,7 +7,7 @@ from fxspark.queries import inputs
 from fxspark.sources.catalog import scratch_database
 from fxspark.sources.rates import load_rates
 from fxspark.sources.raw_zone import restore_snapshots
-from fxspark.sources.storage import scratch_dir
+from fxspark.workspace import scratch_dir
 
 
 def ingest_land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

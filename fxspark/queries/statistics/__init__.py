@@ -6,7 +6,7 @@ from fxspark.operators import features, segments, sketches, summaries
 from fxspark.plans import reports
 from fxspark.queries import inputs
 from fxspark.sources.catalog import scratch_database
-from fxspark.sources.storage import scratch_dir
+from fxspark.workspace import scratch_dir
 
 
 def rates_overview(spark: SparkSession, data_dir: str) -> DataFrame:

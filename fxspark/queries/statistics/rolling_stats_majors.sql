@@ -8,5 +8,7 @@ SELECT base_currency, trade_date, target_currency AS currency, exchange_rate,
        daily_return, volatility_30d
 FROM frame
 WHERE target_currency IN ('USD', 'GBP', 'JPY', 'CAD', 'AUD', 'CHF')
-WINDOW last_7 AS (PARTITION BY base_currency, target_currency ORDER BY trade_date ROWS 6 PRECEDING),
-       last_30 AS (PARTITION BY base_currency, target_currency ORDER BY trade_date ROWS 29 PRECEDING)
+WINDOW last_7 AS (PARTITION BY base_currency, target_currency ORDER BY trade_date
+                  ROWS 6 PRECEDING),
+       last_30 AS (PARTITION BY base_currency, target_currency ORDER BY trade_date
+                   ROWS 29 PRECEDING)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.queries import inputs
-from fxspark.sources.storage import scratch_dir
+from fxspark.session import sibling_session
+from fxspark.sources.tables import read_table_or_empty
 from fxspark.streaming import landing, rates
+from fxspark.workspace import scratch_dir
 
 
 def stream_payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,10 @@ def stream_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feed's daily volume, invalid records and the age of arriving quotes."""
-    records, work = inputs.stream(spark, data_dir, "raw_rates"), scratch_dir(spark)
-    return rates.monitor_arrivals(records, f"{work}/monitor", f"{work}/checkpoint")
+    records = inputs.stream(sibling_session(spark, rates.SMALL_STATE), data_dir, "raw_rates")
+    work = scratch_dir(spark)
+    figures = rates.monitor_arrivals(records, f"{work}/monitor", f"{work}/checkpoint")
+    return read_table_or_empty(spark, f"{work}/monitor", figures.schema.toDDL())
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,27 +40,25 @@ def build_session(
     return spark
 
 
-@contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the work done inside the block, then put the session back as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster, for work whose settings must not affect anything else."""
+    sibling = spark.newSession()
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    return sibling
 
 
 @contextmanager
 def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like `overriding`, but only for the settings that nobody has chosen."""
-    with overriding(spark, _not_yet_set(spark, settings)):
+    """Within the block, use these values for the settings that nobody has chosen."""
+    unchosen = _not_yet_set(spark, settings)
+    try:
+        for key, value in unchosen.items():
+            spark.conf.set(key, value)
         yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
 
 
 def _not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

@@ -1,11 +1,12 @@
 """Parquet tables: typed reads, streams, and writes partitioned by month."""
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.functions.calendar import month_start
+from fxspark.functions.calendar import month_number
 from fxspark.schemas import MONTH, column_names
 from fxspark.sources import storage
 
@@ -43,16 +44,18 @@ def stream_table(
     return reader.parquet(location)
 
 
-def in_months_of(arrivals: DataFrame, location: str) -> Column:
-    """A partition filter for the trade months of `arrivals`, on the table at `location`.
+def in_months_of(
+    arrivals: DataFrame, location: str, day: str = "trade_date", folder: Sequence[str] = MONTH
+) -> Column:
+    """A filter on the `folder` columns of the table at `location`, for the months of `arrivals`.
 
     It lists at most twelve months per year of data. There is nothing to prune before the
     table's first write, so then the arrivals are not read.
     """
     if not storage.exists(arrivals.sparkSession, location):
         return F.lit(True)
-    months = arrivals.select(F.trunc("trade_date", "month")).distinct().collect()
-    return month_start().isin([month[0] for month in months])
+    months = arrivals.select(month_number(F.year(day), F.month(day))).distinct().collect()
+    return month_number(*map(F.col, folder)).isin([month[0] for month in months])
 
 
 def by_month(rows: DataFrame) -> DataFrameWriter:

@@ -11,7 +11,6 @@ from fxspark.plans.concurrency import run_together
 from fxspark.plans.ingest import land_payloads
 from fxspark.schemas import MONTH, OBSERVATIONS, column_names
 from fxspark.sources.raw_zone import read_landed
-from fxspark.sources.storage import cached
 from fxspark.sources.tables import (
     appending,
     by_month,
@@ -20,6 +19,7 @@ from fxspark.sources.tables import (
     replace_table,
 )
 from fxspark.streaming.runner import drain
+from fxspark.workspace import cached
 
 _RUN = ["run_year", "run_month"]
 _COUNTS = ("payloads", "failed_payloads", "empty_payloads")

@@ -4,32 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fxspark.session import overriding
-
 
 def drain(
     stream: DataFrame,
     checkpoint_dir: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> None:
     """Pass all input that the checkpoint has not seen to `handle`, batch by batch, then stop.
 
     After a failure the last batch comes again under the same number, so `handle` must be
-    idempotent. `state_partitions` sizes the state of a streaming aggregation, which otherwise
-    gets one store per shuffle partition however small it is.
+    idempotent.
     """
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    # A query copies the session's settings as it starts.
-    with overriding(stream.sparkSession, settings):
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True)
-            .foreachBatch(handle)
-            .start()
-        )
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .foreachBatch(handle)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

@@ -100,7 +100,8 @@ def walks(
 def awkward_records() -> list[tuple]:
     day, noon = date(2023, 1, 2), datetime(2023, 3, 12, 2, 30)
     later = [noon + timedelta(days=200 * step, microseconds=step) for step in range(4)]
-    spike = np.random.default_rng(0).uniform(0.99, 1.01, 160) * np.where(np.arange(160) == 90, 10, 1)
+    spike = np.random.default_rng(0).uniform(0.99, 1.01, 160)
+    spike[90] *= 10
     bad_dates = [None, "", "n/a", "2023-02-30", "2023-1-02", "2023-01-2T", "2023-01-02 ", "2023"]
     bad_dates += [" 2023-01-02", "2023-01-02\n", "02.01.2023", "0000-01-01", "２０２３-01-02"]
     records = [
@@ -116,6 +117,7 @@ def awkward_records() -> list[tuple]:
         *series("FIXED", "USD", [3.0] * 70),
         *series("FIXED", "JPY", [7.0] * 70),
         *series("LONE", "USD", [1.0], day),
+        record("0223-01-05", "TYPO", "USD", 1.0, noon),
         *series("", "GBP", [1.0, 2.0], day),
         # The first series doubles daily, so its returns are constant on the shared dates.
         *series("GROW", "AUD", [2.0**step for step in range(70)]),
@@ -148,7 +150,8 @@ def awkward_history() -> list[tuple]:
 
 
 def awkward_payloads() -> list[tuple]:
-    good = '{"base": "GBP", "start_date": "a", "end_date": "b", "rates": {"2023-01-02": {"USD": 2}}}'
+    declared = {"base": "GBP", "start_date": "a", "end_date": "b"}
+    good = json.dumps({**declared, "rates": {"2023-01-02": {"USD": 2}}})
     values = [1.5, 50, "50.0", "1e2", 0, -1, None, "NaN", " 1", "1d", "0x10", "", True, [1], {}]
     entries = {f"C{index}": value for index, value in enumerate(values)}
     bodies = [

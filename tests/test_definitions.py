@@ -26,7 +26,8 @@ def results(request, spark):
     def run(name, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    cases = [item.callspec.params for item in items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             (case["name"], case["data"]): pool.submit(

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +19,9 @@ def test_worked_example_across_a_year_end(spark):
     rows = features.enrich(market.worked_example(spark)).orderBy(*QUOTE).toPandas()
 
     assert list(rows.daily_return) == pytest.approx([0, 10, -20, 25, 0, 0, 10, -10, 0])
-    assert list(rows.moving_avg_7d) == pytest.approx([50, 52.5, 149 / 3, 51, 51.8, 100, 105, 103, 102])
+    assert list(rows.moving_avg_7d) == pytest.approx(
+        [50, 52.5, 149 / 3, 51, 51.8, 100, 105, 103, 102]
+    )
     assert list(rows.volatility_30d) == pytest.approx(
         [0, 7.071068, 15.275252, 18.874586, 16.431677, 0, 7.071068, 10, 8.164966]
     )
@@ -43,7 +44,8 @@ def test_trailing_figures_equal_sliding_frames(spark, size):
     expected = quotes.withColumns(
         {"m": F.avg("exchange_rate").over(last), "d": F.stddev_samp("exchange_rate").over(last)}
     )
-    assert_same_rows(with_trailing(quotes, "exchange_rate", size, mean="m", deviation="d"), expected)
+    actual = with_trailing(quotes, "exchange_rate", size, mean="m", deviation="d")
+    assert_same_rows(actual, expected)
 
 
 def test_a_spike_leaves_no_trace_once_it_is_out_of_the_window(spark):
@@ -88,6 +90,7 @@ def test_forward_fill_stays_within_a_series(spark):
     ]
     schema = "base_currency STRING, target_currency STRING, trade_date DATE, volatility_30d DOUBLE"
     filled = features.forward_fill(market.frame(spark, rows, schema))
+    in_order = filled.orderBy(*QUOTE).collect()
 
-    assert [row.volatility_30d for row in filled.orderBy(*QUOTE).collect()] == [0, 2, 2, 3, 0, 0, 5, 5]
+    assert [row.volatility_30d for row in in_order] == [0, 2, 2, 3, 0, 0, 5, 5]
     assert tuple(features.missing_counts(filled).first()) == (5, 0)

@@ -10,22 +10,21 @@ from fxspark.operators import correlation, groups, matrices, networks, quality,
 from fxspark.operators.quotes import valid_records
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
-from fxspark.session import overriding
+from fxspark.session import sibling_session
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_the_tiles_of_one_base_run_in_many_tasks(spark, awkward_dir, broadcast_limit):
-    returns = inputs.returns(spark, awkward_dir).where("base_currency = 'EUR'")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with overriding(spark, settings):
-        pairs = correlation.pair_correlations(returns, block_size=2)
-        assert len(set(pairs.select(F.spark_partition_id()).collect())) > 4
+    returns = inputs.returns(sibling_session(spark, settings), awkward_dir)
+    pairs = correlation.pair_correlations(returns.where("base_currency = 'EUR'"), block_size=2)
+    assert len(set(pairs.select(F.spark_partition_id()).collect())) > 4
 
 
 def test_tiled_pair_correlations(spark, awkward_dir):
@@ -79,7 +78,8 @@ def test_history_of_a_quote_that_holds_most_records(spark, tmp_path):
         market.record(day, "EUR", "USD", rate, datetime(2023, 1, 2) + timedelta(seconds=second))
         for second, rate in zip(seconds, rates)
     ]
-    data_dir = market.write_tables(tmp_path, raw_rates=records + market.series("EUR", "GBP", [1, 2]))
+    records += market.series("EUR", "GBP", [1, 2])
+    data_dir = market.write_tables(tmp_path, raw_rates=records)
     valid = valid_records(inputs.table(spark, data_dir, "raw_rates"))
 
     history = revisions.revision_history(valid, hot_records=100)

@@ -155,7 +155,7 @@ def test_the_daily_run_can_be_restarted(spark, awkward_dir, raw_dir, tmp_path, s
     assert spark.table(f"{database}.raw_records").count() == count("zone_records")
 
 
-def test_a_merge_that_stops_between_deleting_and_writing_loses_nothing(spark, awkward_dir, tmp_path):
+def test_a_merge_that_stops_mid_overwrite_loses_nothing(spark, awkward_dir, tmp_path):
     history_dir = str(tmp_path / "history")
     changes = inputs.table(spark, awkward_dir, "raw_rates")
     refresh.upsert_rates(inputs.table(spark, awkward_dir, "stored_rates"), history_dir)

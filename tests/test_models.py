@@ -46,7 +46,8 @@ def with_other_future(quotes, start):
 
 
 def test_volatility_model_beats_expecting_no_change(spark, larger_sample_dir):
-    evaluation = train_volatility_model(inputs.volatilities(spark, larger_sample_dir), HOLDOUT_START)
+    rates = inputs.volatilities(spark, larger_sample_dir)
+    evaluation = train_volatility_model(rates, HOLDOUT_START)
     rows = evaluation.predictions.toPandas()
 
     errors = (rows.predicted_volatility - rows.future_volatility).abs()

@@ -78,7 +78,8 @@ def test_an_export_rounds_half_to_even_and_replaces_the_last(spark, tmp_path):
         result = market.frame(spark, rows, "code STRING, value DOUBLE")
         export_csv(result, str(tmp_path), CsvLayout(["code"], places=2))
 
-    assert read_export(tmp_path) == [{"code": " a", "value": "0.12"}, {"code": "b ", "value": "0.38"}]
+    lines = [(line["code"], line["value"]) for line in read_export(tmp_path)]
+    assert lines == [(" a", "0.12"), ("b ", "0.38")]
 
 
 def test_the_standard_analyses_are_saved(spark, processed_dir, awkward_dir, tmp_path):

@@ -4,28 +4,37 @@ from unittest.mock import Mock
 
 import pytest
 
+from fxspark import workspace
+from fxspark.session import defaulting
 from fxspark.sources import storage
 
 
 def session(master, setting):
-    spark = Mock(conf={storage.CHECKPOINT_SETTING: setting})
+    spark = Mock(conf={workspace.CHECKPOINT_SETTING: setting})
     spark.sparkContext.master = master
     spark.sparkContext.getCheckpointDir.return_value = None
     return spark
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.shared_dir(session("yarn", None))
+    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_dir(session("yarn", None))
 
 
 def test_the_named_folder_is_used():
     spark = session("yarn", "hdfs:///shared")
-    storage.shared_dir(spark)
+    workspace.shared_dir(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_scratch_locations_are_fresh_and_shared(spark):
-    first, second = storage.scratch_dir(spark), storage.scratch_dir(spark)
+    first, second = workspace.scratch_dir(spark), workspace.scratch_dir(spark)
     assert first != second and not storage.exists(spark, first)
     assert first.startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_job_defaults_yield_to_the_session_and_are_undone(spark):
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with defaulting(spark, {chosen: "1", free: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
+    assert spark.conf.get(free, None) is None
