@@ -45,7 +45,7 @@ def pair_correlations(
 def with_correlation_strength(pairs: DataFrame, min_abs: float = 0.3) -> DataFrame:
     """The meaningful correlations, labelled and then rounded, each base's strongest first."""
     meaningful = pairs.where(F.abs("correlation") > min_abs)
-    return sorted_once(meaningful, BASE, F.abs("correlation").desc(), *PAIR[1:]).select(
+    return sorted_once(meaningful, PAIR, BASE, F.abs("correlation").desc()).select(
         *PAIR,
         F.round("correlation", CORRELATION_PLACES).alias("correlation"),
         "overlapping_days",

@@ -23,13 +23,14 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.withColumn("_group", group).join(described, "_group").drop("_group")
 
 
-def sorted_once(result: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort a small result of costly work.
+def sorted_once(result: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """Sort a small result of costly work by `order`, and then by its unique `key`.
 
     A global sort first samples its input, running the last stage twice. With a shuffle in
-    between, that stage only reads shuffle files.
+    between, that stage only reads shuffle files. It goes by key, so that a retried task sends
+    every row to the same place even if a sum comes out different in its last digit.
     """
-    return result.hint("rebalance").orderBy(*order)
+    return result.repartition(*key).orderBy(*order, *key)
 
 
 def distinct_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,7 +73,7 @@ def monthly_performance(processed: DataFrame) -> DataFrame:
         F.avg("daily_return").alias("avg_daily_return"),
         F.avg("volatility_30d").alias("avg_volatility"),
     )
-    return sorted_once(months, BASE, *MONTH, TARGET)
+    return sorted_once(months, [BASE, *MONTH, TARGET])
 
 
 def weekday_effect(processed: DataFrame) -> DataFrame:

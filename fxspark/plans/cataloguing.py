@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fxspark.operators.snapshots import field_types, parsing_steps
 from fxspark.schemas import BASE, MONTH, TARGET, column_names
 from fxspark.session import FILE_SPLITS, defaulting
-from fxspark.sources import storage
 from fxspark.sources.catalog import DEFAULT_DATABASE, identifier, literal, register_monthly_table
 from fxspark.sources.raw_zone import (
     BINARY_FILE,
@@ -47,8 +46,6 @@ def catalog_raw_zone(
     so both find the same files corrupt; Spark's JSON source would accept a lone object or
     ignore trailing text.
     """
-    if not storage.is_folder(spark, raw_dir):
-        raise FileNotFoundError(raw_dir)
     types = _discover_fields(spark, raw_dir)
     columns = _column_names(types)
     snapshots = register_monthly_table(

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from fxspark.operators import features, matrices, pooled, summaries
 from fxspark.operators.correlation import PAIR, pair_correlations, with_correlation_strength
 from fxspark.operators.forecasting import next_day_forecast
+from fxspark.operators.quotes import valid_records
 from fxspark.operators.summaries import STATISTIC_PLACES, TOTAL_RETURN_PLACES
 from fxspark.plans.concurrency import run_together
-from fxspark.plans.processing import rebuild_processed, register_processed
+from fxspark.plans.processing import publish_processed, register_processed
 from fxspark.schemas import BASE, SERIES
 from fxspark.sources.catalog import DEFAULT_DATABASE
 from fxspark.sources.exports import CsvLayout, export_csv, export_csv_lines
@@ -60,10 +61,11 @@ def run_standard_analyses(
     If `rates_path` holds raw records, that table is first built under `output_dir`. Returns
     the number of rows saved for each analysis.
     """
-    if is_processed(spark.read.parquet(rates_path)):
+    rates = spark.read.parquet(rates_path)
+    if is_processed(rates):
         table = register_processed(spark, rates_path, database)
     else:
-        table = rebuild_processed(spark, rates_path, f"{output_dir}/processed", database).table
+        table = publish_processed(valid_records(rates), f"{output_dir}/processed", database)
 
     def answer(name: str) -> DataFrame:
         result = STANDARD_ANALYSES[name](spark.table(table))
@@ -71,10 +73,8 @@ def run_standard_analyses(
         saved = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
         return saved.agg(F.lit(name).alias("analysis_name"), F.count("*").alias("result_rows"))
 
-    first, *others = run_together(spark, (partial(answer, name) for name in STANDARD_ANALYSES))
-    for other in others:
-        first = first.union(other)
-    return first
+    counts = run_together(spark, (partial(answer, name) for name in STANDARD_ANALYSES))
+    return reduce(lambda above, below: above.union(below), counts)
 
 
 def export(name: str, result: DataFrame, output_dir: str) -> DataFrame:

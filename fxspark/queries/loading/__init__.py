@@ -35,12 +35,18 @@ def process_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and register the processed table from the catalogued raw records."""
-    return spark.table(_processed_table(spark, data_dir))
+    load = processing.rebuild_processed(
+        spark, inputs.location(data_dir, "raw_rates"), scratch_dir(spark), scratch_database(spark)
+    )
+    return spark.table(load.table)
 
 
 def analysis_frame_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the analysis frame from the registered processed table."""
-    return load_rates(spark, _processed_table(spark, data_dir))
+    table = processing.publish_processed(
+        inputs.valid(spark, data_dir), scratch_dir(spark), scratch_database(spark)
+    )
+    return load_rates(spark, table)
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +85,3 @@ def _raw_zone(spark: SparkSession, data_dir: str) -> str:
     raw_dir = scratch_dir(spark)
     restore_snapshots(inputs.table(spark, data_dir, "raw_files"), raw_dir)
     return raw_dir
-
-
-def _processed_table(spark: SparkSession, data_dir: str) -> str:
-    records_path = inputs.location(data_dir, "raw_rates")
-    places = scratch_dir(spark), scratch_database(spark)
-    return processing.rebuild_processed(spark, records_path, *places).table

@@ -10,13 +10,7 @@ from fxspark.queries.index import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
-FULL_LOADS = [
-    "process_raw_files",
-    "processed_table_rebuild",
-    "analysis_frame_load",
-    "daily_run_end_to_end",
-    "sql_analysis_suite",
-]
+FULL_LOADS = ["process_raw_files", "processed_table_rebuild", "daily_run_end_to_end"]
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fxspark.operators.features import enrich
 from fxspark.operators.quotes import latest_quotes, valid_records
@@ -102,6 +103,12 @@ def test_processing_counts_and_sets_aside_what_it_drops(spark, awkward_dir, raw_
     assert spark.read.parquet(f"{quarantine}/invalid_records").count() == load.invalid_records
 
 
+def test_processing_a_missing_zone_names_it_and_writes_nothing(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND.*typo"):
+        processing.process_raw_zone(spark, *(f"{tmp_path}/{name}" for name in ("typo", "a", "b")))
+    assert not any(tmp_path.iterdir())
+
+
 def test_the_audit_quarantines_corrupt_texts(spark, awkward_dir, tmp_path):
     files = inputs.table(spark, awkward_dir, "raw_files")
     corrupt = ingest.audit_files(files, str(tmp_path)).where("is_corrupt")
