@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.measures import is_finite, sharpe_ratio
+from fxspark.operators.kmeans import k_means
 from fxspark.operators.packed import MIN_QUOTES
 from fxspark.schemas import SERIES
 from fxspark.workspace import materialize
@@ -21,7 +22,6 @@ _GRID_STEPS = (0.05, 1e-3, 1e-5, 1e-9)
 _CELL_LIMIT = 350_000
 _SCATTER_SHARE = 0.02
 _RESTARTS = 24
-_MAX_ITERATIONS = 100
 
 
 def segment_series(
@@ -74,30 +74,8 @@ def _find_centres(rows: DataFrame, features: list[Column], clusters: int, seed:
         if not 0 < len(cells) <= _CELL_LIMIT:
             break
         _, points, weights, scatter = map(np.array, zip(*cells))
-        runs = (_k_means(points, weights, clusters, random) for _ in range(_RESTARTS))
+        runs = (k_means(points, weights, clusters, random) for _ in range(_RESTARTS))
         cost, centres = min(runs, key=lambda run: run[0])
         if scatter.sum() <= _SCATTER_SHARE * cost:
             break
     return centres
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted run from k-means++ seeds: its cost and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((values[:, None] - at) ** 2 for values, at in zip(points.T, centres.T))
-
-    centres, pull = np.empty((0, points.shape[1])), weights
-    while len(centres) < clusters and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * distances(centres).min(axis=1)
-
-    for _ in range(_MAX_ITERATIONS):
-        shares = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-        shares = shares[shares.any(axis=1)]
-        previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres

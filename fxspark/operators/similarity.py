@@ -1,19 +1,21 @@
 """Approximate search, across all bases, for the series that move most alike.
 
-The index is an inverted file: spherical k-means divides the series into cells, and each series
-is compared exactly with the residents of its nearest few cells. How few is not guessed. A small
-sample is searched exhaustively, and enough cells are probed to find most of its true matches.
+Series are shuffled into cells of similar ones, and each is compared exactly with the residents
+of its nearest few cells. The number of cells grows with the data. How many to probe is not
+guessed: a small sample is searched exhaustively, and enough are probed to find most of its
+true matches.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxspark.operators.groups import attach
+from fxspark.operators.kmeans import Quantizer, best_columns
 from fxspark.operators.packed import MIN_QUOTES, moving_series, pack, to_lists, to_matrix
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
@@ -21,29 +23,12 @@ from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# The centroids are broadcast, so there are never more than fit in this many values (64 MB).
-_CENTROID_VALUE_LIMIT = 8_000_000
-_REFINEMENTS = 2
-_TRAINING_SERIES_PER_CELL = 256
+_TRAINING_SERIES_PER_CENTRE = 64
 _CALIBRATION_SERIES = 256
 # Rows that a task turns into one dense matrix at a time.
 _SLICE = 1024
-_MATCH = (
-    f"{BASE} STRING, {TARGET} STRING, other_base STRING, other_target STRING, similarity DOUBLE"
-)
-
-
-class _Index(NamedTuple):
-    """The days that vectors range over, and the centre of each cell."""
-
-    calendar: np.ndarray
-    centroids: np.ndarray
-
-    def vectors(self, series: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return _unit_rows(to_matrix(series, self.calendar)[0])
-
-    def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        return _best_columns(vectors @ self.centroids.T, count)
+_OTHER = ("other_base", "other_target")
+_MATCH = ", ".join([*(f"{name} STRING" for name in (*SERIES, *_OTHER)), "similarity DOUBLE"])
 
 
 def similar_series(
@@ -52,6 +37,7 @@ def similar_series(
     min_quotes: int = MIN_QUOTES,
     recall: float = 0.9,
     cell_size: int = 1024,
+    branching: int = 64,
 ) -> DataFrame:
     """For each member, `count` members of other bases with a high cosine of their returns.
 
@@ -62,14 +48,18 @@ def similar_series(
     """
     members = materialize(moving_series(pack(returns), min_quotes))
     total = members.count()
-    if total < 2 * cell_size:
+    cells = total // cell_size
+    if cells < 2:
         return _search(_in_one_cell(members), _in_one_cell(members), count, cell_size)
 
-    index = _train(members, total, total // cell_size)
-    sample = _pick(members, total, _CALIBRATION_SERIES, "calibration")
-    routed = materialize(_route(members, index, _calibrate(members, sample, index, count, recall)))
-    found = materialize(_search(routed, routed, count, cell_size))
+    calendar = np.sort(members.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
+    training = _pick(members, total, min(cells, branching) * _TRAINING_SERIES_PER_CENTRE, "fit")
+    index = Quantizer.fit(_vectors(training, calendar), cells, branching)
+    truth = _true_matches(members, _pick(members, total, _CALIBRATION_SERIES, "check"), count)
+    probes = _probes_needed(index, calendar, truth, recall)
 
+    routed = materialize(_route(members, index, calendar, probes))
+    found = materialize(_search(routed, routed, count, cell_size))
     complete = found.where(F.col("similarity_rank") == count)
     if complete.count() == total:
         return found
@@ -78,159 +68,131 @@ def similar_series(
     return found.join(complete, list(SERIES), "semi").unionByName(exhaustive)
 
 
-def _in_one_cell(members: DataFrame) -> DataFrame:
-    return members.withColumn("cells", F.array(F.lit(0)))
-
-
-def _train(members: DataFrame, total: int, cells: int) -> Broadcast:
-    """Seed the cells with arbitrary members, and move each to the mean of those nearest it."""
-    days = members.select(F.explode("days")).distinct().toArrow()
-    calendar = np.sort(days[0].to_numpy())
-    cells = min(cells, _CENTROID_VALUE_LIMIT // len(calendar))
-    training = _about(members, total, cells * _TRAINING_SERIES_PER_CELL, "training")
+def _pick(members: DataFrame, total: int, size: int, salt: str) -> pa.Table:
+    """Fetch `size` of the `total` members, drawn by hash and so whatever the partitioning.
 
-    def index_of(centres: np.ndarray) -> Broadcast:
-        return members.sparkSession.sparkContext.broadcast(_Index(calendar, _unit_rows(centres)))
+    Thinning them out first keeps every task from sending that many.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(salt), *SERIES), total)
+    return members.where(draw < 2 * size + 100).orderBy(draw, *SERIES).limit(size).toArrow()
 
-    index = index_of(to_matrix(_pick(members, total, cells, "seeds"), calendar)[0])
-    for _ in range(_REFINEMENTS):
-        index = index_of(_cell_sums(training, index))
-    return index
 
+def _true_matches(members: DataFrame, sample: pa.Table, count: int) -> tuple[pa.Table, pa.Table]:
+    """The sample's best matches among all members, as aligned rows of seekers and matches."""
 
-def _cell_sums(members: DataFrame, index: Broadcast) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(index.value.centroids)
-        for series in _slices(batches):
-            vectors = index.value.vectors(series)
-            np.add.at(sums, index.value.nearest_cells(vectors, 1)[:, 0], vectors)
-        entries = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": entries, "value": sums.flat[entries]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for residents in _slices(batches):
+            yield from _best_matches(sample, pa.table(residents), count).to_batches()
 
-    totals = members.mapInArrow(add_up, "entry LONG, value DOUBLE").groupBy("entry").sum("value")
-    entries, values = totals.toArrow().columns
-    sums = np.zeros_like(index.value.centroids)
-    sums.flat[entries.to_numpy()] = values.to_numpy()
-    return sums
+    best = _top(members.mapInArrow(compare, _MATCH), count)
+    others = members.withColumnsRenamed(dict(zip(SERIES, _OTHER)))
+    # There are at most `count` rows for each series of the fixed-size sample.
+    matches = others.join(F.broadcast(best), list(_OTHER)).toArrow()
+    rows = {key: row for row, key in enumerate(_keys(sample))}
+    return sample.take(pa.array([rows[key] for key in _keys(matches)], pa.int64())), matches
 
 
-def _calibrate(
-    members: DataFrame, sample: pa.Table, index: Broadcast, count: int, recall: float
+def _probes_needed(
+    index: Quantizer, calendar: np.ndarray, truth: tuple[pa.Table, pa.Table], recall: float
 ) -> int:
-    """How many cells the sample must probe to reach `recall` of its matches, by similarity."""
-    shipped = members.sparkSession.sparkContext.broadcast(sample)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = index.value.vectors(shipped.value)
-        turns = index.value.nearest_cells(queries, len(index.value.centroids)).argsort(axis=1) + 1
-        for series in _slices(batches):
-            vectors = index.value.vectors(series)
-            matches, rows, columns = _best_matches(shipped.value, queries, series, vectors, count)
-            homes = index.value.nearest_cells(vectors, 1)[:, 0]
-            yield from matches.append_column("turn", [turns[rows, homes[columns]]]).to_batches()
-
-    truth = _top(members.mapInArrow(match, f"{_MATCH}, turn LONG"), count).toArrow()
-    gains = np.bincount(truth["turn"].to_numpy(), truth["similarity"].to_numpy().clip(0), 2)
-    return max(1, int(np.searchsorted(gains.cumsum(), recall * gains.sum())))
-
-
-def _route(members: DataFrame, index: Broadcast, probes: int) -> DataFrame:
+    """How many cells the seekers must probe to reach `recall` of their matches, by similarity."""
+    seekers, matches = (_vectors(series, calendar) for series in truth)
+    gains = (seekers * matches).sum(axis=1).clip(0)
+    probes = 1
+    while gains.any():
+        homes = index.nearest_cells(matches, probes)[:, :1]
+        reached = (index.nearest_cells(seekers, probes) == homes).any(axis=1)
+        if reached.all() or gains[reached].sum() >= recall * gains.sum():
+            break
+        probes = ceil(1.4 * probes)
+    return probes
+
+
+def _route(members: DataFrame, index: Quantizer, calendar: np.ndarray, probes: int) -> DataFrame:
     """Add the `cells` that each member probes. It resides in the first."""
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for series in _slices(batches):
-            cells = index.value.nearest_cells(index.value.vectors(series), probes)
-            yield series.append_column("cells", to_lists(cells.astype(np.int32)))
+            cells = index.nearest_cells(_vectors(series, calendar), probes)
+            yield series.append_column("cells", to_lists(cells))
 
-    return members.mapInArrow(add_cells, f"{members.schema.toDDL()}, cells ARRAY<INT>")
+    return members.mapInArrow(add_cells, f"{members.schema.toDDL()}, cells ARRAY<BIGINT>")
+
+
+def _in_one_cell(members: DataFrame) -> DataFrame:
+    return members.withColumn("cells", F.array(F.lit(0)))
 
 
 def _search(seekers: DataFrame, routed: DataFrame, count: int, cell_size: int) -> DataFrame:
     """Compare the seekers with the routed members that reside in the cells they probe.
 
     A crowded or popular cell is cut into shards on either side, and each pair of shards is one
-    tile, so that no task gets more than a few times `cell_size` series.
+    tile, so that no comparison takes more than a few times `cell_size` series.
     """
-    vector = (*SERIES, "days", "values")
+    vector, seeks = (*SERIES, "days", "values"), F.col("seeks")
     residents = routed.select(*vector, F.col("cells")[0].alias("cell"), F.lit(False).alias("seeks"))
-    visitors = seekers.select(
-        *vector, F.explode("cells").alias("cell"), F.lit(True).alias("seeks")
-    )
-    rows, seeks = residents.unionByName(visitors), F.col("seeks")
-    # One row per cell, and there are few enough cells to broadcast even their centroids.
+    visitors = seekers.select(*vector, F.explode("cells").alias("cell"), F.lit(True).alias("seeks"))
+    rows = residents.unionByName(visitors)
     shards = rows.groupBy("cell").agg(
         F.ceil(F.count_if(seeks) / (2 * cell_size)).alias("visitor_shards"),
         F.ceil(F.count_if(~seeks) / (2 * cell_size)).alias("resident_shards"),
     )
-    tiles = rows.join(F.broadcast(shards.where("visitor_shards * resident_shards > 0")), "cell")
+    tiles = attach(rows, shards.where("visitor_shards * resident_shards > 0"), ["cell"])
     for side, is_own in (("visitor", seeks), ("resident", ~seeks)):
         total = F.col(f"{side}_shards")
         own, every = F.array(F.pmod(F.xxhash64(*SERIES), total)), F.sequence(F.lit(0), total - 1)
         tiles = tiles.withColumn(f"{side}_shard", F.explode(F.when(is_own, own).otherwise(every)))
 
     def compare(tile: pa.Table) -> pa.Table:
-        vectors, visits = _unit_rows(to_matrix(tile)[0]), tile["seeks"].to_numpy()
-        sides = tile.filter(visits), vectors[visits], tile.filter(~visits), vectors[~visits]
-        return _best_matches(*sides, count)[0]
+        visits = tile["seeks"].to_numpy()
+        return _best_matches(tile.filter(visits), tile.filter(~visits), count)
 
     tiled = tiles.groupBy("cell", "visitor_shard", "resident_shard")
     return _top(tiled.applyInArrow(compare, _MATCH), count)
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
-    best = Window.partitionBy(*SERIES).orderBy(F.desc("similarity"), "other_base", "other_target")
+    best = Window.partitionBy(*SERIES).orderBy(F.desc("similarity"), *_OTHER)
     rank = F.row_number().over(best).alias("similarity_rank")
-    ranked = matches.select(*SERIES, rank, *matches.columns[len(SERIES) :])
+    ranked = matches.select(*SERIES, rank, *_OTHER, "similarity")
     return ranked.where(F.col("similarity_rank") <= count)
 
 
-def _about(members: DataFrame, total: int, size: int, salt: str) -> DataFrame:
-    """About `size` of the `total` members, drawn by hash and so whatever the partitioning."""
-    return members.where(F.pmod(F.xxhash64(F.lit(salt), *SERIES), total) < size)
-
+def _best_matches(seekers: pa.Table, residents: pa.Table, count: int) -> pa.Table:
+    """Each seeker's `count` most similar residents of other bases."""
+    both = pa.concat_tables(
+        [side.select([BASE, "days", "values"]) for side in (seekers, residents)],
+        promote_options="permissive",
+    )
+    queries, vectors = np.split(_vectors(both), [len(seekers)])
+    bases = both[BASE].combine_chunks().dictionary_encode().indices.to_numpy()
+    own, other = np.split(bases, [len(seekers)])
 
-def _pick(members: DataFrame, total: int, size: int, salt: str) -> pa.Table:
-    """Fetch `size` members. Thinning them out first keeps each task from sending that many."""
-    candidates = _about(members, total, 2 * size + 100, salt)
-    return candidates.orderBy(F.xxhash64(*SERIES, F.lit(salt))).limit(size).toArrow()
-
-
-def _best_matches(
-    seekers: pa.Table,
-    queries: np.ndarray,
-    residents: pa.Table | pa.RecordBatch,
-    vectors: np.ndarray,
-    count: int,
-) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """Each seeker's best residents of other bases, and the row numbers of both in each match."""
-    names = np.concatenate([np.asarray(seekers[BASE]), np.asarray(residents[BASE])])
-    own, other = np.split(np.unique(names, return_inverse=True)[1], [len(seekers)])
     scores = queries @ vectors.T
     scores[own[:, None] == other] = -np.inf
-    best = _best_columns(scores, count)
+    best = best_columns(scores, count)
     rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
     columns = best[rows, places]
-    matches = {
-        BASE: seekers[BASE].take(rows),
-        TARGET: seekers[TARGET].take(rows),
-        "other_base": residents[BASE].take(columns),
-        "other_target": residents[TARGET].take(columns),
-        "similarity": scores[rows, columns].clip(-1, 1),
-    }
-    return pa.table(matches), rows, columns
+    return pa.table(
+        {
+            BASE: seekers[BASE].take(rows),
+            TARGET: seekers[TARGET].take(rows),
+            "other_base": residents[BASE].take(columns),
+            "other_target": residents[TARGET].take(columns),
+            "similarity": scores[rows, columns].clip(-1, 1),
+        }
+    )
 
 
-def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` highest scores, highest first."""
-    count = min(count, scores.shape[1])
-    best = np.argpartition(scores, -count, axis=1)[:, -count:]
-    order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(best, order, axis=1)
+def _vectors(series: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:
+    """Packed returns as rows of length 1, whose dot products are cosines."""
+    values, _ = to_matrix(series, calendar)
+    with np.errstate(all="ignore"):
+        return np.nan_to_num(values / np.linalg.norm(values, axis=1, keepdims=True), copy=False)
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    with np.errstate(all="ignore"):
-        return np.nan_to_num(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), copy=False)
+def _keys(series: pa.Table) -> Iterator[tuple[str, str]]:
+    return zip(*(series[name].to_pylist() for name in SERIES))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

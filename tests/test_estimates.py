@@ -77,10 +77,15 @@ def assert_nearly_the_best_matches(returns, matches):
     assert found.similarity.clip(0).sum() >= 0.9 * np.sort(cosines)[:, -5:].clip(0).sum()
 
 
-@pytest.mark.parametrize("cell_size", [4, 1024])
-def test_similar_series_are_nearly_the_best(spark, data_dir, cell_size):
+@pytest.mark.parametrize("index", [{}, {"cell_size": 4}, {"cell_size": 4, "branching": 3}])
+def test_similar_series_are_nearly_the_best(spark, data_dir, index):
     returns = inputs.returns(spark, data_dir)
-    assert_nearly_the_best_matches(returns, similar_series(returns, cell_size=cell_size))
+    assert_nearly_the_best_matches(returns, similar_series(returns, **index))
+
+
+def test_series_of_a_lone_base_have_no_matches(spark):
+    records = market.walks("EUR", [f"C{index}" for index in range(12)], 70, seed=0)
+    assert similar_series(with_daily_return(market.quotes(spark, records)), cell_size=4).isEmpty()
 
 
 def test_similar_series_when_one_base_holds_nearly_all(spark):
