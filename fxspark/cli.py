@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark.plans import cataloguing, daily, dashboard, ingest, processing, refresh, reports
 from fxspark.queries.index import QUERIES
 from fxspark.schemas import RATE_PAYLOADS, RAW_RATES
-from fxspark.session import build_session, sibling_session
+from fxspark.session import build_session, defaulting, shuffle_size, sibling_session
+from fxspark.sources import storage
 from fxspark.sources.raw_zone import read_snapshots, stream_snapshots
 from fxspark.sources.tables import replace_table, stream_table
 from fxspark.streaming import landing, rates
@@ -122,6 +123,8 @@ JOBS: Mapping[str, Callable[..., object]] = {
     "query": query,
 }
 
+# The arguments that name data which a job may read in full.
+_INPUTS = {"payloads_path", "records_path", "rates_path", "records_dir", "raw_dir", "data_dir"}
 _ARGUMENT_TYPES = {
     str: str,
     date: date.fromisoformat,
@@ -155,8 +158,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     name = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"fxspark {name}"), **arguments)
-    if isinstance(result, DataFrame):
-        result.show()
-    else:
-        print(result)
+
+    spark = build_session(f"fxspark {name}")
+    input_bytes = sum(storage.size(spark, arguments[key]) for key in _INPUTS & arguments.keys())
+    with defaulting(spark, shuffle_size(spark, input_bytes)):
+        result = JOBS[name](spark, **arguments)
+        if isinstance(result, DataFrame):
+            result.show()
+        else:
+            print(result)

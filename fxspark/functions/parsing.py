@@ -26,8 +26,8 @@ def json_envelope_sql(text: str, schema: str) -> str:
     so that the text is parsed once however often the result is inspected.
     """
     return f"""from_json(
-        concat('{{"documents":[', {text}, '],"closed":true}}'),
-        'documents ARRAY<{schema}>, closed BOOLEAN, malformed STRING',
+        concat('{{"parts":{{"document":', {text}, ',"end of document":null}}}}'),
+        'parts MAP<STRING, {schema}>, malformed STRING',
         map('columnNameOfCorruptRecord', 'malformed',
             'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
@@ -35,5 +35,6 @@ def json_envelope_sql(text: str, schema: str) -> str:
 
 def json_document_sql(envelope: str) -> str:
     """SQL for the one complete, well-typed document in a parsed envelope, or else null."""
-    return f"""CASE WHEN {envelope}.closed AND {envelope}.malformed IS NULL
-        AND size({envelope}.documents) = 1 THEN get({envelope}.documents, 0) END"""
+    return f"""CASE WHEN {envelope}.malformed IS NULL
+        AND map_keys({envelope}.parts) = array('document', 'end of document')
+        THEN {envelope}.parts['document'] END"""

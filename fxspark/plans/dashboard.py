@@ -13,7 +13,7 @@ from fxspark.plans.concurrency import run_together
 from fxspark.schemas import MONTH
 from fxspark.sources.rates import read_processed
 from fxspark.sources.tables import replace_table
-from fxspark.workspace import cached
+from fxspark.workspace import cached, materialize
 
 
 def refresh_dashboard(
@@ -35,8 +35,9 @@ def refresh_dashboard(
         return spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
 
     with cached(rates) as processed:
-        profile = series_profile(analysis_frame(processed, since))
         snapshot = save("market_snapshot", dashboard.market_snapshot(processed))
+        profile = series_profile(analysis_frame(processed, since))
+        profile = materialize(profile.drop("exchange_rate_median", "daily_return_median"))
         tables = {
             "kpis": dashboard.market_kpis(snapshot, as_of),
             "rate_trends": dashboard.rate_trends(processed),

@@ -56,10 +56,16 @@ def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str)
     again when the history's journal is replayed. Returns the table's rows.
     """
     spark = records.sparkSession
+    built = f"{processed_dir}/_SUCCESS"
+    if storage.exists(spark, built) and not storage.exists(spark, history_dir):
+        raise ValueError(
+            f"{processed_dir} was not built from {history_dir}, so replacing its months would "
+            "drop quotes; first upsert all earlier records into the history"
+        )
 
     def follow(merged: DataFrame) -> None:
         history = read_table_or_empty(spark, history_dir, HISTORY)
-        if not storage.exists(spark, f"{processed_dir}/_SUCCESS"):
+        if not storage.exists(spark, built):
             replace_all_months(enrich(history), processed_dir)
             return
         changed = merged.where(F.col("merge_action") != UNCHANGED)

@@ -26,6 +26,11 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rates take about four times as many bytes in a shuffle as in Parquet.
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this, tracking the partitions costs more than letting their sorts spill.
+_MAX_PARTITIONS = 500_000
+
 
 def build_session(
     name: str = "fxspark", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +45,12 @@ def build_session(
     return spark
 
 
+def shuffle_size(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """The setting that gives every core work and keeps shuffle partitions small enough to sort."""
+    count = max(input_bytes // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(min(count, _MAX_PARTITIONS))}
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster, for work whose settings must not affect anything else."""
     sibling = spark.newSession()

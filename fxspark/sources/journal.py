@@ -35,7 +35,7 @@ class JournaledTable:
 
     def update(self, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions for which `merge(current rows)` returns rows."""
-        if storage.file_size(self.spark, self._pending_flag):
+        if storage.size(self.spark, self._pending_flag):
             self._apply_journal()
         rows = merge(self.read()).select(*column_names(self.schema))
         if self.partition_by:

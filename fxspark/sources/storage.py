@@ -26,10 +26,10 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """The size of a file in bytes, 0 if it is absent."""
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or in all files under a folder; 0 if there is nothing."""
     file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen() if file_system.exists(path) else 0
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

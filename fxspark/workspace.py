@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.session import defaulting
+from fxspark.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -19,12 +20,15 @@ def shared_dir(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. On a cluster such a folder
     would be private to one machine, so there the setting is required.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root and not context.master.startswith("local"):
+    context, root = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if root:
+        if not current or not current.startswith(storage.qualified(spark, root)):
+            context.setCheckpointDir(root)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="fxspark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fxspark-"))
     return context.getCheckpointDir()
 
 

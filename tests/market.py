@@ -199,6 +199,7 @@ def awkward_files() -> list[tuple]:
         [entry("2023-01-03", "EUR", "JPY", 2, provisional=True, source='desk "終"', **extras)],
         [{"amount": "many", "${x}": 1, "it's": 2}],
         *("[]", " [ ]\n", "", " \n", "null", "{}", one[1:-1], one[:-1], one[:-1] + ', {"da'),
+        *(one + '], "more": [1', one + '}, "more": {"a": 1', one + "}}"),
         *(one + "]", one + " x", one + one, f"[{one}]", one[:-1] + ", null]", one[:-1] + ", 1]"),
     ]
     start = datetime(2023, 3, 12, 2, 30)

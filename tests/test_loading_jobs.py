@@ -219,3 +219,8 @@ class TestRefresh:
             apply(self.CHANGES)
         shutil.rmtree(tmp_path / "processed/year=2023/month=4")
         assert_same_rows(apply([]), rebuilt)
+
+    def test_a_table_without_its_history_is_left_alone(self, spark, apply, tmp_path):
+        changes = market.frame(spark, self.CHANGES, RAW_RATES)
+        with pytest.raises(ValueError, match="was not built from"):
+            refresh.refresh_processed(changes, f"{tmp_path}/other", f"{tmp_path}/processed")

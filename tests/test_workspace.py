@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from fxspark import workspace
-from fxspark.session import defaulting
+from fxspark.session import defaulting, shuffle_size
 from fxspark.sources import storage
 
 
@@ -38,3 +38,8 @@ def test_job_defaults_yield_to_the_session_and_are_undone(spark):
     with defaulting(spark, {chosen: "1", free: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
     assert spark.conf.get(free, None) is None
+
+
+def test_shuffles_are_sized_by_the_input(spark):
+    counts = [int(*shuffle_size(spark, size).values()) for size in (0, 2**40)]
+    assert counts == [spark.sparkContext.defaultParallelism, 2**15]
