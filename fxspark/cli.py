@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark.plans import cataloguing, daily, dashboard, ingest, processing, refresh, reports
 from fxspark.queries.index import QUERIES
 from fxspark.schemas import RATE_PAYLOADS, RAW_RATES
-from fxspark.session import build_session, defaulting, shuffle_size, sibling_session
+from fxspark.session import build_session, defaulting, shuffle_size
 from fxspark.sources import storage
 from fxspark.sources.raw_zone import read_snapshots, stream_snapshots
 from fxspark.sources.tables import replace_table, stream_table
@@ -75,7 +75,7 @@ def follow_arrivals(
     spark: SparkSession, records_dir: str, monitor_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Update the feed's daily volume, invalid records and quote ages."""
-    records = stream_table(sibling_session(spark, rates.SMALL_STATE), records_dir, RAW_RATES)
+    records = stream_table(spark, records_dir, RAW_RATES)
     return rates.monitor_arrivals(records, monitor_dir, checkpoint_dir)
 
 
@@ -124,7 +124,7 @@ JOBS: Mapping[str, Callable[..., object]] = {
 }
 
 # The arguments that name data which a job may read in full.
-_INPUTS = {"payloads_path", "records_path", "rates_path", "records_dir", "raw_dir", "data_dir"}
+_INPUTS = {"payloads_path", "records_path", "rates_path", "raw_dir", "data_dir"}
 _ARGUMENT_TYPES = {
     str: str,
     date: date.fromisoformat,

@@ -51,14 +51,6 @@ def shuffle_size(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(min(count, _MAX_PARTITIONS))}
 
 
-def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster, for work whose settings must not affect anything else."""
-    sibling = spark.newSession()
-    for key, value in settings.items():
-        sibling.conf.set(key, value)
-    return sibling
-
-
 @contextmanager
 def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use these values for the settings that nobody has chosen."""

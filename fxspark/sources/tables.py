@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fxspark.functions.calendar import month_number
 from fxspark.schemas import MONTH, column_names
@@ -28,20 +29,23 @@ def read_table_or_empty(spark: SparkSession, location: str, schema: str) -> Data
     return read_table(spark, location, schema).select(*column_names(schema))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. By default, those a week older than the rest are lost."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files in a folder as they appear, or else a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not storage.exists(spark, location):
         raise FileNotFoundError(location)
     if not storage.is_folder(spark, location):
         # The file source takes a folder or a glob, so name the file by a one-choice glob.
         folder, _, name = storage.qualified(spark, location).rpartition("/")
         location = f"{folder}/{{{name}}}"
-    return reader.parquet(location)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(location)
 
 
 def in_months_of(

@@ -10,13 +10,13 @@ from fxspark.operators.revisions import revision_alerts
 from fxspark.operators.rolling import last_quotes
 from fxspark.plans.refresh import read_refreshed, refresh_processed
 from fxspark.schemas import OBSERVATIONS
+from fxspark.session import defaulting
 from fxspark.sources.journal import JournaledTable
 from fxspark.sources.tables import in_months_of, read_table_or_empty, replace_months, replace_table
 from fxspark.streaming.runner import drain
 
 # A streaming aggregation keeps one state store per shuffle partition, however little it holds.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _LAST_QUOTES = f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ"
 _SEEN = f"{OBSERVATIONS}, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, year INT, month INT"
 
@@ -51,16 +51,14 @@ def keep_snapshot_current(records: DataFrame, snapshot_dir: str, checkpoint_dir:
 
 
 def monitor_arrivals(records: DataFrame, monitor_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Keep the feed's daily figures in a table, and return it.
-
-    The state is one row per day, so `records` is best read in a session with `SMALL_STATE`.
-    """
+    """Keep the feed's daily figures in a table, and return it. The state is one row per day."""
 
     def publish(days: DataFrame, _: int) -> None:
         replace_table(days, monitor_dir)
 
     figures = arrival_figures(records)
-    drain(figures, checkpoint_dir, publish, output_mode="complete")
+    with defaulting(records.sparkSession, _SMALL_STATE):
+        drain(figures, checkpoint_dir, publish, output_mode="complete")
     return read_table_or_empty(records.sparkSession, monitor_dir, figures.schema.toDDL())
 
 

@@ -10,19 +10,17 @@ from fxspark.operators import correlation, groups, matrices, networks, quality,
 from fxspark.operators.quotes import valid_records
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
-from fxspark.session import sibling_session
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_the_tiles_of_one_base_run_in_many_tasks(spark, awkward_dir, broadcast_limit):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    returns = inputs.returns(sibling_session(spark, settings), awkward_dir)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_limit)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    returns = inputs.returns(session, awkward_dir)
     pairs = correlation.pair_correlations(returns.where("base_currency = 'EUR'"), block_size=2)
     assert len(set(pairs.select(F.spark_partition_id()).collect())) > 4
 

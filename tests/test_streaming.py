@@ -1,5 +1,7 @@
 """Streams give the batch result for any batching, across restarts and repeated batches."""
 
+import os
+
 import pytest
 
 from fxspark.plans import refresh
@@ -14,6 +16,8 @@ from tests import market
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import data_files, stopping_after
 
+# The modification time of a file that is copied in late with its old date kept.
+LONG_AGO = 10**9
 # Each stream's input, its job, the job's number of locations, and the write to stop it after.
 STREAMS = {
     "stream_payload_landing": (
@@ -51,6 +55,7 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_p
     with stopping_after(*stop):
         run()
     arrive(1)
+    os.utime(tmp_path / "in" / "1.parquet", (LONG_AGO, LONG_AGO))
     assert_same_rows(run(), run_sql(definition(name), awkward_dir))
 
     written = data_files(tmp_path / "out0", "**/part-*")
