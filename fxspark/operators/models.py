@@ -7,6 +7,7 @@ on ratios, so that such series, and calm and wild currencies, weigh alike.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,9 @@ from fxspark.operators.rolling import by_date, so_far, with_position
 from fxspark.schemas import BASE, MONTH, QUOTE, SERIES, TARGET
 
 # Volatility is told apart from 1/16 to 64 times the typical move, in steps of a quarter octave.
-_OCTAVES = (-4.0, 6.0)
+_OCTAVES = (-4, 6)
 _BINS_PER_OCTAVE = 4
+_BINS = range(_OCTAVES[0] * _BINS_PER_OCTAVE, _OCTAVES[1] * _BINS_PER_OCTAVE + 1)
 _MIN_EXAMPLES_PER_BIN = 30
 _RISK_FEATURES = ("closing_volatility", "month_moves", "late_moves", "typical_move")
 _MID_MONTH = 15
@@ -31,7 +33,8 @@ _MID_MONTH = 15
 def volatility_examples(processed: DataFrame, horizon: int = LONG_SPAN) -> DataFrame:
     """Quotes with a full volatility window, labelled with the volatility `horizon` quotes later.
 
-    `typical_move` is the geometric mean size of the series' nonzero returns so far.
+    The label is null for a series' last quotes, whose future is still open. `typical_move` is
+    the geometric mean size of the series' nonzero returns so far.
     """
     rows = with_position(processed).select(
         *QUOTE,
@@ -41,8 +44,7 @@ def volatility_examples(processed: DataFrame, horizon: int = LONG_SPAN) -> DataF
         F.lead("trade_date", horizon).over(by_date()).alias("label_date"),
         F.exp(F.avg(_log_move()).over(so_far())).alias("typical_move"),
     )
-    labelled = (F.col("position") > LONG_SPAN) & F.col("label_date").isNotNull()
-    return rows.where(labelled).drop("position")
+    return rows.where(F.col("position") > LONG_SPAN).drop("position")
 
 
 @dataclass(frozen=True)
@@ -57,15 +59,19 @@ class VolatilityModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "VolatilityModel":
-        """Learn from rows of `volatility_examples`."""
-        binned = examples.where(F.col("typical_move") > 0).withColumn("bin", _volatility_bin())
+        """Learn from rows of `volatility_examples`. Rare bins follow their neighbours."""
+        usable = F.col("future_volatility").isNotNull() & (F.col("typical_move") > 0)
+        binned = examples.where(usable).withColumn("bin", _volatility_bin())
         future = F.rint(_octaves("future_volatility") * 100) / 100
         medians = counted_medians(binned, ["bin"], future, "octaves")
-        learned = medians.where(F.col("group_size") >= _MIN_EXAMPLES_PER_BIN)
-        return cls({row["bin"]: row["octaves"] for row in learned.collect()})
+        common = medians.where(F.col("group_size") >= _MIN_EXAMPLES_PER_BIN)
+        learned = sorted(common.select("bin", "octaves").collect())
+        if not learned:
+            return cls({})
+        return cls(dict(zip(_BINS, np.interp(_BINS, *zip(*learned)).tolist())))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add `predicted_volatility`. Where nothing was learned, it is the present volatility."""
+        """Add `predicted_volatility`. Without training or earlier moves, it is the present one."""
         pairs = [F.lit(value) for entry in sorted(self.octaves_by_bin.items()) for value in entry]
         octaves = F.create_map(*pairs).cast("map<bigint, double>")[_volatility_bin()]
         choices = F.col("typical_move") * F.pow(2.0, octaves), F.col("volatility_30d")
@@ -133,17 +139,16 @@ class RiskLevelModel:
         """The predicted, previous and actual level for each month that follows one of `months`.
 
         The thirds are drawn among the series of the earlier month, since which of them will
-        still be quoted is not known then.
+        still be quoted is not known then. The actual level is null for those that are not.
         """
         expected = sum(weight * F.col(name) for name, weight in self.weights.items())
-        ranked = months.withColumn("predicted_level", _level_by(expected))
-        return ranked.where(F.col("next_level").isNotNull()).select(
+        return months.select(
             *SERIES,
             F.year("next_month").alias("year"),
             F.month("next_month").alias("month"),
             F.col("level").alias("previous_level"),
             F.col("next_level").alias("actual_level"),
-            "predicted_level",
+            _level_by(expected).alias("predicted_level"),
         )
 
 

@@ -33,7 +33,7 @@ class Evaluation:
 
 def train_volatility_model(processed: DataFrame, split: date) -> Evaluation:
     """Train on labels known before `split`; score quotes from it on by mean absolute error."""
-    examples = stage(volatility_examples(processed))
+    examples = stage(volatility_examples(processed).where(F.col("label_date").isNotNull()))
     model = VolatilityModel.fit(examples.where(F.col("label_date") < split))
     predictions = model.predict(examples.where(F.col("trade_date") >= split))
     forecasts = ("predicted_volatility", "volatility_30d")
@@ -49,7 +49,8 @@ def train_risk_classifier(processed: DataFrame, split: date) -> Evaluation:
     months = materialize(monthly_risk(processed))
     is_past = F.col("next_month") < split.replace(day=1)
     model = RiskLevelModel.fit(months.where(is_past))
-    predictions = materialize(model.predict(months.where(~is_past)))
+    held_out = model.predict(months.where(~is_past))
+    predictions = materialize(held_out.where(F.col("actual_level").isNotNull()))
     guesses = ("predicted_level", "previous_level")
     scores = predictions.agg(
         *(F.avg((F.col(name) == F.col("actual_level")).cast("int")) for name in guesses)

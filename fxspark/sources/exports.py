@@ -21,6 +21,7 @@ class CsvLayout:
     """How a result is presented as CSV.
 
     `places` rounds half to even: the columns in `rounded`, or all doubles if none are named.
+    With `skip_empty`, a result without rows leaves the location untouched.
     """
 
     order_by: Sequence[str]

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from fxspark.operators.features import enrich
 from fxspark.operators.forecasting import ALPHAS, tune_smoothing
+from fxspark.operators.models import (
+    RiskLevelModel,
+    VolatilityModel,
+    monthly_risk,
+    volatility_examples,
+)
 from fxspark.plans.training import train_risk_classifier, train_volatility_model
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
@@ -98,3 +104,13 @@ def test_untrained_risk_classifier_expects_no_change(spark, awkward_dir):
     evaluation = train_risk_classifier(inputs.volatilities(spark, awkward_dir), date(1990, 1, 1))
     rows = evaluation.predictions.toPandas()
     assert len(rows) > 0 and rows.predicted_level.equals(rows.previous_level)
+
+
+def test_both_models_also_predict_what_is_still_unknown(spark, sample_dir):
+    rates = inputs.volatilities(spark, sample_dir)
+    for model, rows, actual, predicted in (
+        (VolatilityModel, volatility_examples(rates), "future_volatility", "predicted_volatility"),
+        (RiskLevelModel, monthly_risk(rates), "actual_level", "predicted_level"),
+    ):
+        unknown = model.fit(rows).predict(rows).where(F.isnull(actual)).toPandas()
+        assert len(unknown) > 0 and unknown[predicted].notna().all()
