@@ -1,7 +1,7 @@
 """Correlation between groups of currencies, pooled over all same-day pairs of their quotes.
 
 The pairs are never formed. Over one day, every sum that Pearson's formula needs is a product of
-the two groups' counts, sums and sums of squares.
+the two groups' counts, sums and sums of squares, and those make one row per base and day.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.measures import clamp
-from fxspark.functions.taxonomy import MARKET_GROUPS, REGIONS, Taxonomy
+from fxspark.functions.taxonomy import MARKET_GROUPS, OTHER, REGIONS, Taxonomy
 from fxspark.operators.correlation import CORRELATION_PLACES
 from fxspark.operators.segments import with_market_group, with_region
 from fxspark.schemas import BASE, TARGET
@@ -24,7 +24,7 @@ def region_correlation(
     `overlapping_days` counts pairs of quotes, not dates. Targets in `exclude` are left out.
     """
     tagged = with_region(returns.where(~F.col(TARGET).isin(list(exclude))), regions)
-    pooled = pooled_correlation(tagged, "currency_region").where("group1 < group2")
+    pooled = pooled_correlation(tagged, "currency_region", regions).where("group1 < group2")
     named = pooled.toDF(BASE, "region1", "region2", "inter_region_correlation", "overlapping_days")
     return named.orderBy(BASE, F.abs("inter_region_correlation").desc(), "region1", "region2")
 
@@ -34,7 +34,7 @@ def region_cohesion(returns: DataFrame, regions: Taxonomy = REGIONS) -> DataFram
 
     Where it is high, spreading a position within the region removes little risk.
     """
-    pooled = pooled_correlation(with_region(returns, regions), "currency_region")
+    pooled = pooled_correlation(with_region(returns, regions), "currency_region", regions)
     return pooled.where("group1 = group2").select(
         BASE,
         F.col("group1").alias("region"),
@@ -45,7 +45,7 @@ def region_cohesion(returns: DataFrame, regions: Taxonomy = REGIONS) -> DataFram
 
 def market_group_correlation(returns: DataFrame, groups: Taxonomy = MARKET_GROUPS) -> DataFrame:
     """Rounded pooled correlation within and between market groups, in the order of their names."""
-    pooled = pooled_correlation(with_market_group(returns, groups), "currency_group")
+    pooled = pooled_correlation(with_market_group(returns, groups), "currency_group", groups)
     return pooled.select(
         BASE,
         "group1",
@@ -55,30 +55,27 @@ def market_group_correlation(returns: DataFrame, groups: Taxonomy = MARKET_GROUP
     ).orderBy(BASE, "group1", "group2")
 
 
-def pooled_correlation(returns: DataFrame, group: str) -> DataFrame:
+def pooled_correlation(returns: DataFrame, group: str, taxonomy: Taxonomy) -> DataFrame:
     """Per base and `group1 <= group2`: the `correlation` over, and the number of, quote `pairs`.
 
-    `group` is a column with a handful of labels. Within a group, two different quotes pair up
+    The column `group` holds the taxonomy's labels. Within a group, two different quotes pair up
     in both orders. The correlation is null if either side is constant.
     """
-    move = F.col("daily_return")
-    # A base has one quote per currency and day, so this one shuffle serves both aggregations.
-    days = (
-        returns.where(move.isNotNull())
-        .repartition(BASE, "trade_date")
-        .groupBy(BASE, "trade_date", F.col(group).alias("name"))
-        .agg(
-            F.struct(
-                F.count("*").alias("count"),
-                F.sum(move).alias("total"),
-                F.sum(move * move).alias("squares"),
-                F.min(move).alias("least"),
-                F.max(move).alias("greatest"),
-            ).alias("moments")
+
+    def moments(name: str) -> Column:
+        move = F.when(F.col(group) == name, F.col("daily_return"))
+        return F.struct(
+            F.lit(name).alias("name"),
+            F.count(move).alias("count"),
+            F.sum(move).alias("total"),
+            F.sum(move * move).alias("squares"),
+            F.min(move).alias("least"),
+            F.max(move).alias("greatest"),
         )
-        .groupBy("trade_date", BASE)
-        .agg(F.collect_list(F.struct("name", "moments.*")).alias("groups"))
-    )
+
+    groups = F.array(*map(moments, sorted({*taxonomy, OTHER})))
+    quoted = F.filter(groups, lambda summary: summary["count"] > 0)
+    days = returns.groupBy(BASE, "trade_date").agg(quoted.alias("groups"))
     sides = days.withColumn("x", F.explode("groups")).withColumn("y", F.explode("groups"))
     itself = (F.col("x.name") == F.col("y.name")).cast("int")
     partners = {"x": F.col("y.count") - itself, "y": F.col("x.count") - itself}

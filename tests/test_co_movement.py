@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxspark.functions.taxonomy import correlation_strength
-from fxspark.operators import correlation, factors, matrices, networks
+from fxspark.operators import correlation, factors, matrices, networks, pooled
 from fxspark.operators.features import with_daily_return
 from fxspark.plans.reports import export_square_matrices
 from fxspark.queries import inputs
@@ -48,6 +48,12 @@ def test_strength_thresholds_are_strict(spark):
     assert list(row) == list(labels.values())
 
 
+def test_pooling_by_a_taxonomy_of_ones_own(spark):
+    returns = with_daily_return(market.worked_example(spark))
+    (row,) = pooled.region_correlation(returns, regions={"ISLES": ["GBP"]}).collect()
+    assert row[1:] == ("ISLES", "OTHER", pytest.approx(0.973329), 4)
+
+
 def test_a_long_chain_of_links_is_one_cluster(spark):
     noise = np.random.default_rng(0).normal(size=(60, 300))
     records = []
