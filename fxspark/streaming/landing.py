@@ -77,14 +77,9 @@ def append_new_observations(
     def load(batch: DataFrame, number: int) -> None:
         with cached(snapshot_entries(batch)) as entries:
             passed, failed = split_by_verdict(checked_records(entries))
-            steps = [
-                lambda: append(passed),
-                lambda: replace_table(failed, f"{quarantine_dir}/invalid_records/batch={number}"),
-                lambda: replace_table(
-                    corrupt_files(entries), f"{quarantine_dir}/corrupt_files/batch={number}"
-                ),
-            ]
-            run_together(batch.sparkSession, steps)
+            append(passed)
+            replace_table(failed, f"{quarantine_dir}/invalid_records/batch={number}")
+            replace_table(corrupt_files(entries), f"{quarantine_dir}/corrupt_files/batch={number}")
 
     drain(files, checkpoint_dir, load)
     return read_table_or_empty(files.sparkSession, clean_dir, _CLEAN).drop(*MONTH)

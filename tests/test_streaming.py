@@ -24,7 +24,7 @@ STREAMS = {
         "rate_payloads", landing.land_payload_stream, 3, (landing, "land_payloads")
     ),
     "stream_new_snapshots": (
-        "raw_files", landing.append_new_observations, 3, (landing, "run_together")
+        "raw_files", landing.append_new_observations, 3, (landing, "replace_table")
     ),
     "stream_processed_refresh": (
         "raw_rates", rates.keep_processed_current, 3, (refresh, "with_lookback")
@@ -71,3 +71,6 @@ def test_snapshots_stream_straight_from_the_raw_zone(spark, awkward_dir, tmp_pat
         clean = landing.append_new_observations(stream_snapshots(spark, zone), *places)
 
     assert_same_rows(clean, run_sql(definition("stream_new_snapshots"), awkward_dir))
+    (counts,) = run_sql(definition("load_quality_metrics"), awkward_dir).to_pylist()
+    invalid = spark.read.parquet(f"{tmp_path}/quarantine/invalid_records")
+    assert invalid.count() == counts["raw_records"] - counts["valid_records"]
