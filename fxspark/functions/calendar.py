@@ -1,5 +1,6 @@
 """Calendar fields of a trade date."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -46,6 +47,11 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def in_months(months: Iterable[date]) -> Column:
+    """Whether a row's `year` and `month` are among the months that begin on the given days."""
+    return month_start().isin(*map(date_literal, months))
+
+
 def naive_timestamp(moment: datetime) -> Column:
     """A literal that means the same in every session time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -1,36 +1,33 @@
 """Incremental loads: merging new records into the rate history and the processed table."""
 
 import logging
-from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.functions.calendar import trade_month
-from fxspark.operators.features import LONG_SPAN, enrich, slice_rates
+from fxspark.functions.calendar import in_months, trade_month
+from fxspark.operators.features import enrich
+from fxspark.operators.incremental import affected_months, enrich_months
 from fxspark.operators.quotes import UNCHANGED, merge_quotes, valid_records
-from fxspark.operators.rolling import last_quotes
-from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, QUOTE, SERIES
+from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED
 from fxspark.sources import storage
-from fxspark.sources.journal import JournaledTable
+from fxspark.sources.journal import JournaledTable, OnUpdate
 from fxspark.sources.tables import (
     in_months_of,
+    months_in,
     read_table_or_empty,
     replace_all_months,
     replace_months,
 )
-from fxspark.workspace import stage
 
 HISTORY = f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ, merge_action STRING, year INT, month INT"
-# Nearly every series finds the 30 quotes that its figures reach back to within this time.
-_NEAR_PAST = timedelta(days=183)
 
 log = logging.getLogger(__name__)
 
 
 def upsert_rates(
-    records: DataFrame, history_dir: str, on_update: Callable[[DataFrame], None] | None = None
+    records: DataFrame, history_dir: str, on_update: OnUpdate | None = None
 ) -> DataFrame:
     """Merge raw or typed records into the rate history, which keeps one row per quote.
 
@@ -51,9 +48,9 @@ def upsert_rates(
 def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str) -> DataFrame:
     """Merge records into the history and bring the processed table in line with it.
 
-    Only the months from the earliest new or revised quote on are replaced, yet the table equals
-    a full rebuild. They are derived from the history alone, so a month lost in a stop is made
-    again when the history's journal is replayed. Returns the table's rows.
+    Only the months that new or revised quotes affect are replaced, yet the table equals a full
+    rebuild. They are derived from the history alone, so a month lost in a stop is made again
+    when the history's journal is replayed. Returns the table's rows.
     """
     spark = records.sparkSession
     built = f"{processed_dir}/_SUCCESS"
@@ -63,17 +60,15 @@ def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str)
             "drop quotes; first upsert all earlier records into the history"
         )
 
-    def follow(merged: DataFrame) -> None:
-        history = read_table_or_empty(spark, history_dir, HISTORY)
+    def follow(history: DataFrame, merged_months: list[date]) -> None:
         if not storage.exists(spark, built):
             replace_all_months(enrich(history), processed_dir)
             return
-        changed = merged.where(F.col("merge_action") != UNCHANGED)
-        count, earliest = changed.agg(F.count("*"), F.min("trade_date")).first()
-        log.info("%d new or revised quotes, the earliest on %s", count, earliest)
-        if count:
-            start = earliest.replace(day=1)
-            replace_months(slice_rates(enrich(with_lookback(history, start)), start), processed_dir)
+        is_change = in_months(merged_months) & (F.col("merge_action") != UNCHANGED)
+        months = affected_months(history, months_in(spark, history_dir), is_change)
+        log.info("replacing %d months of %s", len(months), processed_dir)
+        if months:
+            replace_months(enrich_months(history, months), processed_dir)
 
     upsert_rates(records, history_dir, follow)
     return read_refreshed(spark, processed_dir)
@@ -82,25 +77,3 @@ def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str)
 def read_refreshed(spark: SparkSession, processed_dir: str) -> DataFrame:
     """The rows of a processed table that incremental loads maintain; none before the first."""
     return read_table_or_empty(spark, processed_dir, PROCESSED)
-
-
-def with_lookback(history: DataFrame, start: date) -> DataFrame:
-    """The quotes from `start` on, and at least the 30 before it in each series that has any.
-
-    Volatility spans 30 returns, and the oldest of them needs the rate before it. The distant
-    past is consulted only for series with too few quotes in the near past.
-    """
-    columns = (*QUOTE, "exchange_rate")
-    if start - date.min <= _NEAR_PAST:
-        return history.select(*columns)
-    recent = slice_rates(history, start=start - _NEAR_PAST).select(*columns)
-    distant = slice_rates(history, end=start - _NEAR_PAST - timedelta(days=1))
-    if distant.isEmpty():
-        return recent
-    is_past = F.col("trade_date") < start
-    counts = recent.groupBy(*SERIES).agg(
-        F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("ahead")
-    )
-    short = counts.where((F.col("past") < LONG_SPAN) & (F.col("ahead") > 0)).select(*SERIES)
-    needed = distant.select(*columns).join(stage(short), list(SERIES), "semi")
-    return recent.unionByName(last_quotes(needed, LONG_SPAN))

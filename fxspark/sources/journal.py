@@ -7,27 +7,30 @@ beside the table. The next update replays a journal that was not carried through
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.schemas import MONTH, column_names
 from fxspark.sources import storage
-from fxspark.sources.tables import read_table_or_empty
+from fxspark.sources.tables import months_in, read_table_or_empty
+
+OnUpdate = Callable[[DataFrame, list[date]], None]
 
 
 @dataclass(frozen=True)
 class JournaledTable:
     """A table with one writer at a time, which any Parquet reader can read.
 
-    `on_update` receives the rows of the replaced partitions and refreshes whatever is derived
-    from them. A replay repeats it, so it must be idempotent.
+    `on_update` refreshes whatever is derived from a monthly table. It receives the table's rows
+    and the months that were replaced. A replay repeats it, so it must be idempotent.
     """
 
     spark: SparkSession
     location: str
     schema: str
     partition_by: Sequence[str] = MONTH
-    on_update: Callable[[DataFrame], None] | None = None
+    on_update: OnUpdate | None = None
 
     def read(self) -> DataFrame:
         """The table's rows; none before its first update."""
@@ -46,7 +49,7 @@ class JournaledTable:
             self._apply_journal()
         else:
             self._write(rows, self.location, "static")
-            self._notify(self.read())
+            self._notify(self.location)
 
     @property
     def _journal(self) -> str:
@@ -60,12 +63,12 @@ class JournaledTable:
     def _apply_journal(self) -> None:
         rows = read_table_or_empty(self.spark, self._journal, self.schema)
         self._write(rows, self.location, "dynamic")
-        self._notify(rows)
+        self._notify(self._journal)
         storage.write_text(self.spark, self._pending_flag, "")
 
-    def _notify(self, rows: DataFrame) -> None:
+    def _notify(self, written: str) -> None:
         if self.on_update:
-            self.on_update(rows)
+            self.on_update(self.read(), months_in(self.spark, written))
 
     def _write(self, rows: DataFrame, location: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -1,7 +1,9 @@
 """Parquet tables: typed reads, streams, and writes partitioned by month."""
 
+import re
 import secrets
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,13 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(schema).parquet(location)
 
 
+def months_in(spark: SparkSession, location: str) -> list[date]:
+    """The first days of the months for which a table has a folder."""
+    folders = storage.matching(spark, f"{location}/year=*/month=*")
+    numbers = (re.search(r"year=(\d+)/month=(\d+)$", folder).groups() for folder in folders)
+    return sorted(date(int(year), int(month), 1) for year, month in numbers)
+
+
 def in_months_of(
     arrivals: DataFrame, location: str, day: str = "trade_date", folder: Sequence[str] = MONTH
 ) -> Column:

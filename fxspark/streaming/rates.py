@@ -1,8 +1,10 @@
 """Tables that follow a stream of raw records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from fxspark.functions.calendar import trade_month
+from fxspark.functions.calendar import in_months, trade_month
 from fxspark.operators.dashboard import latest_moves
 from fxspark.operators.quality import arrival_figures
 from fxspark.operators.quotes import latest_quotes, merge_observations, valid_records
@@ -72,8 +74,9 @@ def alert_on_revisions(
     """
     spark = records.sparkSession
 
-    def publish(observations: DataFrame) -> None:
-        replace_months(revision_alerts(observations).withColumns(trade_month()), alerts_dir)
+    def publish(observations: DataFrame, months: list[date]) -> None:
+        alerts = revision_alerts(observations.where(in_months(months)))
+        replace_months(alerts.withColumns(trade_month()), alerts_dir)
 
     seen = JournaledTable(spark, observations_dir, _SEEN, on_update=publish)
 

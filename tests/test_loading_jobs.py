@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -176,6 +177,22 @@ def test_a_merge_that_stops_mid_overwrite_loses_nothing(spark, awkward_dir, tmp_
     assert merged.where("merge_action <> 'UNCHANGED'").isEmpty()
 
 
+def test_sparse_random_changes_keep_the_table_equal_to_a_rebuild(spark, tmp_path):
+    random, records = np.random.default_rng(0), []
+    for run, count in enumerate([400, 3, 1, 6]):
+        targets = random.choice(["USD", "GBP", "JPY"], count, p=[0.8, 0.15, 0.05]).tolist()
+        batch = [
+            market.record(day, "EUR", target, random.uniform(1, 2), datetime(2026, 1, 1 + run))
+            for day, target in zip(random.choice(market.days(900), count), targets)
+        ]
+        records += batch
+        table = refresh.refresh_processed(
+            market.frame(spark, batch, RAW_RATES), f"{tmp_path}/history", f"{tmp_path}/processed"
+        )
+    everything = valid_records(market.frame(spark, records, RAW_RATES))
+    assert_same_rows(table, enrich(latest_quotes(everything)))
+
+
 class TestRefresh:
     """One series has a gap of two years, so its figures reach back into the distant past."""
 
@@ -183,8 +200,12 @@ class TestRefresh:
         *market.walks("EUR", ["USD", "GBP"], 150, seed=1, start=date(2023, 1, 1)),
         *market.walks("EUR", ["GAP"], 45, seed=2, start=date(2021, 1, 1)),
         *market.walks("EUR", ["GAP"], 10, seed=3, start=date(2023, 4, 1)),
+        *market.series("EUR", "OLD", range(1, 200), date(2020, 1, 1)),
     ]
     CHANGES = [
+        # The 30th quote after the first of these opens a month; that after the second ends one.
+        market.record(date(2020, 1, 2), "EUR", "OLD", 7.5, datetime(2024, 1, 1)),
+        market.record(date(2020, 5, 1), "EUR", "OLD", 7.5, datetime(2024, 1, 1)),
         market.record(date(2023, 3, 20), "EUR", "USD", 5.0, datetime(2024, 1, 1)),
         market.record(date(2023, 7, 1), "EUR", "NEW", 5.0),
         market.record(*STORED[0][:4], datetime(2024, 1, 1)),
@@ -205,11 +226,17 @@ class TestRefresh:
         records = market.frame(spark, self.STORED + self.CHANGES, RAW_RATES)
         return enrich(latest_quotes(valid_records(records)))
 
-    def test_only_months_from_the_first_change_on_are_replaced(self, apply, rebuilt, tmp_path):
+    def test_only_the_months_that_changes_reach_are_replaced(self, apply, rebuilt, tmp_path):
         before = data_files(tmp_path / "processed")
         assert_same_rows(apply(self.CHANGES), rebuilt)
         after = data_files(tmp_path / "processed")
-        assert {file.parent.name for file in before - after} == {"month=3", "month=4", "month=5"}
+        assert {"/".join(file.parts[-3:-1]) for file in before - after} == {
+            "year=2020/month=1",
+            "year=2020/month=2",
+            "year=2020/month=5",
+            "year=2023/month=3",
+            "year=2023/month=4",
+        }
 
         apply(self.CHANGES)
         assert data_files(tmp_path / "processed") == after

@@ -27,7 +27,7 @@ STREAMS = {
         "raw_files", landing.append_new_observations, 3, (landing, "replace_table")
     ),
     "stream_processed_refresh": (
-        "raw_rates", rates.keep_processed_current, 3, (refresh, "with_lookback")
+        "raw_rates", rates.keep_processed_current, 3, (refresh, "affected_months")
     ),
     "stream_market_snapshot": (
         "raw_rates", rates.keep_snapshot_current, 2, (JournaledTable, "update")
