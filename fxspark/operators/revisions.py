@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.calendar import naive_timestamp
 from fxspark.functions.measures import percent_change
+from fxspark.operators.groups import attach
 from fxspark.operators.quotes import per_quote, winner
 from fxspark.schemas import QUOTE, SERIES
-from fxspark.workspace import materialize
+from fxspark.workspace import materialize, stage
 
 # A quote with more records than this is too much for one task to put in time order.
 HOT_QUOTE_RECORDS = 1_000_000
@@ -55,16 +56,20 @@ def rates_as_known_at(valid: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def revision_alerts(observations: DataFrame) -> DataFrame:
-    """The quotes of `distinct_observations` that came with more than one rate."""
+    """The quotes in a table of `distinct_observations` that came with more than one rate.
+
+    Few quotes are revised, so they are first found by their keys alone. That reads the table
+    twice, but spares sorting and shuffling all its rates and times.
+    """
+    revised = stage(observations.groupBy(*QUOTE).count().where(F.col("count") > 1))
     rate = F.col("exchange_rate")
-    quotes = per_quote(
-        observations,
+    return per_quote(
+        attach(observations, revised, QUOTE),
         F.count("*").alias("distinct_rates"),
         F.min_by(rate, F.struct("first_seen", -rate)).alias("first_rate"),
         F.max_by(rate, F.struct("last_seen", rate)).alias("latest_rate"),
         percent_change(F.min(rate), F.max(rate)).alias("spread_percent"),
     )
-    return quotes.where(F.col("distinct_rates") > 1)
 
 
 def _has_hot_quote(valid: DataFrame, hot_records: int) -> bool:

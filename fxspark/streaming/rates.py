@@ -21,6 +21,10 @@ from fxspark.streaming.runner import drain
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _LAST_QUOTES = f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ"
 _SEEN = f"{OBSERVATIONS}, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, year INT, month INT"
+_ALERTS = (
+    "base_currency STRING, target_currency STRING, trade_date DATE, distinct_rates BIGINT, "
+    "first_rate DOUBLE, latest_rate DOUBLE, spread_percent DOUBLE"
+)
 
 
 def keep_processed_current(
@@ -88,4 +92,4 @@ def alert_on_revisions(
         seen.update(merge)
 
     drain(valid_records(records), checkpoint_dir, update)
-    return read_table_or_empty(spark, alerts_dir, revision_alerts(seen.read()).schema.toDDL())
+    return read_table_or_empty(spark, alerts_dir, _ALERTS)
