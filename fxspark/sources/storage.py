@@ -14,6 +14,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """Like `qualified`, but with special characters escaped, as clients other than Hadoop ask."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
