@@ -9,7 +9,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.llm import language, mixing, quality, warc
+from fxspark.llm import bpe, language, mixing, quality, warc
+from fxspark.llm.minhash import Similarity
+from fxspark.llm.near_duplicates import with_duplicate_groups
+from fxspark.llm.personal_data import with_personal_data
+from fxspark.llm.ppm import PpmModel
+from fxspark.llm.scoring import with_scores
+from fxspark.llm.substrings import without_repeated_passages
+from fxspark.llm.unigrams import UnigramModel
 from fxspark.llm.words import word_count
 from fxspark.workspace import scratch_dir, stage
 
@@ -26,7 +33,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a web archive, and describe each page's record as it is read back."""
     location = scratch_dir(spark)
     warc.write_archive(table(spark, data_dir, "pages"), location, _CAPTURED_AT)
-    return warc.payload_summary(warc.read_archive(spark, location))
+    return warc.payload_summary(warc.read_archive(spark, location)).drop("record_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +71,69 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 35 words that occur twice."""
+    return without_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of what these decode to."""
+    ranks, ids = bpe.load_ranks(), F.col("ids")
+    return bpe.encode(_texts(spark, data_dir), ranks).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(bpe.packed(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(ids, ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by a word model and by PPM, for which a seventh are held out."""
+    documents, held_out = _texts(spark, data_dir), _in_fold(2, of=7)
+    training = documents.where(~held_out)
+    return with_scores(documents, UnigramModel.fit(training), PpmModel.fit(training)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: 85% or more of three-word shingles in common."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return with_duplicate_groups(_texts(spark, data_dir), similarity).select(
+        "doc_id", "n_shingles", "component_id", is_first.alias("kept")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans of personal data, counted and digested, and all its spans."""
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return with_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents", "doc_id", "text")
 
