@@ -6,6 +6,8 @@ nearly as short, the prediction is rejected.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -25,7 +27,7 @@ _PREDICTION = "lang_pred string, score double"
 # A long text would become its own dictionary, so it is compressed in pieces of this size.
 _PIECE_BYTES = 4096
 # Zstandard looks for no match in the last bytes of its input.
-_PADDING = b" " * 8
+_PADDING = bytes(32)
 _BLANK_OUT = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
@@ -92,8 +94,9 @@ def with_language(
 
 
 def _letters(text: str) -> bytes:
-    """The text in lower case, without the digits and ASCII signs that all languages share."""
-    return b" " + b" ".join(text.lower().encode().translate(_BLANK_OUT).split()) + _PADDING
+    """The text in lower case, without digits, ASCII signs and stutter, which tell no language."""
+    words = text.lower().encode().translate(_BLANK_OUT).split()
+    return b" ".join([b"", *map(itemgetter(0), groupby(words)), b""])
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -125,7 +128,7 @@ def _predictor(dictionaries: dict[str, bytes]) -> Callable[[bytes], tuple[str, f
         text = encoded.decode(errors="replace")
         if not languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        data = memoryview(_letters(text))
+        data = memoryview(_letters(text) + _PADDING)
         pieces = [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
         sizes = [sum(len(each.compress(piece)) for piece in pieces) for each in compressors]
         best = min(range(len(languages)), key=sizes.__getitem__)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SYLLABLES = {
     "north": "sk vo rn ja ug ski dal fj or ek".split(),
@@ -23,6 +24,8 @@ ODD_TEXTS = [
     "😀 astral 𝔘𝔫𝔦 é İß",
     "12 34 !!",
 ]
+# Names that the operators use for working columns, and some that need quoting.
+CLASHING = "row _row _0 _fields given node key origin range count found settled a.b".split()
 
 
 def vocabulary(language: str = "north") -> list[str]:
@@ -64,6 +67,26 @@ def documents(
     return spark.createDataFrame(pa.table(columns)).coalesce(3)
 
 
+def odd_documents(spark: SparkSession, count: int | None = None) -> DataFrame:
+    """A table, or its start, with nulls everywhere, repeats, a long text and clashing columns."""
+    rows = [
+        (1, text_of(1, 60), "north", "a"),
+        (1, text_of(1, 60), "north", "a"),
+        (1, f"{text_of(2, 60)} kim@example.org", "north", "a"),
+        (None, text_of(3, 80, "south"), "south", None),
+        (None, text_of(4, 80, "south"), None, None),
+        (3, text_of(5, 200, "south"), "south", "b"),
+        (4, edited(prose(5, 200, "south"), 1, 2), "south", "b"),
+        (5, text_of(6, 50_000), "north", "b"),
+        (None, None, None, None),
+        *((10 + n, text, None, "b") for n, text in enumerate(ODD_TEXTS)),
+    ][:count]
+    ids, texts, lang, source = ([row[place] for row in rows] for place in range(4))
+    more = dict.fromkeys(CLASHING, ["mine"] * len(rows))
+    table = documents(spark, texts, ids, lang=lang, source=source, **more)
+    return table.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def by_id(rows: DataFrame) -> list[dict]:
     return rows.toArrow().sort_by("doc_id").to_pylist()
 
