@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.llm.scoring import ItemSplitter, Model, count_items
+from fxspark.llm.scoring import Model
+from fxspark.llm.tallies import ItemSplitter, count_items
 from fxspark.shipping import ship_with_tasks
 from fxspark.workspace import stage
 

@@ -9,10 +9,9 @@ Models see a text as its words with A to Z in lower case, followed by an end. Nu
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,19 +23,13 @@ from pyspark.sql import functions as F
 
 from fxspark.llm.batches import text_chunks
 from fxspark.llm.corpus import Corpus
+from fxspark.llm.tallies import ItemSplitter, most_frequent
 from fxspark.llm.words import utf8
 from fxspark.shipping import ship_with_tasks
 from fxspark.workspace import stage
 
 ship_with_tasks(__name__)
 
-# Gives the items of some texts, and for each item the place of its text.
-ItemSplitter = Callable[[pa.BinaryArray], tuple[pa.Array, np.ndarray]]
-
-_CHUNKS_PER_TALLY = 16
-_LONGEST_HEAD_ITEM = 64
-_LEVELS_PER_DOUBLING = 8
-
 
 @dataclass(frozen=True)
 class Model(ABC):
@@ -66,16 +59,9 @@ def with_scores(documents: DataFrame, *models: Model, head_size: int = 500_000)
     return corpus.with_facts(reduce(lambda left, right: left.join(right, "row"), reports))
 
 
-def count_items(documents: DataFrame, items: ItemSplitter, item_type: str) -> DataFrame:
-    """Each `item` of all texts with its `count`. Tasks count first, so Spark sees few rows."""
-    tallies = documents.select(utf8().alias("text")).mapInArrow(
-        partial(_tally, items), f"item {item_type}, count long"
-    )
-    return tallies.groupBy("item").agg(F.sum("count").alias("count"))
-
-
 def _sums(texts: DataFrame, model: Model, head_size: int) -> DataFrame:
-    head = texts.sparkSession.sparkContext.broadcast(_head(model.table, head_size))
+    frequent = most_frequent(model.table, head_size).select("item", "log_p")
+    head = texts.sparkSession.sparkContext.broadcast(frequent.toArrow())
     item_type = model.table.schema["item"].dataType.simpleString()
     looked_up = stage(
         texts.mapInArrow(
@@ -96,25 +82,6 @@ def _sums(texts: DataFrame, model: Model, head_size: int) -> DataFrame:
     return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
-def _head(table: DataFrame, size: int) -> pa.Table:
-    """The most frequent short items, down to the lowest count at which they still fit."""
-    short = table.where(F.octet_length(F.col("item").cast("string")) <= _LONGEST_HEAD_ITEM)
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    lowest, room = float("inf"), size
-    for candidate, items in sorted(short.groupBy(level).count().collect(), reverse=True):
-        if (room := room - items) >= 0:
-            lowest = candidate
-    return short.where(level >= lowest).select("item", "log_p").toArrow()
-
-
-def _tally(items: ItemSplitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counted = (items(chunk["text"])[0].value_counts() for chunk in text_chunks(batches))
-    while tallies := list(islice(counted, _CHUNKS_PER_TALLY)):
-        by_item = pa.Table.from_struct_array(pa.chunked_array(tallies)).group_by("values", False)
-        sums = by_item.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
-        yield from sums.rename_columns(["item", "count"]).to_batches()
-
-
 def _look_up(
     items: ItemSplitter, head: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
