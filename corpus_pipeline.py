@@ -13,7 +13,7 @@ from fxspark.llm.near_duplicates import with_duplicate_groups
 from fxspark.llm.personal_data import redacted, with_personal_data
 from fxspark.llm.queries import table
 from fxspark.llm.words import word_count
-from fxspark.workspace import stage
+from fxspark.workspace import scratch_dir, stage, staging_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token `ids`, their number, and a digest of what they decode to."""
     ranks = bpe.load_ranks()
-    return bpe.encode(docs, ranks).withColumns(
+    return bpe.encode(docs, ranks).drop("text").withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "decoded_sha256": F.sha2(bpe.decoded(F.col("ids"), ranks), 256),
@@ -70,11 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, each reading the last one's Parquet output."""
-    docs = table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table `documents`, each reading the last one's Parquet output.
+
+    Only the last output stays in the shared folder.
+    """
+    docs, output_dir = table(spark, sf_dir, "documents"), scratch_dir(spark)
+    *earlier, last = (apply for _, apply in STAGES)
+    with staging_scope():
+        for apply in earlier:
+            docs = stage(apply(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
