@@ -1,15 +1,27 @@
-"""K-means on a summary or sample of bounded size. Spark applies the centres to the full data."""
+"""K-means over all rows. Each pass is one aggregation, and only centres reach the driver.
 
+Several runs advance together, so restarts cost no further passes.
+"""
+
+from collections.abc import Callable, Iterator
 from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fxspark.operators.packed import slices, to_lists
 from fxspark.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAX_ITERATIONS = 100
+# Turns some rows into a matrix with one point for each.
+Points = Callable[[pa.RecordBatch], np.ndarray]
+
+_SETTLED = 1e-3
+_QUANTIZER_PASSES = 4
 # How many vectors, counting each once per candidate cell, are routed at a time.
 _ROUTING_BATCH = 4096
 
@@ -28,22 +40,61 @@ def best_columns(scores: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(best, order, axis=1)
 
 
-def k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted run from k-means++ seeds: its cost and its centres, at most `clusters`."""
-    centres, pull = np.empty((0, points.shape[1])), weights
-    while len(centres) < clusters and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * squared_distances(points, centres).min(axis=1)
-
-    for _ in range(_MAX_ITERATIONS):
-        nearest = squared_distances(points, centres).argmin(axis=1)
-        shares = weights * (nearest == np.unique(nearest)[:, None])
-        previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
+def seed_centres(rows: DataFrame, points_of: Points, clusters: int, runs: int) -> list[np.ndarray]:
+    """K-means++ seeds for each run, from at least one row. The column `lot` holds a random long.
+
+    Each point draws a waiting time that shrinks with its squared distance from the seeds so far.
+    The first to arrive is the next seed, whatever the partitioning.
+    """
+    seeds = [[] for _ in range(runs)]
+    for salts in np.random.default_rng(0).integers(2**64, size=(clusters, runs), dtype=np.uint64):
+
+        def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                points, lots = points_of(batch), batch["lot"].to_numpy().view(np.uint64)
+                speeds = -1 / np.log(((salts[:, None] | 1) * lots >> 12 | 1) / 2**52)
+                if seeds[0]:
+                    speeds *= [squared_distances(points, np.array(s)).min(axis=1) for s in seeds]
+                speed, first = speeds.max(axis=1), to_lists(points[speeds.argmax(axis=1)])
+                yield pa.record_batch({"run": range(runs), "speed": speed, "at": first})
+
+        arrivals = rows.mapInArrow(race, "run LONG, speed DOUBLE, at ARRAY<DOUBLE>")
+        for run, point in arrivals.groupBy("run").agg(F.max_by("at", "speed")).collect():
+            seeds[run].append(point)
+    return [np.array(centres) for centres in seeds]
+
+
+def k_means(rows: DataFrame, points_of: Points, runs: list[np.ndarray], passes: int) -> np.ndarray:
+    """The centres of the best run, once all have settled or after `passes`. Unused centres go."""
+    costs = np.full(len(runs), np.inf)
+    for _ in range(passes):
+        before, (costs, runs) = costs, _move_centres(rows, points_of, runs)
+        if (costs >= (1 - _SETTLED) * before).all():
             break
-    return float(weights @ squared_distances(points, centres).min(axis=1)), centres
+    return runs[costs.argmin()]
+
+
+def _move_centres(
+    rows: DataFrame, points_of: Points, runs: list[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each run's present cost, and the means of the points nearest to each of its centres."""
+    # For each run and centre: the number of points, their cost, and the sums of their coordinates.
+    shape = len(runs), max(map(len, runs)), 2 + runs[0].shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for points in map(points_of, slices(batches)):
+            for run, centres in enumerate(runs):
+                distances = squared_distances(points, centres)
+                belongs = distances.argmin(axis=1) == np.arange(shape[1])[:, None]
+                figures = np.ones(len(points)), distances.min(axis=1), points
+                sums[run] += belongs @ np.column_stack(figures)
+        yield pa.record_batch({"place": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = rows.mapInArrow(add_up, "place LONG, part DOUBLE")
+    totals = parts.groupBy("place").sum("part").toArrow().sort_by("place")[1].to_numpy()
+    used = [run[run[:, 0] > 0] for run in totals.reshape(shape)]
+    return np.array([run[:, 1].sum() for run in used]), [run[:, 2:] / run[:, :1] for run in used]
 
 
 class Quantizer(NamedTuple):
@@ -57,23 +108,35 @@ class Quantizer(NamedTuple):
     codebooks: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int, branching: int) -> "Quantizer":
+    def fit(
+        cls, rows: DataFrame, vectors_of: Points, dimensions: int, cells: int, branching: int
+    ) -> "Quantizer":
         """About `cells` cells, from as few levels of at most `branching` centres as possible."""
         levels = max(1, ceil(log(cells, branching)))
-        random, codebooks = np.random.default_rng(0), []
+        random, fitted = np.random.default_rng(0), cls([])
         for _ in range(levels):
-            _, centres = k_means(sample, np.ones(len(sample)), ceil(cells ** (1 / levels)), random)
-            sample = sample - centres[squared_distances(sample, centres).argmin(axis=1)]
-            codebooks.append(centres)
-        return cls(codebooks)
+
+            def left_over(batch: pa.RecordBatch) -> np.ndarray:
+                return fitted._descend(vectors_of(batch), 1)[1][:, 0]
+
+            directions = random.normal(size=(ceil(cells ** (1 / levels)), dimensions))
+            directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+            centres = k_means(rows, left_over, [directions], _QUANTIZER_PASSES)
+            fitted = cls([*fitted.codebooks, centres])
+        return fitted
+
+    @property
+    def cells(self) -> int:
+        """How many cells there are."""
+        return int(np.prod([len(centres) for centres in self.codebooks]))
 
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """Each vector's `count` nearest cells, or all there are, as a beam search finds them."""
         step = max(1, _ROUTING_BATCH // count)
-        starts = range(0, len(vectors), step)
-        return np.vstack([self._descend(vectors[start : start + step], count) for start in starts])
+        parts = (vectors[start : start + step] for start in range(0, len(vectors), step))
+        return np.vstack([self._descend(part, count)[0] for part in parts])
 
-    def _descend(self, vectors: np.ndarray, count: int) -> np.ndarray:
+    def _descend(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         rows = np.arange(len(vectors))[:, None]
         cells, left_over = np.zeros_like(rows), vectors[:, None]
         for centres in self.codebooks:
@@ -81,4 +144,4 @@ class Quantizer(NamedTuple):
             parent, child = np.divmod(best_columns(-distances, count), len(centres))
             cells = cells[rows, parent] * len(centres) + child
             left_over = left_over[rows, parent] - centres[child]
-        return cells
+        return cells, left_over

@@ -25,7 +25,8 @@ from fxspark.schemas import BASE, MONTH, QUOTE, SERIES, TARGET
 _OCTAVES = (-4, 6)
 _BINS_PER_OCTAVE = 4
 _BINS = range(_OCTAVES[0] * _BINS_PER_OCTAVE, _OCTAVES[1] * _BINS_PER_OCTAVE + 1)
-_MIN_EXAMPLES_PER_BIN = 30
+# What an example counts for in the next bin, relative to its own.
+_NEIGHBOUR_WEIGHT = 0.1
 _RISK_FEATURES = ("closing_volatility", "month_moves", "late_moves", "typical_move")
 _MID_MONTH = 15
 
@@ -59,16 +60,20 @@ class VolatilityModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "VolatilityModel":
-        """Learn from rows of `volatility_examples`. Rare bins follow their neighbours."""
+        """Learn from rows of `volatility_examples`. Bins weigh by their numbers of examples.
+
+        So a rare bin leans on its neighbours, and an empty one follows the nearest.
+        """
         usable = F.col("future_volatility").isNotNull() & (F.col("typical_move") > 0)
         binned = examples.where(usable).withColumn("bin", _volatility_bin())
         future = F.rint(_octaves("future_volatility") * 100) / 100
         medians = counted_medians(binned, ["bin"], future, "octaves")
-        common = medians.where(F.col("group_size") >= _MIN_EXAMPLES_PER_BIN)
-        learned = sorted(common.select("bin", "octaves").collect())
+        learned = sorted(medians.select("bin", "group_size", "octaves").collect())
         if not learned:
             return cls({})
-        return cls(dict(zip(_BINS, np.interp(_BINS, *zip(*learned)).tolist())))
+        bins, sizes, octaves = map(np.array, zip(*learned))
+        weights = sizes * _NEIGHBOUR_WEIGHT ** np.abs(np.array(_BINS)[:, None] - bins)
+        return cls(dict(zip(_BINS, (weights @ octaves / weights.sum(axis=1)).tolist())))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_volatility`. Without training or earlier moves, it is the present one."""

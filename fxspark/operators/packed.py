@@ -5,7 +5,7 @@ single row of arrays, the series of a base are hashed into blocks, and one task
 blocks as dense matrices. A base with few currencies is one tile; a wide one spreads over many.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,8 @@ ship_with_tasks(__name__)
 BLOCK_SIZE = 256
 # Statistics of co-movement need more quotes than this.
 MIN_QUOTES = 50
+# Rows that a task turns into one dense matrix at a time.
+_SLICE = 1024
 
 
 class Tile(NamedTuple):
@@ -82,6 +84,12 @@ def with_blocks(packed: DataFrame, keys: Sequence[str], block_size: int) -> Data
     return rows.withColumns({"blocks": blocks, "block": F.pmod(F.hash(TARGET), blocks)})
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in portions that are small enough for a dense matrix."""
+    for batch in batches:
+        yield from (batch.slice(start, _SLICE) for start in range(0, len(batch), _SLICE))
+
+
 def to_matrix(
     series: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,26 +1,21 @@
 """Segments of series with similar risk and risk-adjusted return, by k-means.
 
-With two features, Spark can reduce any number of series to a grid of weighted cells in one
-aggregation. Many restarts on that summary cost less than one pass over the series, and they
-avoid the poor local optima that a single run on heavy-tailed data often ends in.
+Many restarts share each pass over the series. They avoid the poor local optima that a single run
+on heavy-tailed data often ends in.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.measures import is_finite, sharpe_ratio
-from fxspark.operators.kmeans import k_means
-from fxspark.operators.packed import MIN_QUOTES
+from fxspark.operators.kmeans import k_means, seed_centres
+from fxspark.operators.packed import MIN_QUOTES, from_lists
 from fxspark.schemas import SERIES
 from fxspark.workspace import materialize
 
-# Cell widths in standard deviations, near the mean; cells widen further out. Even a trillion
-# series reach fewer than 350,000 cells of the first grid. A finer grid is tried only while the
-# scatter within cells is a notable part of the total, and only if it has few enough cells.
-_GRID_STEPS = (0.05, 1e-3, 1e-5, 1e-9)
-_CELL_LIMIT = 350_000
-_SCATTER_SHARE = 0.02
+_MAX_PASSES = 100
 _RESTARTS = 24
 
 
@@ -61,21 +56,12 @@ def _standardised(rows: DataFrame, features: list[Column]) -> list[Column]:
 
 
 def _find_centres(rows: DataFrame, features: list[Column], clusters: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    centres = np.zeros((1, len(features)))
-    for step in _GRID_STEPS:
-        cell = F.array(*(F.floor(F.asinh(feature) / step) for feature in features)).alias("cell")
-        summary = rows.groupBy(cell).agg(
-            F.array(*map(F.avg, features)),
-            F.count("*"),
-            F.count("*") * sum(map(F.var_pop, features)),
-        )
-        cells = sorted(summary.limit(_CELL_LIMIT + 1).collect())
-        if not 0 < len(cells) <= _CELL_LIMIT:
-            break
-        _, points, weights, scatter = map(np.array, zip(*cells))
-        runs = (k_means(points, weights, clusters, random) for _ in range(_RESTARTS))
-        cost, centres = min(runs, key=lambda run: run[0])
-        if scatter.sum() <= _SCATTER_SHARE * cost:
-            break
-    return centres
+    if rows.isEmpty():
+        return np.zeros((1, len(features)))
+
+    def points_of(batch: pa.RecordBatch) -> np.ndarray:
+        return from_lists(batch["point"])
+
+    points = rows.select(F.array(*features), F.xxhash64(F.lit(seed), *SERIES)).toDF("point", "lot")
+    runs = seed_centres(points, points_of, clusters, _RESTARTS)
+    return k_means(points, points_of, runs, _MAX_PASSES)

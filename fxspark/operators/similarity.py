@@ -1,12 +1,13 @@
 """Approximate search, across all bases, for the series that move most alike.
 
-Series are shuffled into cells of similar ones, and each is compared exactly with the residents
-of its nearest few cells. The number of cells grows with the data. How many to probe is not
-guessed: a small sample is searched exhaustively, and enough are probed to find most of its
-true matches.
+An index that is fitted on all series sorts them into cells of similar ones, and each is compared
+exactly with the residents of its nearest cells. The number of cells grows with the data. How many
+to probe is not guessed: the search doubles them for as long as that pays, and beyond that only for
+series that still lack matches.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -15,18 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.operators.groups import attach
-from fxspark.operators.kmeans import Quantizer, best_columns
-from fxspark.operators.packed import MIN_QUOTES, moving_series, pack, to_lists, to_matrix
+from fxspark.operators.kmeans import Points, Quantizer, best_columns
+from fxspark.operators.packed import MIN_QUOTES, moving_series, pack, slices, to_matrix
 from fxspark.schemas import BASE, SERIES, TARGET
 from fxspark.shipping import ship_with_tasks
+from fxspark.sources.tables import empty_table
 from fxspark.workspace import materialize
 
 ship_with_tasks(__name__)
 
-_TRAINING_SERIES_PER_CENTRE = 64
-_CALIBRATION_SERIES = 256
-# Rows that a task turns into one dense matrix at a time.
-_SLICE = 1024
+_FIRST_PROBES = 2
 _OTHER = ("other_base", "other_target")
 _MATCH = ", ".join([*(f"{name} STRING" for name in (*SERIES, *_OTHER)), "similarity DOUBLE"])
 
@@ -35,96 +34,72 @@ def similar_series(
     returns: DataFrame,
     count: int = 5,
     min_quotes: int = MIN_QUOTES,
-    recall: float = 0.9,
-    cell_size: int = 1024,
+    min_gain: float = 0.015,
+    cell_size: int = 128,
     branching: int = 64,
 ) -> DataFrame:
     """For each member, `count` members of other bases with a high cosine of their returns.
 
     Members have over `min_quotes` quotes and some nonzero return; missing returns are 0. The
-    similarities are exact, the choice is not: about `recall` of the true best matches are
-    found, and runners-up replace the rest. A member whose cells hold too few candidates is
-    compared with all others.
+    similarities are exact, the choice is not: the search ends when doubling it has raised their
+    sum by less than the share `min_gain`. Where series move in groups, that takes a few cells.
+    Where nothing resembles anything, no index helps, and the search widens far.
     """
     members = materialize(moving_series(pack(returns), min_quotes))
     total = members.count()
-    cells = total // cell_size
-    if cells < 2:
-        return _search(_in_one_cell(members), _in_one_cell(members), count, cell_size)
-
+    if not total:
+        return _top(empty_table(returns.sparkSession, _MATCH), count)
     calendar = np.sort(members.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
-    training = _pick(members, total, min(cells, branching) * _TRAINING_SERIES_PER_CENTRE, "fit")
-    index = Quantizer.fit(_vectors(training, calendar), cells, branching)
-    truth = _true_matches(members, _pick(members, total, _CALIBRATION_SERIES, "check"), count)
-    probes = _probes_needed(index, calendar, truth, recall)
+    vectors_of = partial(_vectors, calendar=calendar)
+    index = Quantizer.fit(members, vectors_of, len(calendar), ceil(total / cell_size), branching)
+
+    probes = _FIRST_PROBES
+    routed = materialize(_route(members, index, vectors_of, probes))
+    found = materialize(_top(_search(routed, routed, count, cell_size), count))
+    pays, score = True, _score(found)
+    while probes < index.cells:
+        seekers = members if pays else materialize(_lacking(members, found, count, total))
+        if seekers.isEmpty():
+            break
+        probes *= 2
+        further = _search(_route(seekers, index, vectors_of, probes), routed, count, cell_size)
+        found = materialize(_top(found.drop("similarity_rank").unionByName(further), count))
+        before, score = score, _score(found)
+        pays = score > (1 + min_gain) * before
+    return found
 
-    routed = materialize(_route(members, index, calendar, probes))
-    found = materialize(_search(routed, routed, count, cell_size))
-    complete = found.where(F.col("similarity_rank") == count)
-    if complete.count() == total:
-        return found
-    short = members.join(complete, list(SERIES), "anti")
-    exhaustive = _search(_in_one_cell(short), _in_one_cell(members), count, cell_size)
-    return found.join(complete, list(SERIES), "semi").unionByName(exhaustive)
 
+def _score(found: DataFrame) -> float:
+    return found.agg(F.sum(F.greatest("similarity", F.lit(0.0)))).first()[0] or 0.0
 
-def _pick(members: DataFrame, total: int, size: int, salt: str) -> pa.Table:
-    """Fetch `size` of the `total` members, drawn by hash and so whatever the partitioning.
 
-    Thinning them out first keeps every task from sending that many.
-    """
-    draw = F.pmod(F.xxhash64(F.lit(salt), *SERIES), total)
-    return members.where(draw < 2 * size + 100).orderBy(draw, *SERIES).limit(size).toArrow()
-
-
-def _true_matches(members: DataFrame, sample: pa.Table, count: int) -> tuple[pa.Table, pa.Table]:
-    """The sample's best matches among all members, as aligned rows of seekers and matches."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for residents in _slices(batches):
-            yield from _best_matches(sample, pa.table(residents), count).to_batches()
-
-    best = _top(members.mapInArrow(compare, _MATCH), count)
-    others = members.withColumnsRenamed(dict(zip(SERIES, _OTHER)))
-    # There are at most `count` rows for each series of the fixed-size sample.
-    matches = others.join(F.broadcast(best), list(_OTHER)).toArrow()
-    rows = {key: row for row, key in enumerate(_keys(sample))}
-    return sample.take(pa.array([rows[key] for key in _keys(matches)], pa.int64())), matches
-
-
-def _probes_needed(
-    index: Quantizer, calendar: np.ndarray, truth: tuple[pa.Table, pa.Table], recall: float
-) -> int:
-    """How many cells the seekers must probe to reach `recall` of their matches, by similarity."""
-    seekers, matches = (_vectors(series, calendar) for series in truth)
-    gains = (seekers * matches).sum(axis=1).clip(0)
-    probes = 1
-    while gains.any():
-        homes = index.nearest_cells(matches, probes)[:, :1]
-        reached = (index.nearest_cells(seekers, probes) == homes).any(axis=1)
-        if reached.all() or gains[reached].sum() >= recall * gains.sum():
-            break
-        probes = ceil(1.4 * probes)
-    return probes
+def _lacking(members: DataFrame, found: DataFrame, count: int, total: int) -> DataFrame:
+    """The members with fewer matches than asked for, unless the other bases have no more."""
+    possible = F.least(F.lit(count), total - F.count("*")).alias("similarity_rank")
+    wanting = attach(members, members.groupBy(BASE).agg(possible), [BASE])
+    missing = wanting.where("similarity_rank > 0").join(found, [*SERIES, "similarity_rank"], "anti")
+    return missing.select(members.columns)
 
 
-def _route(members: DataFrame, index: Quantizer, calendar: np.ndarray, probes: int) -> DataFrame:
-    """Add the `cells` that each member probes. It resides in the first."""
+def _route(members: DataFrame, index: Quantizer, vectors_of: Points, probes: int) -> DataFrame:
+    """Add those of a member's nearest `cells` that no narrower search has probed, nearest first."""
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for series in _slices(batches):
-            cells = index.nearest_cells(_vectors(series, calendar), probes)
-            yield series.append_column("cells", to_lists(cells))
+        for series in slices(batches):
+            vectors, row_keys = vectors_of(series), np.arange(len(series))[:, None] * index.cells
+            cells, narrower = index.nearest_cells(vectors, probes), probes
+            is_new = np.ones(cells.shape, bool)
+            while (narrower := narrower // 2) >= _FIRST_PROBES:
+                probed = index.nearest_cells(vectors, narrower)
+                is_new &= ~np.isin(row_keys + cells, row_keys + probed)
+            offsets = np.append(0, is_new.sum(axis=1).cumsum()).astype(np.int32)
+            yield series.append_column("cells", pa.ListArray.from_arrays(offsets, cells[is_new]))
 
     return members.mapInArrow(add_cells, f"{members.schema.toDDL()}, cells ARRAY<BIGINT>")
 
 
-def _in_one_cell(members: DataFrame) -> DataFrame:
-    return members.withColumn("cells", F.array(F.lit(0)))
-
-
 def _search(seekers: DataFrame, routed: DataFrame, count: int, cell_size: int) -> DataFrame:
-    """Compare the seekers with the routed members that reside in the cells they probe.
+    """Compare the seekers with the routed members whose first cell they probe.
 
     A crowded or popular cell is cut into shards on either side, and each pair of shards is one
     tile, so that no comparison takes more than a few times `cell_size` series.
@@ -134,8 +109,8 @@ def _search(seekers: DataFrame, routed: DataFrame, count: int, cell_size: int) -
     visitors = seekers.select(*vector, F.explode("cells").alias("cell"), F.lit(True).alias("seeks"))
     rows = residents.unionByName(visitors)
     shards = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(seeks) / (2 * cell_size)).alias("visitor_shards"),
-        F.ceil(F.count_if(~seeks) / (2 * cell_size)).alias("resident_shards"),
+        F.ceil(F.count_if(seeks) / (8 * cell_size)).alias("visitor_shards"),
+        F.ceil(F.count_if(~seeks) / (8 * cell_size)).alias("resident_shards"),
     )
     tiles = attach(rows, shards.where("visitor_shards * resident_shards > 0"), ["cell"])
     for side, is_own in (("visitor", seeks), ("resident", ~seeks)):
@@ -148,7 +123,7 @@ def _search(seekers: DataFrame, routed: DataFrame, count: int, cell_size: int) -
         return _best_matches(tile.filter(visits), tile.filter(~visits), count)
 
     tiled = tiles.groupBy("cell", "visitor_shard", "resident_shard")
-    return _top(tiled.applyInArrow(compare, _MATCH), count)
+    return tiled.applyInArrow(compare, _MATCH)
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
@@ -189,12 +164,3 @@ def _vectors(series: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = No
     values, _ = to_matrix(series, calendar)
     with np.errstate(all="ignore"):
         return np.nan_to_num(values / np.linalg.norm(values, axis=1, keepdims=True), copy=False)
-
-
-def _keys(series: pa.Table) -> Iterator[tuple[str, str]]:
-    return zip(*(series[name].to_pylist() for name in SERIES))
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(start, _SLICE) for start in range(0, len(batch), _SLICE))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxspark.operators import risk, segmentation, segments
+from fxspark.operators import portfolios, risk, segmentation, segments
 from fxspark.operators.summaries import series_profile
 from fxspark.queries import inputs
 
@@ -31,3 +31,8 @@ def peer_volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series in five groups of similar risk and risk-adjusted return."""
     return segmentation.segment_series(series_profile(inputs.volatilities(spark, data_dir)))
+
+
+def minimum_risk_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of each base's currencies that has the least volatility."""
+    return portfolios.minimum_risk_portfolio(inputs.recent_returns(spark, data_dir))

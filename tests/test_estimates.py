@@ -2,13 +2,16 @@
 
 import itertools
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fxspark.operators import sketches
+from fxspark.operators import similarity, sketches
 from fxspark.operators.features import with_daily_return
+from fxspark.operators.portfolios import minimum_risk_portfolio
 from fxspark.operators.segmentation import segment_series
 from fxspark.operators.similarity import similar_series
 from fxspark.queries import inputs, risk
@@ -83,6 +86,62 @@ def test_similar_series_are_nearly_the_best(spark, data_dir, index):
     assert_nearly_the_best_matches(returns, similar_series(returns, **index))
 
 
+def returns_of(spark, moves, bases):
+    """A series for each row of returns."""
+    count, days = moves.shape
+    columns = {
+        "base_currency": np.repeat(bases.astype(str), days),
+        "target_currency": np.repeat(np.arange(count).astype(str), days),
+        "trade_date": market.days(days) * count,
+        "daily_return": moves.ravel(),
+    }
+    return spark.createDataFrame(pa.table(columns)).coalesce(4)
+
+
+@pytest.mark.parametrize("cohesion, most_probes", [(2, 8), (0, 32)])
+def test_thousands_of_series_with_and_without_groups(spark, monkeypatch, cohesion, most_probes):
+    random, route = np.random.default_rng(0), Mock(wraps=similarity._route)
+    groups = random.choice(random.normal(size=(40, 60)), 3000)
+    moves = cohesion * groups + random.normal(size=groups.shape)
+    returns = returns_of(spark, moves, np.arange(3000) // 10)
+    monkeypatch.setattr(similarity, "_route", route)
+
+    assert_nearly_the_best_matches(returns, similar_series(returns))
+    assert route.call_args.args[-1] <= most_probes
+
+
+def assert_least_risk(returns, portfolio):
+    """No mix is calmer than the least covariance of a member with this one allows."""
+    found = dict(list(portfolio.toPandas().set_index("target_currency").groupby("base_currency")))
+    for base, quotes in returns.toPandas().groupby("base_currency"):
+        grid = quotes.pivot(index="trade_date", columns="target_currency", values="daily_return")
+        members = grid.loc[:, (grid.count() > 50) & (grid.nunique() > 1)].fillna(0)
+        if members.empty:
+            continue
+        rows = found.pop(base).sort_index()
+        mix = members @ rows.weight
+        assert rows.weight.min() >= 0 and rows.weight.sum() == pytest.approx(1, abs=1e-9)
+        np.testing.assert_allclose(rows.member_volatility, members.std())
+        np.testing.assert_allclose(rows.portfolio_volatility, mix.std(), atol=1e-12)
+        assert mix.std() < 1e-6 or mix.var() <= 1.001 * members.apply(mix.cov).min()
+    assert not found
+
+
+def test_portfolios_have_the_least_risk(spark, data_dir):
+    returns = inputs.recent_returns(spark, data_dir)
+    assert_least_risk(returns, risk.minimum_risk_portfolio(spark, data_dir))
+
+
+def test_portfolios_of_wide_bases_are_found_in_rounds(spark):
+    # One base has a common move that no mix removes, and the other can be hedged to nothing.
+    random, bases = np.random.default_rng(0), np.arange(600) // 300
+    moves = random.normal(size=(600, 60)) + np.outer(bases, 2 * random.normal(size=60))
+    moves *= 10 ** random.uniform(-1, 2, size=(600, 1))
+    moves[301] = moves[300]
+    returns = returns_of(spark, moves, bases)
+    assert_least_risk(returns, minimum_risk_portfolio(returns, block_size=32))
+
+
 def test_series_of_a_lone_base_have_no_matches(spark):
     records = market.walks("EUR", [f"C{index}" for index in range(12)], 70, seed=0)
     assert similar_series(with_daily_return(market.quotes(spark, records)), cell_size=4).isEmpty()

@@ -114,3 +114,11 @@ def test_both_models_also_predict_what_is_still_unknown(spark, sample_dir):
     ):
         unknown = model.fit(rows).predict(rows).where(F.isnull(actual)).toPandas()
         assert len(unknown) > 0 and unknown[predicted].notna().all()
+
+
+def test_the_volatility_model_learns_from_few_examples_and_weighs_bins_by_them(spark):
+    # Nine examples say that volatility falls to 1, and one in the next bin says 4.
+    schema = "volatility_30d DOUBLE, future_volatility DOUBLE, typical_move DOUBLE"
+    examples = spark.createDataFrame([(8.0, 1.0, 1.0)] * 9 + [(2**3.25 + 0.01, 4.0, 1.0)], schema)
+    octaves = VolatilityModel.fit(examples).octaves_by_bin
+    assert (octaves[12], octaves[13]) == pytest.approx((0.2 / 9.1, 2 / 1.9))
