@@ -15,6 +15,7 @@ from fxspark.functions.calendar import date_literal, in_months, month_start
 from fxspark.operators.features import LONG_SPAN, enrich
 from fxspark.operators.rolling import by_date, last_quotes
 from fxspark.schemas import QUOTE, SERIES
+from fxspark.sources.tables import months_of
 from fxspark.workspace import stage
 
 # Nearly every series has 30 quotes within this time.
@@ -26,15 +27,14 @@ def affected_months(history: DataFrame, months: Sequence[date], is_change: Colum
 
     Series are followed only if some month after the first change has no change of its own.
     """
-    changed = _months_of(history.where(is_change))
+    changed = months_of(history.where(is_change))
     last_unchanged = max(set(months) - set(changed), default=date.min)
     if not changed or last_unchanged <= changed[0]:
         return changed
     period = history.where(_between(changed[0], last_unchanged))
-    series = stage(period.where(is_change).select(*SERIES).distinct())
     follows_change = F.max(is_change).over(by_date().rowsBetween(-LONG_SPAN, 0))
-    quotes = period.join(series, list(SERIES), "semi").withColumn("reached", follows_change)
-    return sorted({*changed, *_months_of(quotes.where("reached"))})
+    quotes = period.withColumn("reached", follows_change)
+    return sorted({*changed, *months_of(quotes.where("reached"))})
 
 
 def enrich_months(history: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -79,7 +79,3 @@ def _with_lookback(history: DataFrame, first: date, last: date) -> DataFrame:
 
 def _between(first: date, last: date) -> Column:
     return month_start().between(date_literal(first), date_literal(last))
-
-
-def _months_of(rows: DataFrame) -> list[date]:
-    return sorted(row[0] for row in rows.select(month_start()).distinct().collect())

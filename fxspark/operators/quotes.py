@@ -1,5 +1,7 @@
 """From dirty, repeated raw records to one quote per base, target and date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +60,16 @@ def winner(among: Column | None = None) -> Column:
     return F.max(record if among is None else F.when(among, record))
 
 
-def per_quote(records: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate records by base, target and date. Copies collapse before the shuffle.
+def per_quote(records: DataFrame, *aggregates: Column, by: Sequence[Column] = ()) -> DataFrame:
+    """Aggregate records by base, target, date and `by`. Copies collapse before the shuffle.
 
     Aggregates over structs make Spark sort, and its sorter reads two rows only if their first
     keys tie. A leading number that tells quotes apart avoids those ties, and leaves each series
     in date order, which makes the sort for the windows that follow cheap.
     """
     sort_key = F.shiftleft(F.hash(*SERIES).cast("long"), 31) + F.unix_date("trade_date")
-    return records.groupBy(sort_key.alias("_sort_key"), *QUOTE).agg(*aggregates).drop("_sort_key")
+    groups = records.groupBy(sort_key.alias("_sort_key"), *QUOTE, *by)
+    return groups.agg(*aggregates).drop("_sort_key")
 
 
 def latest_quotes(valid: DataFrame) -> DataFrame:
@@ -84,32 +87,46 @@ def distinct_observations(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_observations(known: DataFrame, valid: DataFrame) -> DataFrame:
-    """Add records to observations, widening when each was seen. Adding them again does nothing."""
+def changed_observations(known: DataFrame, valid: DataFrame) -> DataFrame:
+    """The observations that records add, or show to have been seen earlier or later than known."""
     observation, seen = (*QUOTE, "exchange_rate"), ("first_seen", "last_seen")
-    arrived = valid.select(*observation, *(F.col("ingested_at").alias(name) for name in seen))
-    return (
-        arrived.unionByName(known.select(*observation, *seen))
-        .groupBy(*observation)
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    both = valid.select(*observation, "ingested_at").unionByName(
+        known.select(*observation, *seen), allowMissingColumns=True
     )
+    first, last = F.min("first_seen"), F.max("last_seen")
+    earliest, latest = F.least(first, F.min("ingested_at")), F.greatest(last, F.max("ingested_at"))
+    is_known = first.eqNullSafe(earliest) & last.eqNullSafe(latest)
+    widened = both.groupBy(*observation).agg(
+        earliest.alias("first_seen"), latest.alias("last_seen"), is_known.alias("is_known")
+    )
+    return widened.where(~F.col("is_known")).drop("is_known")
 
 
-def merge_quotes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The winning quotes of both inputs, with the `merge_action` that `changes` caused.
+def changed_quotes(stored: DataFrame, changes: DataFrame, merge: int) -> DataFrame:
+    """The quotes whose winning record `changes` replace, each with its `merge_action`.
 
-    One aggregation over the union replaces deduplicating each side and an outer join.
+    `changed_in` becomes `merge`, unless only the time is new. One aggregation over the union
+    replaces deduplicating the changes and an outer join.
     """
     columns = (*QUOTE, "exchange_rate", "ingested_at")
-    both = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
-        changes.select(*columns, F.lit(False).alias("is_stored"))
+    both = stored.select(*columns, "changed_in", F.lit(True).alias("is_stored")).unionByName(
+        changes.select(*columns), allowMissingColumns=True
+    )
+    won = per_quote(
+        both,
+        winner().alias("after"),
+        winner(F.col("is_stored")).alias("before"),
+        F.max("changed_in").alias("changed_in"),
     )
-    won = per_quote(both, winner().alias("after"), winner(F.col("is_stored")).alias("before"))
     action = (
         F.when(F.col("before").isNull(), INSERTED)
         .when(F.col("before.exchange_rate") != F.col("after.exchange_rate"), UPDATED)
         .otherwise(UNCHANGED)
     )
-    return won.select(
-        *QUOTE, "after.exchange_rate", "after.ingested_at", action.alias("merge_action")
+    return won.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *QUOTE,
+        "after.exchange_rate",
+        "after.ingested_at",
+        action.alias("merge_action"),
+        F.when(action == UNCHANGED, F.col("changed_in")).otherwise(merge).alias("changed_in"),
     )

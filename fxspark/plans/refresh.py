@@ -1,7 +1,11 @@
-"""Incremental loads: merging new records into the rate history and the processed table."""
+"""Incremental loads: merging new records into the rate history and the processed table.
+
+Merges into a history are numbered, and each quote keeps the number of the merge that last changed
+its rate. A processed table records, under `_follows`, which history it follows and up to which
+merge. So a refresh knows what is new to it, however that came into the history.
+"""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,71 +13,103 @@ from pyspark.sql import functions as F
 from fxspark.functions.calendar import in_months, trade_month
 from fxspark.operators.features import enrich
 from fxspark.operators.incremental import affected_months, enrich_months
-from fxspark.operators.quotes import UNCHANGED, merge_quotes, valid_records
-from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED
+from fxspark.operators.quotes import UNCHANGED, changed_quotes, valid_records
+from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, QUOTE, SERIES
 from fxspark.sources import storage
-from fxspark.sources.journal import JournaledTable, OnUpdate
-from fxspark.sources.tables import (
-    in_months_of,
-    months_in,
-    read_table_or_empty,
-    replace_all_months,
-    replace_months,
-)
+from fxspark.sources.journal import JournaledTable
+from fxspark.sources.tables import in_months_of, months_in, read_table_or_empty, replace_months
+from fxspark.sources.versions import Version
+from fxspark.workspace import stage, staging_scope
 
-HISTORY = f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ, merge_action STRING, year INT, month INT"
+HISTORY = (
+    f"{OBSERVATIONS}, ingested_at TIMESTAMP_NTZ, merge_action STRING, changed_in BIGINT, "
+    "year INT, month INT"
+)
 
 log = logging.getLogger(__name__)
 
 
-def upsert_rates(
-    records: DataFrame, history_dir: str, on_update: OnUpdate | None = None
-) -> DataFrame:
+def upsert_rates(records: DataFrame, history_dir: str) -> DataFrame:
     """Merge raw or typed records into the rate history, which keeps one row per quote.
 
     New quotes are inserted, newer records win and stale or invalid ones change nothing. Only
-    the months that the records fall into are read and rewritten. Returns the whole history,
-    with the `merge_action` of this merge.
+    the months that the records fall into are read, and only those that change are rewritten.
+    Returns the whole history, with the `merge_action` of this merge.
     """
-    changes = valid_records(records)
-    touched = in_months_of(changes, history_dir)
-    history = JournaledTable(records.sparkSession, history_dir, HISTORY, on_update=on_update)
-    history.update(
-        lambda stored: merge_quotes(stored.where(touched), changes).withColumns(trade_month())
-    )
-    action = F.when(touched, F.col("merge_action")).otherwise(UNCHANGED)
-    return history.read().withColumn("merge_action", action).drop(*MONTH)
+    spark, changes = records.sparkSession, valid_records(records)
+    last = Version.latest(spark, _merges(history_dir)) or Version.of_new_table()
+    merge = last._replace(number=last.number + 1)
+    merge.record(spark, _merges(history_dir))
+
+    def news(stored: DataFrame) -> DataFrame:
+        touched = stored.where(in_months_of(changes, history_dir))
+        return changed_quotes(touched, changes, merge.number).withColumns(trade_month())
+
+    history = JournaledTable(spark, history_dir, HISTORY)
+    history.upsert(news, QUOTE)
+    action = F.when(F.col("changed_in") == merge.number, F.col("merge_action")).otherwise(UNCHANGED)
+    return history.read().withColumn("merge_action", action).drop("changed_in", *MONTH)
 
 
 def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str) -> DataFrame:
     """Merge records into the history and bring the processed table in line with it.
 
-    Only the months that new or revised quotes affect are replaced, yet the table equals a full
-    rebuild. They are derived from the history alone, so a month lost in a stop is made again
-    when the history's journal is replayed. Returns the table's rows.
+    Only the series with new or revised quotes are enriched again, and only the months that these
+    reach are replaced, yet the table equals a full rebuild. A table that has data but does not
+    follow this history is refused. Returns the table's rows.
     """
     spark = records.sparkSession
-    built = f"{processed_dir}/_SUCCESS"
-    if storage.exists(spark, built) and not storage.exists(spark, history_dir):
+    begun_dir, applied_dir = (f"{processed_dir}/_follows/{step}" for step in ("begun", "applied"))
+    begun, applied = Version.latest(spark, begun_dir), Version.latest(spark, applied_dir)
+    if (begun or months_in(spark, processed_dir)) and not _has_reached(spark, history_dir, begun):
         raise ValueError(
-            f"{processed_dir} was not built from {history_dir}, so replacing its months would "
-            "drop quotes; first upsert all earlier records into the history"
+            f"{processed_dir} was not built from {history_dir}, so replacing its months could "
+            "drop quotes; upsert all records into the history and update a new folder from it"
         )
 
-    def follow(history: DataFrame, merged_months: list[date]) -> None:
-        if not storage.exists(spark, built):
-            replace_all_months(enrich(history), processed_dir)
-            return
-        is_change = in_months(merged_months) & (F.col("merge_action") != UNCHANGED)
-        months = affected_months(history, months_in(spark, history_dir), is_change)
-        log.info("replacing %d months of %s", len(months), processed_dir)
-        if months:
-            replace_months(enrich_months(history, months), processed_dir)
-
-    upsert_rates(records, history_dir, follow)
+    upsert_rates(records, history_dir)
+    version = Version.latest(spark, _merges(history_dir))
+    version.record(spark, begun_dir)
+    if applied:
+        _catch_up(spark, history_dir, processed_dir, applied.number, is_intact=begun == applied)
+    else:
+        replace_months(enrich(read_table_or_empty(spark, history_dir, HISTORY)), processed_dir)
+    version.record(spark, applied_dir)
     return read_refreshed(spark, processed_dir)
 
 
 def read_refreshed(spark: SparkSession, processed_dir: str) -> DataFrame:
     """The rows of a processed table that incremental loads maintain; none before the first."""
     return read_table_or_empty(spark, processed_dir, PROCESSED)
+
+
+def _merges(history_dir: str) -> str:
+    return storage.beside(history_dir, "journal/merges")
+
+
+def _has_reached(spark: SparkSession, history_dir: str, version: Version | None) -> bool:
+    """Whether this is the history that a version belongs to, at that version or later."""
+    latest = Version.latest(spark, _merges(history_dir))
+    if not (version and latest and storage.exists(spark, history_dir)):
+        return False
+    return latest.table == version.table and latest.number >= version.number
+
+
+def _catch_up(
+    spark: SparkSession, history_dir: str, processed_dir: str, applied: int, is_intact: bool
+) -> None:
+    """Apply the later merges. A stop may have cost whole months; then no row is copied."""
+    history = read_table_or_empty(spark, history_dir, HISTORY)
+    is_change = F.col("changed_in") > applied
+    with staging_scope():
+        series = stage(history.where(is_change).select(*SERIES).distinct())
+        changed = history.join(series, list(SERIES), "semi")
+        months = affected_months(changed, months_in(spark, history_dir), is_change)
+        log.info("replacing %d months of %s", len(months), processed_dir)
+        if not months:
+            return
+        rows = enrich_months(changed if is_intact else history, months)
+        if is_intact:
+            present = read_refreshed(spark, processed_dir).where(in_months(months))
+            rows = rows.unionByName(present.join(series, list(SERIES), "anti"))
+        replace_months(rows, processed_dir)

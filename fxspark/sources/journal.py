@@ -11,9 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxspark.functions.calendar import in_months
 from fxspark.schemas import MONTH, column_names
 from fxspark.sources import storage
-from fxspark.sources.tables import months_in, read_table_or_empty
+from fxspark.sources.tables import months_in, months_of, read_table_or_empty
+from fxspark.workspace import stage, staging_scope
 
 OnUpdate = Callable[[DataFrame, list[date]], None]
 
@@ -38,37 +40,57 @@ class JournaledTable:
 
     def update(self, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions for which `merge(current rows)` returns rows."""
+        self._recover()
+        self._replace(merge(self.read()))
+
+    def upsert(self, news: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> None:
+        """Put `news(current rows)` in place of the rows with their keys, in a monthly table.
+
+        The news are found first, so that a month without any is not written at all.
+        """
+        self._recover()
+        stored = self.read()
+        if not storage.exists(self.spark, self.location) and not self.on_update:
+            self._replace(news(stored))
+            return
+        with staging_scope():
+            changed = stage(news(stored).select(stored.columns))
+            if months := months_of(changed):
+                others = stored.where(in_months(months)).join(changed, list(key), "anti")
+                self._replace(others.unionByName(changed))
+
+    def _recover(self) -> None:
         if storage.size(self.spark, self._pending_flag):
             self._apply_journal()
-        rows = merge(self.read()).select(*column_names(self.schema))
+
+    def _replace(self, rows: DataFrame) -> None:
+        """A first write can lose nothing, and needs the journal only to repeat `on_update`."""
+        rows = rows.select(*column_names(self.schema))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        if storage.exists(self.spark, self.location):
+        if storage.exists(self.spark, self.location) or self.on_update:
             self._write(rows, self._journal, "static")
             storage.write_text(self.spark, self._pending_flag, "pending")
             self._apply_journal()
         else:
             self._write(rows, self.location, "static")
-            self._notify(self.location)
 
     @property
     def _journal(self) -> str:
-        return f"{self.location.rstrip('/')}_journal/rows"
+        return storage.beside(self.location, "journal/rows")
 
     @property
     def _pending_flag(self) -> str:
         """A file that is non-empty from when the journal is complete until it is applied."""
-        return f"{self.location.rstrip('/')}_journal/pending"
+        return storage.beside(self.location, "journal/pending")
 
     def _apply_journal(self) -> None:
         rows = read_table_or_empty(self.spark, self._journal, self.schema)
         self._write(rows, self.location, "dynamic")
-        self._notify(self._journal)
-        storage.write_text(self.spark, self._pending_flag, "")
-
-    def _notify(self, written: str) -> None:
         if self.on_update:
-            self.on_update(self.read(), months_in(self.spark, written))
+            with staging_scope():
+                self.on_update(self.read(), months_in(self.spark, self._journal))
+        storage.write_text(self.spark, self._pending_flag, "")
 
     def _write(self, rows: DataFrame, location: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

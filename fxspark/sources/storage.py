@@ -20,6 +20,11 @@ def uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def beside(location: str, suffix: str) -> str:
+    """The place next to a table, `<table>_<suffix>`, for what belongs to it but is not its data."""
+    return f"{location.rstrip('/')}_{suffix}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
@@ -58,3 +63,9 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made for itself, with all that it holds."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)

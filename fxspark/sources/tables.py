@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fxspark.functions.calendar import month_number
+from fxspark.functions.calendar import month_number, month_start
 from fxspark.schemas import MONTH, column_names
 from fxspark.sources import storage
 
@@ -57,6 +57,11 @@ def months_in(spark: SparkSession, location: str) -> list[date]:
     return sorted(date(int(year), int(month), 1) for year, month in numbers)
 
 
+def months_of(rows: DataFrame) -> list[date]:
+    """The first days of the months that the `year` and `month` of some rows name."""
+    return sorted(row[0] for row in rows.select(month_start()).distinct().collect())
+
+
 def in_months_of(
     arrivals: DataFrame, location: str, day: str = "trade_date", folder: Sequence[str] = MONTH
 ) -> Column:

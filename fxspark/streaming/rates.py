@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from fxspark.functions.calendar import in_months, trade_month
 from fxspark.operators.dashboard import latest_moves
 from fxspark.operators.quality import arrival_figures
-from fxspark.operators.quotes import latest_quotes, merge_observations, valid_records
+from fxspark.operators.quotes import changed_observations, latest_quotes, valid_records
 from fxspark.operators.revisions import revision_alerts
 from fxspark.operators.rolling import last_quotes
 from fxspark.plans.refresh import read_refreshed, refresh_processed
-from fxspark.schemas import OBSERVATIONS
-from fxspark.session import defaulting
+from fxspark.schemas import OBSERVATIONS, column_names
 from fxspark.sources.journal import JournaledTable
 from fxspark.sources.tables import in_months_of, read_table_or_empty, replace_months, replace_table
 from fxspark.streaming.runner import drain
@@ -63,8 +62,7 @@ def monitor_arrivals(records: DataFrame, monitor_dir: str, checkpoint_dir: str)
         replace_table(days, monitor_dir)
 
     figures = arrival_figures(records)
-    with defaulting(records.sparkSession, _SMALL_STATE):
-        drain(figures, checkpoint_dir, publish, output_mode="complete")
+    drain(figures, checkpoint_dir, publish, output_mode="complete", defaults=_SMALL_STATE)
     return read_table_or_empty(records.sparkSession, monitor_dir, figures.schema.toDDL())
 
 
@@ -74,7 +72,7 @@ def alert_on_revisions(
     """Keep a table of the quotes that came with different rates, and return it.
 
     A revision may follow years later, so the rates seen so far are kept in a table by trade
-    month rather than in streaming state. A batch touches only its own months.
+    month rather than in streaming state. A batch rewrites only the months to which it adds.
     """
     spark = records.sparkSession
 
@@ -85,11 +83,11 @@ def alert_on_revisions(
     seen = JournaledTable(spark, observations_dir, _SEEN, on_update=publish)
 
     def update(batch: DataFrame, _: int) -> None:
-        def merge(known: DataFrame) -> DataFrame:
+        def news(known: DataFrame) -> DataFrame:
             affected = known.where(in_months_of(batch, observations_dir))
-            return merge_observations(affected, batch).withColumns(trade_month())
+            return changed_observations(affected, batch).withColumns(trade_month())
 
-        seen.update(merge)
+        seen.upsert(news, column_names(OBSERVATIONS))
 
     drain(valid_records(records), checkpoint_dir, update)
     return read_table_or_empty(spark, alerts_dir, _ALERTS)

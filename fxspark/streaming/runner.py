@@ -1,28 +1,32 @@
 """Running a stream to its end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from fxspark.session import defaulting
+
 
 def drain(
     stream: DataFrame,
     checkpoint_dir: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Pass all input that the checkpoint has not seen to `handle`, batch by batch, then stop.
 
     After a failure the last batch comes again under the same number, so `handle` must be
-    idempotent.
+    idempotent. A stream copies the settings when it starts, so `defaults` hold for it alone.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .foreachBatch(handle)
-        .start()
     )
+    with defaulting(stream.sparkSession, defaults or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

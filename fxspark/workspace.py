@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from fxspark.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_scope: ContextVar[ExitStack | None] = ContextVar("staging scope", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,10 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: readers can prune it, and the planner knows its size."""
     location = scratch_dir(rows.sparkSession)
+    if scope := _scope.get():
+        scope.callback(storage.remove, rows.sparkSession, location)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """When the block ends, remove the tables that this thread has staged within it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows`, with their partitioning, for several writes. Lost blocks are recomputed."""

@@ -12,6 +12,7 @@ from fxspark.sources.journal import JournaledTable
 from fxspark.sources.raw_zone import restore_snapshots, stream_snapshots
 from fxspark.sources.tables import stream_table
 from fxspark.streaming import landing, rates
+from fxspark.streaming.runner import drain
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import data_files, stopping_after
@@ -74,3 +75,26 @@ def test_snapshots_stream_straight_from_the_raw_zone(spark, awkward_dir, tmp_pat
     (counts,) = run_sql(definition("load_quality_metrics"), awkward_dir).to_pylist()
     invalid = spark.read.parquet(f"{tmp_path}/quarantine/invalid_records")
     assert invalid.count() == counts["raw_records"] - counts["valid_records"]
+
+
+def test_a_replay_rewrites_no_observation_and_no_alert(spark, tmp_path):
+    places = [str(tmp_path / "out" / name) for name in ("seen", "alerts", "checkpoint")]
+    records, written = market.awkward_tables()["raw_rates"], []
+    for name in ("first", "replay"):
+        market.write_table(tmp_path / "in" / name, "raw_rates", records)
+        stream = stream_table(spark, str(tmp_path / "in"), inputs.TABLES["raw_rates"])
+        rates.alert_on_revisions(stream, *places)
+        written.append(data_files(tmp_path / "out", "**/part-*"))
+    assert written[0] and written[0] == written[1]
+
+
+def test_a_stream_s_defaults_leave_the_caller_s_session_once_it_runs(spark, sample_dir, tmp_path):
+    setting, seen = "spark.sql.files.maxRecordsPerFile", []
+
+    def handle(batch, _):
+        batch.count()
+        seen.extend(session.conf.get(setting, None) for session in (batch.sparkSession, spark))
+
+    stream = inputs.stream(spark, sample_dir, "currency_segments")
+    drain(stream, str(tmp_path), handle, defaults={setting: "5"})
+    assert seen == ["5", None]
