@@ -1,10 +1,14 @@
 """Strict parsing of dates, numbers and JSON documents. Bad input gives null, never an error."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+# No text can know this key, so none can close the envelope itself and hide what follows.
+_CLOSING_KEY = f"end {secrets.token_hex(16)}"
 
 
 def strict_date(text: Column) -> Column:
@@ -26,7 +30,7 @@ def json_envelope_sql(text: str, schema: str) -> str:
     so that the text is parsed once however often the result is inspected.
     """
     return f"""from_json(
-        concat('{{"parts":{{"document":', {text}, ',"end of document":null}}}}'),
+        concat('{{"parts":{{"document":', {text}, ',"{_CLOSING_KEY}":null}}}}'),
         'parts MAP<STRING, {schema}>, malformed STRING',
         map('columnNameOfCorruptRecord', 'malformed',
             'allowSingleQuotes', 'false',
@@ -36,5 +40,5 @@ def json_envelope_sql(text: str, schema: str) -> str:
 def json_document_sql(envelope: str) -> str:
     """SQL for the one complete, well-typed document in a parsed envelope, or else null."""
     return f"""CASE WHEN {envelope}.malformed IS NULL
-        AND map_keys({envelope}.parts) = array('document', 'end of document')
+        AND map_keys({envelope}.parts) = array('document', '{_CLOSING_KEY}')
         THEN {envelope}.parts['document'] END"""

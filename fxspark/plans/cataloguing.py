@@ -1,38 +1,47 @@
 """The catalog job: makes the raw zone queryable with SQL, whatever fields its files have."""
 
-import re
-from collections.abc import Iterable, Mapping
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators.snapshots import field_types, parsing_steps
+from fxspark.functions.parsing import JSON_NUMBER
+from fxspark.operators.snapshots import fields_by_file, parsing_steps
 from fxspark.schemas import BASE, MONTH, TARGET, column_names
 from fxspark.session import FILE_SPLITS, defaulting
-from fxspark.sources.catalog import DEFAULT_DATABASE, identifier, literal, register_monthly_table
+from fxspark.sources import storage
+from fxspark.sources.catalog import (
+    DEFAULT_DATABASE,
+    identifier,
+    literal,
+    register_monthly_table,
+    register_table,
+)
 from fxspark.sources.raw_zone import (
     BINARY_FILE,
     LANDED_PREFIX,
     LANDED_RECORD,
     SNAPSHOT_PREFIX,
-    read_snapshots,
+    read_snapshots_since,
+    snapshot_listing,
 )
-from fxspark.workspace import materialize
+from fxspark.sources.tables import appending, read_table
+from fxspark.workspace import materialize, stage, staging_scope
 
-# More distinct field names than this means that values are being used as keys.
-MAX_FIELDS = 10_000
-# The column type of a field that always has this JSON type. All other fields are text.
-_SQL_TYPES = {"number": "DOUBLE", "boolean": "BOOLEAN"}
 _FOLDER = "year INT, month INT"
+_INVENTORY = "file_path STRING, field_name STRING, json_type STRING, records BIGINT"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RawTable:
-    """The registered view of all raw records, and the column that shows each JSON field."""
+    """The view of all raw records, the table of each snapshot's fields, and how many were new."""
 
     name: str
-    columns: Mapping[str, str]
+    inventory: str
+    new_files: int
 
 
 def catalog_raw_zone(
@@ -41,92 +50,80 @@ def catalog_raw_zone(
     """Register the raw zone. Running it again picks up new folders and new fields.
 
     Two external tables, partitioned by year and month, read the zone by whole files and by
-    JSON lines. Over them, the view `raw_records` shows all snapshot and landed records, with a
-    column for every field found in any file. It parses snapshots as the processing job does,
-    so both find the same files corrupt; Spark's JSON source would accept a lone object or
-    ignore trailing text.
-    """
-    types = _discover_fields(spark, raw_dir)
-    columns = _column_names(types)
-    snapshots = register_monthly_table(
-        spark, database, "raw_zone_files", raw_dir, f"{BINARY_FILE}, {_FOLDER}", "binaryFile"
-    )
-    landed = register_monthly_table(
-        spark, database, "raw_zone_lines", raw_dir, f"{LANDED_RECORD}, {_FOLDER}", "json"
-    )
-
-    def files(table: str, prefix: str) -> str:
-        return f"""SELECT *, substring_index(_metadata.file_path, '/', -3) AS file_path FROM {table}
-            WHERE startswith(_metadata.file_name, '{prefix}')
-            AND endswith(_metadata.file_name, '.json')"""
-
-    def projection(values: Iterable[str]) -> str:
-        typed = (
-            f"try_cast({value} AS {types[field]}) AS {identifier(columns[field])}"
-            for field, value in zip(types, values)
-        )
-        return ", ".join([*typed, "file_path", *MONTH])
+    JSON lines. Over them, the view `raw_records` shows all snapshot and landed records: the
+    usual fields as typed columns, and every field as text in the map `fields`. It parses
+    snapshots as the processing job does, so both find the same files corrupt; Spark's JSON
+    source would accept a lone object or ignore trailing text.
 
-    parsed = files(snapshots, SNAPSHOT_PREFIX)
-    for step in parsing_steps("CAST(content AS STRING)", "MAP<STRING, STRING>"):
-        parsed = f"SELECT {step} AS records, file_path, year, month FROM ({parsed})"
-    in_landed = column_names(LANDED_RECORD)
-    name = identifier(database, "raw_records")
-    spark.sql(
-        f"""CREATE OR REPLACE VIEW {name} AS
-        SELECT {projection(f"record[{literal(field)}]" for field in types)}
-        FROM ({parsed}) LATERAL VIEW OUTER explode(records) AS record WHERE record IS NOT NULL
-        UNION ALL
-        SELECT {projection(field if field in in_landed else "NULL" for field in types)}
-        FROM ({files(landed, LANDED_PREFIX)})"""
-    )
-    return RawTable(name, columns)
+    The table `raw_fields`, kept in `<raw_dir>_fields`, lists the fields and JSON types of each
+    snapshot. Snapshots do not change, so each is inspected once.
+    """
+    inventory_dir = storage.beside(raw_dir, "fields")
+    with defaulting(spark, FILE_SPLITS), staging_scope():
+        new_files = _inspect_new_files(spark, raw_dir, inventory_dir)
+    inventory = register_table(spark, database, "raw_fields", inventory_dir, _INVENTORY, "parquet")
+    table = RawTable(_register_records(spark, raw_dir, database), inventory, new_files)
+    log.info("%s", table)
+    return table
 
 
 def folder_summary(spark: SparkSession, table: RawTable) -> DataFrame:
     """Per folder of the registered zone: its files, records, codes and the fields in use."""
-    fields = sorted(table.columns)
-    present = [f"has_{index}" for index in range(len(fields))]
-    counts = (F.count(table.columns[field]).alias(flag) for field, flag in zip(fields, present))
+    in_use = F.map_filter("fields", lambda name, value: value.isNotNull() & ~name.isin(*MONTH))
     per_series = (
         spark.table(table.name)
-        .groupBy(*MONTH, "file_path", BASE, TARGET)
-        .agg(F.count("*").alias("records"), *counts)
+        .groupBy(*MONTH, "file_path", BASE, TARGET, F.map_keys(in_use).alias("names"))
+        .agg(F.count("*").alias("records"))
     )
-    in_use = (F.when(F.sum(flag) > 0, F.lit(field)) for field, flag in zip(fields, present))
+    names = F.sort_array(F.array_distinct(F.flatten(F.collect_set("names"))))
     folders = per_series.groupBy(*MONTH).agg(
         F.count_distinct("file_path").alias("files"),
         F.sum("records").alias("records"),
         F.count_distinct(BASE).alias("bases"),
         F.count_distinct(TARGET).alias("targets"),
-        F.concat_ws(",", *in_use).alias("field_names"),
+        F.array_join(names, ",").alias("field_names"),
     )
     with defaulting(spark, FILE_SPLITS):
         return materialize(folders)
 
 
-def _discover_fields(spark: SparkSession, raw_dir: str) -> dict[str, str]:
-    """Every field's column type. The folder's `year` and `month` hide the records' own."""
-    found = field_types(read_snapshots(spark, raw_dir)).groupBy("field_name")
-    with defaulting(spark, FILE_SPLITS):
-        rows = found.agg(F.array_remove(F.collect_set("json_type"), "null")).take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the files in {raw_dir} have more than {MAX_FIELDS} different fields")
-    types = dict(column.split() for column in LANDED_RECORD.split(","))
-    for field, json_types in sorted(rows):
-        sql_types = {_SQL_TYPES.get(json_type, "STRING") for json_type in json_types}
-        sql_types |= {types[field]} if field in types else set()
-        types[field] = sql_types.pop() if len(sql_types) == 1 else "STRING"
-    return {field: sql_type for field, sql_type in types.items() if field not in MONTH}
-
-
-def _column_names(fields: Iterable[str]) -> dict[str, str]:
-    """Names that any catalog accepts. Clashes, as of `Amount` and `amount`, get underscores."""
-    taken, columns = {"", "file_path", *MONTH}, {}
-    for field in fields:
-        column = re.sub(r"\W", "_", field, flags=re.ASCII)
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        columns[field] = column
-    return columns
+def _inspect_new_files(spark: SparkSession, raw_dir: str, inventory_dir: str) -> int:
+    """Add the files that the inventory lacks; one without fields gets a row of nulls."""
+    listing = snapshot_listing(spark, raw_dir)
+    storage.make_folder(spark, inventory_dir)
+    known = read_table(spark, inventory_dir, _INVENTORY).select("file_path").distinct()
+    new = stage(listing.join(known, "file_path", "anti"))
+    count, oldest = new.agg(F.count("*"), F.min("modified_micros")).first()
+    if count:
+        fields = fields_by_file(read_snapshots_since(spark, raw_dir, oldest))
+        rows = new.join(fields, "file_path", "left").select(*column_names(_INVENTORY))
+        # With a snapshot's rows in one file, a stop cannot leave it half listed.
+        writer = appending(rows.repartition("file_path").write).option("maxRecordsPerFile", 0)
+        writer.parquet(inventory_dir)
+    return count
+
+
+def _register_records(spark: SparkSession, raw_dir: str, database: str) -> str:
+    def files(table: str, prefix: str, schema: str, source: str) -> str:
+        columns = f"{schema}, {_FOLDER}"
+        name = register_monthly_table(spark, database, table, raw_dir, columns, source)
+        return f"""SELECT *, substring_index(_metadata.file_path, '/', -3) AS file_path FROM {name}
+            WHERE startswith(_metadata.file_name, '{prefix}')
+            AND endswith(_metadata.file_name, '.json')"""
+
+    parsed = files("raw_zone_files", SNAPSHOT_PREFIX, BINARY_FILE, "binaryFile")
+    for step in parsing_steps("CAST(content AS STRING)", "MAP<STRING, STRING>"):
+        parsed = f"SELECT {step} AS records, file_path, year, month FROM ({parsed})"
+    as_text = ", ".join(f"'{field}', string({field})" for field in column_names(LANDED_RECORD))
+    view = identifier(database, "raw_records")
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {view} AS
+        SELECT fields['date'] AS date, fields['{BASE}'] AS {BASE}, fields['{TARGET}'] AS {TARGET},
+            double(regexp_substr(fields['exchange_rate'], {literal(JSON_NUMBER)})) AS exchange_rate,
+            fields, file_path, year, month
+        FROM ({parsed}) LATERAL VIEW OUTER explode(records) AS fields WHERE fields IS NOT NULL
+        UNION ALL
+        SELECT date, {BASE}, {TARGET}, exchange_rate, map({as_text}), file_path, year, month
+        FROM ({files("raw_zone_lines", LANDED_PREFIX, LANDED_RECORD, "json")})"""
+    )
+    return view

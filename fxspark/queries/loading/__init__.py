@@ -12,6 +12,13 @@ from fxspark.workspace import scratch_dir
 
 def ingest_land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the provider's responses, land them as JSON and read them back."""
+    raw_dir = scratch_dir(spark)
+    ingest.land_payloads(inputs.table(spark, data_dir, "rate_payloads"), raw_dir)
+    return ingest.landed_records(spark, raw_dir)
+
+
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and log the responses, and tell which daily runs succeeded, failed or were missed."""
     return ingest.ingest(spark, inputs.location(data_dir, "rate_payloads"), scratch_dir(spark))
 
 
@@ -80,6 +87,12 @@ def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.compact_records(spark, inputs.location(data_dir, "raw_rates"), scratch_dir(spark))
 
 
+def raw_zone_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the raw files that still supply a quote, and give the decision for every file."""
+    files = inputs.table(spark, data_dir, "raw_files")
+    return ingest.retain_files(files, scratch_dir(spark), scratch_dir(spark))
+
+
 def _raw_zone(spark: SparkSession, data_dir: str) -> str:
     """The `raw_files` table is an archive of the raw zone; restore it as it is."""
     raw_dir = scratch_dir(spark)

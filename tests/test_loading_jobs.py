@@ -13,10 +13,12 @@ from fxspark.operators.quotes import latest_quotes, valid_records
 from fxspark.plans import cataloguing, daily, ingest, processing, refresh
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
-from fxspark.schemas import RAW_FILES, RAW_RATES
+from fxspark.schemas import RAW_FILES, RAW_RATES, TARGET
+from fxspark.session import defaulting
 from fxspark.sources import storage
 from fxspark.sources.catalog import scratch_database
 from fxspark.sources.raw_zone import read_landed, read_snapshots, restore_snapshots
+from fxspark.workspace import shared_dir
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import data_files, stopping_after
@@ -71,10 +73,30 @@ def test_landing_again_after_a_kill_lands_nothing_twice(spark, sample_dir, tmp_p
         unpublished.parent.mkdir(parents=True, exist_ok=True)
         file.rename(unpublished)
 
-    landed = ingest.ingest(spark, path, str(tmp_path))
+    days = ingest.ingest(spark, path, str(tmp_path))
+    assert_same_rows(days, run_sql(definition("ingest_run_log"), sample_dir))
+    landed = ingest.landed_records(spark, str(tmp_path))
     assert_same_rows(landed, run_sql(definition("ingest_land_snapshots"), sample_dir))
 
 
+def test_the_run_log_grows_and_shows_failed_and_missed_days(spark, tmp_path, caplog):
+    body = '{"start_date": "2023-01-02", "end_date": "soon", "rates": {"x": {"A": 1, "B": 0}}}'
+    fetches = [(1, 200, body), (2, 503, body), (2, 200, "{}"), (4, 200, body), (4, None, None)]
+    payloads = [(n, datetime(2023, 1, day, 15), *rest) for n, (day, *rest) in enumerate(fetches)]
+    for number, part in enumerate((payloads[:3], payloads[2:])):
+        path = market.write_table(tmp_path / f"{number}.parquet", "rate_payloads", part)
+        days = ingest.ingest(spark, path, str(tmp_path / "raw"))
+
+    first, second, third, fourth = market.days(4, date(2023, 1, 1))
+    assert sorted(days.collect()) == [
+        (first, "OK", 1, 0, 0, 2, second, None, first),
+        (second, "FAILED", 0, 1, 1, 0, None, None, first),
+        (third, "MISSED", 0, 0, 0, 0, None, None, first),
+        (fourth, "PARTIAL", 1, 0, 1, 2, second, None, fourth),
+    ]
+    assert caplog.text.count("payloads: 1 landed, 1 empty, 1 failed; 2 records") == 2
+
+
 def test_the_catalog_picks_up_new_folders_and_fields(spark, tmp_path):
     zone, database = str(tmp_path), scratch_database(spark)
     for month, more in ((1, {}), (2, {"provisional": True})):
@@ -82,13 +104,41 @@ def test_the_catalog_picks_up_new_folders_and_fields(spark, tmp_path):
         file = market.snapshot(records, datetime(2023, month, 1))
         restore_snapshots(market.frame(spark, [file], RAW_FILES), zone)
         table = cataloguing.catalog_raw_zone(spark, zone, database)
-        assert spark.table(table.name).count() == month
+        assert (spark.table(table.name).count(), table.new_files) == (month, 1)
 
-    rows = spark.sql(f"SELECT year, month, exchange_rate, provisional FROM {table.name}").collect()
-    assert sorted(map(tuple, rows)) == [(2023, 1, 1.1, None), (2023, 2, 1.1, True)]
+    rows = spark.sql(f"SELECT year, month, exchange_rate, fields.provisional FROM {table.name}")
+    assert sorted(rows.collect()) == [(2023, 1, 1.1, None), (2023, 2, 1.1, "true")]
+    fields = spark.table(table.inventory).groupBy("field_name", "json_type").count().collect()
+    assert {("provisional", "boolean", 1), ("exchange_rate", "number", 2)} <= set(fields)
+    assert cataloguing.catalog_raw_zone(spark, zone, database).new_files == 0
     assert spark.sql(f"SHOW PARTITIONS {database}.raw_zone_files").count() == 2
 
 
+def test_a_file_with_very_many_fields_passes_the_daily_run(spark, empty_dir, tmp_path):
+    record = market.entry("2023-01-02", "EUR", "USD", 1.1, **{f"key{n}": n for n in range(10_001)})
+    zone, database = f"{tmp_path}/raw", scratch_database(spark)
+    file = market.snapshot([record], datetime(2023, 1, 2))
+    restore_snapshots(market.frame(spark, [file], RAW_FILES), zone)
+    places = inputs.location(empty_dir, "rate_payloads"), zone, f"{tmp_path}/a", f"{tmp_path}/b"
+
+    assert daily.run_daily(spark, *places, database).first().last_rate == 1.1
+    folders = cataloguing.folder_summary(spark, cataloguing.catalog_raw_zone(spark, zone, database))
+    assert folders.first().field_names.count("key") == 10_001
+
+
+def test_the_retained_files_give_the_same_table(spark, awkward_dir, tmp_path):
+    files, zone = inputs.table(spark, awkward_dir, "raw_files"), f"{tmp_path}/retained"
+    decisions = ingest.retain_files(files, zone, f"{tmp_path}/report")
+    actions = dict(decisions.groupBy("retention_action").count().collect())
+    load = processing.process_raw_zone(
+        spark, zone, f"{tmp_path}/processed", f"{tmp_path}/quarantine", scratch_database(spark)
+    )
+
+    assert_same_rows(spark.table(load.table), run_sql(definition("process_raw_files"), awkward_dir))
+    assert read_snapshots(spark, zone).count() == actions["KEEP"] and actions["EXPIRE"]
+    assert spark.read.parquet(f"{tmp_path}/report/corrupt_files").count() == actions["QUARANTINE"]
+
+
 def test_processing_counts_and_sets_aside_what_it_drops(spark, awkward_dir, raw_dir, tmp_path):
     quarantine = tmp_path / "quarantine"
     load = processing.process_raw_zone(
@@ -141,13 +191,15 @@ def test_a_rebuild_replaces_all_months_but_never_with_nothing(spark, tmp_path):
     before = data_files(processed_dir)
     with pytest.raises(processing.NoValidRecords):
         rebuild("third", market.series("EUR", "USD", [0]))
+    with pytest.raises(processing.UndefinedVolatility, match="EUR to USD"):
+        rebuild("overflowing", market.series("EUR", "USD", [1, 1e-200, 1]))
     assert data_files(processed_dir) == before
 
     with pytest.raises(ValueError, match="is registered over"):
         rebuild("fourth", market.series("EUR", "USD", [1]), str(tmp_path / "elsewhere"))
 
 
-@pytest.mark.parametrize("stage", ["land_payloads", "process_raw_zone"])
+@pytest.mark.parametrize("stage", ["ingest", "process_raw_zone"])
 def test_the_daily_run_can_be_restarted(spark, awkward_dir, raw_dir, tmp_path, stage):
     payloads_path, database = inputs.location(awkward_dir, "rate_payloads"), scratch_database(spark)
     places = payloads_path, raw_dir, f"{tmp_path}/processed", f"{tmp_path}/quarantine", database
@@ -160,6 +212,7 @@ def test_the_daily_run_can_be_restarted(spark, awkward_dir, raw_dir, tmp_path, s
 
     assert_same_rows(result, run_sql(definition("daily_run_end_to_end"), awkward_dir))
     assert read_landed(spark, raw_dir).count() == count("payload_records")
+    assert spark.read.parquet(f"{raw_dir}_log").count() == count("ingest_run_outcomes")
     assert spark.table(f"{database}.raw_records").count() == count("zone_records")
 
 
@@ -167,8 +220,9 @@ def test_a_merge_that_stops_mid_overwrite_loses_nothing(spark, awkward_dir, tmp_
     history_dir = str(tmp_path / "history")
     changes = inputs.table(spark, awkward_dir, "raw_rates")
     refresh.upsert_rates(inputs.table(spark, awkward_dir, "stored_rates"), history_dir)
-    with stopping_after(storage, "write_text"):
+    with stopping_after(storage, "write_text", calls=2):
         refresh.upsert_rates(changes, history_dir)
+    assert (tmp_path / "history_journal/pending").read_text()
     shutil.rmtree(tmp_path / "history/year=2023/month=1")
 
     merged = refresh.upsert_rates(changes, history_dir)
@@ -218,8 +272,10 @@ class TestRefresh:
             rows = market.frame(spark, records, RAW_RATES)
             return refresh.refresh_processed(rows, f"{tmp_path}/history", f"{tmp_path}/processed")
 
-        apply(self.STORED)
-        return apply
+        with defaulting(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+            apply(self.STORED)
+            yield apply
+        assert not data_files(tmp_path, "**/_SUCCESS")
 
     @pytest.fixture
     def rebuilt(self, spark):
@@ -238,8 +294,35 @@ class TestRefresh:
             "year=2023/month=4",
         }
 
-        apply(self.CHANGES)
-        assert data_files(tmp_path / "processed") == after
+        everything = data_files(tmp_path, "**/part-*")
+        apply(self.STORED + self.CHANGES)
+        assert data_files(tmp_path, "**/part-*") == everything
+
+    def test_a_revision_enriches_only_its_series_and_stages_nothing_for_good(
+        self, spark, apply, monkeypatch
+    ):
+        enriched, enrich_months = set(), refresh.enrich_months
+
+        def watch(history, months):
+            enriched.update(row[TARGET] for row in history.collect())
+            return enrich_months(history, months)
+
+        monkeypatch.setattr(refresh, "enrich_months", watch)
+        staged = storage.matching(spark, f"{shared_dir(spark)}/fxspark-*")
+        apply(self.CHANGES[2:3])
+        assert enriched == {"USD"}
+        assert storage.matching(spark, f"{shared_dir(spark)}/fxspark-*") == staged
+
+    def test_a_newer_time_is_stored_but_replaces_no_month(self, spark, apply, tmp_path):
+        before = data_files(tmp_path / "processed")
+        apply(self.CHANGES[4:5])
+        assert spark.read.parquet(f"{tmp_path}/history").where("ingested_at >= '2024'").count() == 1
+        assert data_files(tmp_path / "processed") == before
+
+    def test_an_update_catches_up_with_an_upsert(self, spark, apply, rebuilt, tmp_path):
+        earlier = market.frame(spark, self.CHANGES[:3], RAW_RATES)
+        refresh.upsert_rates(earlier, f"{tmp_path}/history")
+        assert_same_rows(apply(self.CHANGES[3:]), rebuilt)
 
     def test_a_month_lost_in_a_stop_is_made_again(self, apply, rebuilt, tmp_path):
         with stopping_after(refresh, "replace_months"):
@@ -249,5 +332,11 @@ class TestRefresh:
 
     def test_a_table_without_its_history_is_left_alone(self, spark, apply, tmp_path):
         changes = market.frame(spark, self.CHANGES, RAW_RATES)
-        with pytest.raises(ValueError, match="was not built from"):
-            refresh.refresh_processed(changes, f"{tmp_path}/other", f"{tmp_path}/processed")
+        refresh.upsert_rates(changes, f"{tmp_path}/foreign")
+        database = scratch_database(spark)
+        processing.publish_processed(valid_records(changes), f"{tmp_path}/full", database)
+        before = data_files(tmp_path, "**/part-*")
+        for history, table in (("new", "processed"), ("foreign", "processed"), ("history", "full")):
+            with pytest.raises(ValueError, match="was not built from"):
+                refresh.refresh_processed(changes, f"{tmp_path}/{history}", f"{tmp_path}/{table}")
+        assert data_files(tmp_path, "**/part-*") == before

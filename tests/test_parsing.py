@@ -92,3 +92,12 @@ def test_snapshot_files(spark):
     }
     fields = sum(len(record) for text in texts for record in records(text) or ())
     assert field_types(files).agg(F.sum("records")).first()[0] == fields
+
+
+def test_a_text_cannot_close_the_envelope_to_hide_what_follows(spark):
+    tail = ',"end of document":null}} junk'
+    files = market.frame(spark, [("crafted", NOW, "[{}]" + tail)], RAW_FILES)
+    payloads = market.frame(spark, [(1, NOW, 200, '{"rates":{"d":{"A":1}}}' + tail)], RATE_PAYLOADS)
+
+    assert file_audit(snapshot_entries(files)).first().is_corrupt
+    assert payload_outcomes(parse_payloads(payloads)).first().status_code == 500
