@@ -26,7 +26,8 @@ def region_correlation(
     tagged = with_region(returns.where(~F.col(TARGET).isin(list(exclude))), regions)
     pooled = pooled_correlation(tagged, "currency_region", regions).where("group1 < group2")
     named = pooled.toDF(BASE, "region1", "region2", "inter_region_correlation", "overlapping_days")
-    return named.orderBy(BASE, F.abs("inter_region_correlation").desc(), "region1", "region2")
+    strength = F.abs("inter_region_correlation").desc()
+    return named.sortWithinPartitions(BASE, strength, "region1", "region2")
 
 
 def region_cohesion(returns: DataFrame, regions: Taxonomy = REGIONS) -> DataFrame:
@@ -52,14 +53,15 @@ def market_group_correlation(returns: DataFrame, groups: Taxonomy = MARKET_GROUP
         "group2",
         F.round("correlation", CORRELATION_PLACES).alias("inter_group_correlation"),
         F.col("pairs").alias("overlapping_pairs"),
-    ).orderBy(BASE, "group1", "group2")
+    ).sortWithinPartitions(BASE, "group1", "group2")
 
 
 def pooled_correlation(returns: DataFrame, group: str, taxonomy: Taxonomy) -> DataFrame:
     """Per base and `group1 <= group2`: the `correlation` over, and the number of, quote `pairs`.
 
     The column `group` holds the taxonomy's labels. Within a group, two different quotes pair up
-    in both orders. The correlation is null if either side is constant.
+    in both orders. The correlation is null if either side is constant. The result is
+    partitioned by base, of which there is one row per day to shuffle.
     """
 
     def moments(name: str) -> Column:
@@ -75,7 +77,7 @@ def pooled_correlation(returns: DataFrame, group: str, taxonomy: Taxonomy) -> Da
 
     groups = F.array(*map(moments, sorted({*taxonomy, OTHER})))
     quoted = F.filter(groups, lambda summary: summary["count"] > 0)
-    days = returns.groupBy(BASE, "trade_date").agg(quoted.alias("groups"))
+    days = returns.groupBy(BASE, "trade_date").agg(quoted.alias("groups")).repartition(BASE)
     sides = days.withColumn("x", F.explode("groups")).withColumn("y", F.explode("groups"))
     itself = (F.col("x.name") == F.col("y.name")).cast("int")
     partners = {"x": F.col("y.count") - itself, "y": F.col("x.count") - itself}

@@ -28,7 +28,8 @@ def refresh_dashboard(
     All come from one read of the rates, so they agree even if those change meanwhile. The two
     risk sheets cover the dates from `since` on.
     """
-    rates = read_processed(spark, rates_path).drop("day_of_week", "month_name", "quarter", *MONTH)
+    calendar = ("day_of_week", "month_name", "quarter", *MONTH)
+    rates = read_processed(spark, rates_path, by_series=True).drop(*calendar)
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         replace_table(rows, f"{output_dir}/{name}")

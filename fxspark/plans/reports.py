@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial, reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ STANDARD_ANALYSES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 
 EXPORTS = {
     "summary_stats": CsvLayout(SERIES, STATISTIC_PLACES),
-    "volatility_ranking": CsvLayout([BASE, "volatility_rank"], STATISTIC_PLACES),
+    "volatility_ranking": CsvLayout([BASE, "volatility_rank"], STATISTIC_PLACES, together=[BASE]),
     "performance_metrics": CsvLayout(
         [BASE, "currency"], TOTAL_RETURN_PLACES, rounded=["total_return_percent"]
     ),
@@ -49,6 +50,7 @@ EXPORTS = {
         skip_empty=True,
     ),
 }
+_SQUARE_FILE = ("measure", BASE)
 
 log = logging.getLogger(__name__)
 
@@ -101,42 +103,46 @@ def run_statistical_report(
     """Export all statistical analyses as CSV, and return the report's figures for each base.
 
     The figures are also written to `report`, together with the exports of this run and the
-    counts of missing volatility. Rates are read once, and the three per-currency exports share
-    one aggregation, as do the two matrices.
+    counts of missing volatility. Both matrices come in long form and under `square_matrices`.
+    Rates are read once; the per-currency exports share one aggregation, as do the matrices.
     """
     rates = features.analysis_frame(read_processed(spark, rates_path), since)
-
-    def write(results: Mapping[str, DataFrame]) -> list[str]:
-        steps = (
-            partial(export_csv, rows, f"{output_dir}/{name}", EXPORTS[name])
-            for name, rows in results.items()
-        )
-        return [name for name, written in zip(results, run_together(spark, steps)) if written]
-
     with cached(features.forward_fill(rates)) as frame:
         missing = _report_missing(frame)
-        profile, moments, rolling, forecast = run_together(
+        profile, moments = run_together(
             spark,
             [
                 lambda: materialize(summaries.series_profile(frame)),
                 lambda: materialize(matrices.return_matrices(frame)),
-                lambda: materialize(features.rolling_stats(frame)),
-                lambda: materialize(next_day_forecast(frame, as_of)),
             ],
         )
-        figures = materialize(summaries.report_summary(frame, profile))
-
-    files = write(
-        {
-            "summary_stats": summaries.summary_stats(profile),
-            "volatility_ranking": summaries.volatility_ranking(profile),
-            "performance_metrics": summaries.performance_metrics(profile),
-            "correlation_matrix": moments.select(*PAIR, "correlation"),
-            "covariance_matrix": moments.select(*PAIR, "covariance"),
-            "rolling_stats_majors": rolling,
-            "next_day_forecast": forecast,
+        results = {
+            "summary_stats": lambda: summaries.summary_stats(profile),
+            "volatility_ranking": lambda: summaries.volatility_ranking(profile),
+            "performance_metrics": lambda: summaries.performance_metrics(profile),
+            "correlation_matrix": lambda: moments.select(*PAIR, "correlation"),
+            "covariance_matrix": lambda: moments.select(*PAIR, "covariance"),
+            "rolling_stats_majors": lambda: features.rolling_stats(frame),
+            "next_day_forecast": lambda: next_day_forecast(frame, as_of),
         }
-    )
+
+        def write(name: str) -> bool:
+            return export_csv(results[name](), f"{output_dir}/{name}", EXPORTS[name])
+
+        def write_squares() -> None:
+            lines = matrices.square_csv_lines(moments)
+            export_csv_lines(lines, f"{output_dir}/square_matrices", _SQUARE_FILE)
+
+        figures, _, *written = run_together(
+            spark,
+            [
+                lambda: materialize(summaries.report_summary(frame, profile)),
+                write_squares,
+                *(partial(write, name) for name in results),
+            ],
+        )
+
+    files = [*compress(results, written), "square_matrices"]
     notes = {**missing, "generated_at": as_of.isoformat(sep=" "), "files_written": " ".join(files)}
     report = figures.withColumns({name: F.lit(value) for name, value in notes.items()})
     export_csv(report, f"{output_dir}/report", CsvLayout([BASE], STATISTIC_PLACES))
@@ -155,7 +161,7 @@ def export_square_matrices(
     """
     frame = features.analysis_frame(read_processed(spark, rates_path), since)
     lines = materialize(matrices.square_csv_lines(matrices.return_matrices(frame)))
-    export_csv_lines(lines, output_dir, ["measure", BASE])
+    export_csv_lines(lines, output_dir, _SQUARE_FILE)
     return lines
 
 

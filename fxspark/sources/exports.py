@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.sources import storage
+
 # Codes that differ in padding are different currencies, so nothing may be trimmed.
 CSV_OPTIONS = {
     "escape": '"',
@@ -21,7 +23,8 @@ class CsvLayout:
     """How a result is presented as CSV.
 
     `places` rounds half to even: the columns in `rounded`, or all doubles if none are named.
-    With `skip_empty`, a result without rows leaves the location untouched.
+    Each file is in the order of `order_by`, and rows that agree on `together` share a file.
+    With `skip_empty`, a result without rows leaves no file, not even that of an earlier export.
     """
 
     order_by: Sequence[str]
@@ -29,17 +32,19 @@ class CsvLayout:
     rounded: Sequence[str] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
     skip_empty: bool = False
+    together: Sequence[str] = ()
 
 
 def export_csv(result: DataFrame, location: str, layout: CsvLayout) -> bool:
-    """Replace the export at `location`, and say whether one was written.
-
-    The export is a folder whose files, in name order, hold the rows in the layout's order.
-    Sorting reads `result` twice, so materialize one that is costly to compute.
-    """
+    """Replace the folder of CSV files at `location`, and say whether any was written."""
     if layout.skip_empty and result.isEmpty():
+        if storage.exists(result.sparkSession, location):
+            # Only a partitioned write makes no file for no rows.
+            nothing = result.limit(0).withColumn("_none", F.lit(0)).write.partitionBy("_none")
+            nothing.mode("overwrite").options(**CSV_OPTIONS).csv(location)
         return False
-    shown = result.orderBy(*layout.order_by)
+    shown = result.repartition(*layout.together) if layout.together else result
+    shown = shown.sortWithinPartitions(*layout.order_by)
     if layout.places is not None:
         rounded = layout.rounded or [name for name, kind in result.dtypes if kind == "double"]
         shown = shown.withColumns({name: F.bround(name, layout.places) for name in rounded})

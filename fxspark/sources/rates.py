@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators.features import ANALYSIS_START, analysis_frame, enrich, slice_rates
 from fxspark.operators.quotes import latest_quotes, valid_records
-from fxspark.schemas import PROCESSED, column_names
+from fxspark.schemas import PROCESSED, SERIES, column_names
 
 
 def is_processed(rows: DataFrame) -> bool:
@@ -15,10 +15,15 @@ def is_processed(rows: DataFrame) -> bool:
     return set(column_names(PROCESSED)) <= set(rows.columns)
 
 
-def read_processed(spark: SparkSession, location: str) -> DataFrame:
-    """The processed rates at a location, derived on the fly if it holds raw records."""
+def read_processed(spark: SparkSession, location: str, by_series: bool = False) -> DataFrame:
+    """The processed rates at a location, derived on the fly if it holds raw records.
+
+    With `by_series` they are partitioned by series, as derived ones are anyway.
+    """
     rows = spark.read.parquet(location)
-    return rows if is_processed(rows) else enrich(latest_quotes(valid_records(rows)))
+    if not is_processed(rows):
+        return enrich(latest_quotes(valid_records(rows)))
+    return rows.repartition(*SERIES) if by_series else rows
 
 
 def load_rates(

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from fxspark.operators import payloads, snapshots
+from fxspark.operators import dashboard, payloads, signals, snapshots
 from fxspark.operators.features import enrich
 from fxspark.queries import inputs
 from fxspark.queries.index import QUERIES
+from fxspark.sources.rates import read_processed
+from fxspark.sources.raw_zone import read_snapshots, read_snapshots_since, restore_snapshots
+from fxspark.workspace import cached
 
 # Queries that need no shuffle beyond the two that make quotes and put them in series.
 PER_SERIES = [
@@ -68,6 +71,7 @@ def test_per_series_queries_reuse_the_partitioning_in_the_jvm(spark, sample_dir,
 def test_pooled_correlations_join_nothing(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "Join" not in plan and plan.count("FileScan") == 1
+    assert plan.count("Exchange") == 4 and "rangepartitioning" not in plan
 
 
 def test_json_is_parsed_once(spark, sample_dir, plan_of):
@@ -80,3 +84,18 @@ def test_json_is_parsed_once(spark, sample_dir, plan_of):
         snapshots.field_types(files),
     ):
         assert plan_of(rows).count("from_json") == 1
+
+
+def test_worksheets_share_one_shuffle_of_a_processed_table(spark, sample_dir, tmp_path, plan_of):
+    enrich(inputs.quotes(spark, sample_dir)).write.parquet(f"{tmp_path}/processed")
+    with cached(read_processed(spark, f"{tmp_path}/processed", by_series=True)) as processed:
+        processed.count()
+        for worksheet in (dashboard.rate_trends, signals.moving_average_crossovers):
+            assert "Exchange" not in plan_of(worksheet(processed)).split("InMemoryRelation")[0]
+
+
+def test_the_zone_is_read_in_the_jvm_skipping_old_files(spark, awkward_dir, tmp_path, plan_of):
+    restore_snapshots(inputs.table(spark, awkward_dir, "raw_files"), str(tmp_path))
+    assert "Arrow" not in plan_of(read_snapshots(spark, str(tmp_path)))
+    recent = plan_of(read_snapshots_since(spark, str(tmp_path), 10**15), "formatted")
+    assert "GreaterThanOrEqual(modificationTime" in recent

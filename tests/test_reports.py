@@ -1,6 +1,9 @@
 """The analysis jobs' files and tables, and the order of sorted results."""
 
 import csv
+import re
+import shutil
+from itertools import chain, groupby
 from pathlib import Path
 
 import pytest
@@ -12,14 +15,27 @@ from fxspark.plans.processing import rebuild_processed
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
 from fxspark.queries.index import QUERIES
+from fxspark.schemas import BASE
 from fxspark.sources.catalog import scratch_database
 from fxspark.sources.exports import CsvLayout, export_csv
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
 
+# Each export's key, which also orders its files; its places; and which columns have them.
+EXPORTS = {
+    "summary_stats": (["target_currency"], 6, ".*"),
+    "volatility_ranking": (["volatility_rank"], 6, ".*"),
+    "performance_metrics": (["currency"], 4, "total_return_percent"),
+    "correlation_matrix": (["currency1", "currency2"], None, ""),
+    "covariance_matrix": (["currency1", "currency2"], None, ""),
+    "rolling_stats_majors": (["currency", "trade_date"], None, ""),
+    "next_day_forecast": (["currency"], 6, "predicted_rate|average_7_day|average_30_day"),
+}
+HEADERS = {"average_7_day": "7_day_average", "average_30_day": "30_day_average"}
+
 
-def read_export(folder: Path) -> list[dict[str, str]]:
-    texts = (file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.csv")))
+def read_export(folder: Path, files: str = "*.csv") -> list[dict[str, str]]:
+    texts = (file.read_text(encoding="utf-8") for file in sorted(folder.glob(files)))
     return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
 
@@ -38,44 +54,65 @@ def report_dir(spark, processed_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", reports.EXPORTS)
-def test_each_export_holds_its_analysis_in_order(report_dir, awkward_dir, name):
-    layout = reports.EXPORTS[name]
-    order = [(column, "ascending") for column in layout.order_by]
-    expected = run_sql(definition(name), awkward_dir).sort_by(order).to_pylist()
+@pytest.mark.parametrize("name", EXPORTS)
+def test_each_export_holds_its_analysis_in_ordered_files(report_dir, awkward_dir, name):
+    order, places, rounded = EXPORTS[name]
+
+    def key(row):
+        return [str(row[column]).zfill(9 * column.endswith("rank")) for column in (BASE, *order)]
 
-    for line, row in zip(read_export(report_dir / name), expected, strict=True):
-        assert list(line) == [layout.headers.get(column, column) for column in row]
+    files = [read_export(file.parent, file.name) for file in (report_dir / name).glob("*.csv")]
+    assert all(lines == sorted(lines, key=key) for lines in files)
+    if name == "volatility_ranking":
+        bases = [base for lines in files for base in {line[BASE] for line in lines}]
+        assert len(bases) == len(set(bases))
+
+    expected = sorted(run_sql(definition(name), awkward_dir).to_pylist(), key=key)
+    for line, row in zip(sorted(chain(*files), key=key), expected, strict=True):
+        assert list(line) == [HEADERS.get(column, column) for column in row]
         for text, (column, value) in zip(line.values(), row.items()):
             if not isinstance(value, float):
                 assert text == ("" if value is None else str(value))
-            elif layout.places and column in (layout.rounded or row):
-                assert float(text) == round(float(text), layout.places)
-                assert float(text) == pytest.approx(value, rel=1e-12, abs=0.51 * 10**-layout.places)
+            elif re.fullmatch(rounded, column):
+                assert float(text) == round(float(text), places)
+                assert float(text) == pytest.approx(value, rel=1e-12, abs=0.51 * 10**-places)
             else:
                 assert float(text) == pytest.approx(value, rel=1e-9, abs=1e-10)
 
 
 def test_the_report_lists_its_exports(report_dir):
     lines = read_export(report_dir / "report")
-    assert {line["files_written"] for line in lines} == {" ".join(reports.EXPORTS)}
+    assert {line["files_written"] for line in lines} == {" ".join([*EXPORTS, "square_matrices"])}
     assert {(line["missing_before"], line["missing_after"]) for line in lines} == {("0", "0")}
     assert "7_day_average" in read_export(report_dir / "next_day_forecast")[0]
 
 
-def test_empty_watch_lists_write_no_file(spark, tmp_path):
+@pytest.mark.parametrize("measure", ["correlation", "covariance"])
+def test_the_report_s_square_matrices_equal_the_long_ones(report_dir, measure):
+    square = read_export(report_dir / f"square_matrices/measure={measure}/base_currency=EUR")
+    cells = {(line["currency"], code): line[code] for line in square for code in list(line)[1:]}
+    long = (line for line in read_export(report_dir / f"{measure}_matrix") if line[BASE] == "EUR")
+    expected = {(line["currency1"], line["currency2"]): line[measure] for line in long}
+    assert cells and cells == expected
+
+
+@pytest.mark.parametrize("has_run_before", [False, True])
+def test_empty_watch_lists_leave_no_file(spark, report_dir, tmp_path, has_run_before):
+    if has_run_before:
+        shutil.copytree(report_dir, tmp_path / "out")
     records = market.series("EUR", "QAA", range(1, 60))
     path = market.write_table(tmp_path / "rates.parquet", "raw_rates", records)
     reports.run_statistical_report(spark, path, str(tmp_path / "out"), inputs.AS_OF)
 
-    written = set(reports.EXPORTS) - {"rolling_stats_majors", "next_day_forecast"}
-    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {*written, "report"}
+    written = {*EXPORTS, "square_matrices"} - {"rolling_stats_majors", "next_day_forecast"}
+    folders = {file.relative_to(tmp_path).parts[1] for file in tmp_path.glob("out/**/*.csv")}
+    assert folders == {*written, "report"}
     assert set(read_export(tmp_path / "out/report")[0]["files_written"].split()) == written
 
 
 def test_an_export_rounds_half_to_even_and_replaces_the_last(spark, tmp_path):
     for rows in ([("old", 1.0)], [("b ", 0.375), (" a", 0.125)]):
-        result = market.frame(spark, rows, "code STRING, value DOUBLE")
+        result = market.frame(spark, rows, "code STRING, value DOUBLE").coalesce(1)
         export_csv(result, str(tmp_path), CsvLayout(["code"], places=2))
 
     lines = [(line["code"], line["value"]) for line in read_export(tmp_path)]
@@ -115,5 +152,7 @@ ORDERS = {
 @pytest.mark.parametrize("name", ORDERS)
 def test_rows_come_in_order_within_each_base(spark, awkward_dir, name):
     rows = QUERIES[name](spark, awkward_dir).collect()
-    keys = [(row.base_currency, ORDERS[name](row)) for row in rows]
-    assert keys == sorted(keys)
+    by_base = groupby(rows, lambda row: row[BASE])
+    runs = [(base, list(map(ORDERS[name], run))) for base, run in by_base]
+    assert len(runs) == len(dict(runs))
+    assert all(keys == sorted(keys) for _, keys in runs)
