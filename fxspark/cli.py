@@ -7,16 +7,18 @@ arguments: positional ones if they are required, and options if they have a defa
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.plans import cataloguing, daily, dashboard, ingest, processing, refresh, reports
+from fxspark.plans.analyses import ANALYSES, run_analysis
 from fxspark.queries.index import QUERIES
 from fxspark.schemas import RATE_PAYLOADS, RAW_RATES
 from fxspark.session import build_session, defaulting, shuffle_size
 from fxspark.sources import storage
+from fxspark.sources.rates import read_processed
 from fxspark.sources.raw_zone import read_snapshots, stream_snapshots
 from fxspark.sources.tables import replace_table, stream_table
 from fxspark.streaming import landing, rates
@@ -27,6 +29,11 @@ def audit(spark: SparkSession, raw_dir: str, quarantine_dir: str) -> DataFrame:
     return ingest.audit_files(read_snapshots(spark, raw_dir), quarantine_dir)
 
 
+def retain(spark: SparkSession, raw_dir: str, retained_dir: str, report_dir: str) -> DataFrame:
+    """Copy the snapshots that still supply a quote to a new zone, and report on every file."""
+    return ingest.retain_files(read_snapshots(spark, raw_dir), retained_dir, report_dir)
+
+
 def upsert(spark: SparkSession, records_path: str, history_dir: str) -> DataFrame:
     """Merge raw or typed records into the rate history."""
     return refresh.upsert_rates(spark.read.parquet(records_path), history_dir)
@@ -40,62 +47,103 @@ def update(
 
 
 def follow_payloads(
-    spark: SparkSession, payloads_dir: str, raw_dir: str, ledger_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    payloads_dir: str,
+    raw_dir: str,
+    ledger_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Land the responses that arrived since the last run."""
-    payloads = stream_table(spark, payloads_dir, RATE_PAYLOADS)
+    payloads = stream_table(spark, payloads_dir, RATE_PAYLOADS, files_per_batch)
     return landing.land_payload_stream(payloads, raw_dir, ledger_dir, checkpoint_dir)
 
 
 def follow_snapshots(
-    spark: SparkSession, raw_dir: str, clean_dir: str, quarantine_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    raw_dir: str,
+    clean_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Append the unseen observations of new snapshot files to the clean table."""
-    files = stream_snapshots(spark, raw_dir)
+    files = stream_snapshots(spark, raw_dir, files_per_batch)
     return landing.append_new_observations(files, clean_dir, quarantine_dir, checkpoint_dir)
 
 
 def follow_processed(
-    spark: SparkSession, records_dir: str, history_dir: str, processed_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    records_dir: str,
+    history_dir: str,
+    processed_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Bring the processed table up to date with the records that arrived since the last run."""
-    records = stream_table(spark, records_dir, RAW_RATES)
+    records = stream_table(spark, records_dir, RAW_RATES, files_per_batch)
     return rates.keep_processed_current(records, history_dir, processed_dir, checkpoint_dir)
 
 
 def follow_market(
-    spark: SparkSession, records_dir: str, snapshot_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    records_dir: str,
+    snapshot_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Update the grid of each currency's latest rate and return."""
-    records = stream_table(spark, records_dir, RAW_RATES)
+    records = stream_table(spark, records_dir, RAW_RATES, files_per_batch)
     return rates.keep_snapshot_current(records, snapshot_dir, checkpoint_dir)
 
 
 def follow_arrivals(
-    spark: SparkSession, records_dir: str, monitor_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    records_dir: str,
+    monitor_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Update the feed's daily volume, invalid records and quote ages."""
-    records = stream_table(spark, records_dir, RAW_RATES)
+    records = stream_table(spark, records_dir, RAW_RATES, files_per_batch)
     return rates.monitor_arrivals(records, monitor_dir, checkpoint_dir)
 
 
 def follow_revisions(
-    spark: SparkSession, records_dir: str, seen_dir: str, alerts_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    records_dir: str,
+    seen_dir: str,
+    alerts_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Update the alerts for quotes that came with different rates."""
-    records = stream_table(spark, records_dir, RAW_RATES)
+    records = stream_table(spark, records_dir, RAW_RATES, files_per_batch)
     return rates.alert_on_revisions(records, seen_dir, alerts_dir, checkpoint_dir)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str = "") -> DataFrame:
     """Run a ready-made query on a folder of input tables, and optionally save it as Parquet."""
-    if name not in QUERIES:
-        raise SystemExit(f"unknown query {name}; choose from {', '.join(sorted(QUERIES))}")
-    result = QUERIES[name](spark, data_dir)
+    return _saved(QUERIES[_one_of(QUERIES, name)](spark, data_dir), output_dir)
+
+
+def analysis(spark: SparkSession, name: str, rates_path: str, output_dir: str = "") -> DataFrame:
+    """Run one analysis on a processed table, and optionally save it as Parquet."""
+    result = run_analysis(_one_of(ANALYSES, name), read_processed(spark, rates_path))
+    return _saved(result, output_dir)
+
+
+def _one_of(names: Collection[str], name: str) -> str:
+    if name not in names:
+        raise SystemExit(f"{name} is unknown; choose from {', '.join(sorted(names))}")
+    return name
+
+
+def _saved(result: DataFrame, output_dir: str) -> DataFrame:
     if not output_dir:
         return result
     replace_table(result, output_dir)
-    return spark.read.parquet(output_dir)
+    return result.sparkSession.read.parquet(output_dir)
 
 
 JOBS: Mapping[str, Callable[..., object]] = {
@@ -105,11 +153,13 @@ JOBS: Mapping[str, Callable[..., object]] = {
     "audit": audit,
     "validate": ingest.validate_records,
     "compact": ingest.compact_records,
+    "retain": retain,
     "process": processing.process_raw_zone,
     "rebuild": processing.rebuild_processed,
     "upsert": upsert,
     "update": update,
     "register": processing.register_processed,
+    "analysis": analysis,
     "analyses": reports.run_standard_analyses,
     "report": reports.run_statistical_report,
     "matrices": reports.export_square_matrices,
@@ -124,9 +174,21 @@ JOBS: Mapping[str, Callable[..., object]] = {
 }
 
 # The arguments that name data which a job may read in full.
-_INPUTS = {"payloads_path", "records_path", "rates_path", "raw_dir", "data_dir"}
+_INPUTS = {
+    "data_dir",
+    "history_dir",
+    "payloads_dir",
+    "payloads_path",
+    "rates_path",
+    "raw_dir",
+    "records_dir",
+    "records_path",
+    "seen_dir",
+    "snapshot_dir",
+}
 _ARGUMENT_TYPES = {
     str: str,
+    int: int,
     date: date.fromisoformat,
     date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,

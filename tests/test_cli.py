@@ -1,11 +1,16 @@
 """The command line."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 
 from fxspark import cli
-from fxspark.queries.definitions import definition
+from fxspark.operators.features import enrich
+from fxspark.plans.analyses import ANALYSES, run_analysis
+from fxspark.queries import inputs
+from fxspark.queries.definitions import definition, has_definition
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -36,3 +41,45 @@ def test_a_query_is_saved_and_shown(spark, sample_dir, tmp_path, capsys):
 def test_an_unknown_query_lists_the_known_ones(sample_dir):
     with pytest.raises(SystemExit, match="rates_overview"):
         cli.main(["query", "nonsense", sample_dir])
+
+
+def test_analyses_run_on_a_processed_table(spark, sample_dir, tmp_path):
+    table, output = f"{tmp_path}/processed", f"{tmp_path}/out"
+    enrich(inputs.quotes(spark, sample_dir)).write.parquet(table)
+    cli.main(["analysis", "weekday_effect", table, "--output-dir", output])
+    assert_same_rows(spark.read.parquet(output), run_sql(definition("weekday_effect"), sample_dir))
+
+    def check(name):
+        result = run_analysis(name, spark.read.parquet(table)).toArrow()
+        assert len(result) > 0
+        if has_definition(name):
+            assert_same_rows(result, run_sql(definition(name), sample_dir))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(check, ANALYSES))
+
+
+@pytest.mark.parametrize(
+    "job, tables_read",
+    [
+        ("upsert", 2),
+        ("update", 2),
+        ("follow-payloads", 2),
+        ("follow-snapshots", 1),
+        ("follow-processed", 2),
+        ("follow-market", 2),
+        ("follow-arrivals", 1),
+        ("follow-revisions", 2),
+    ],
+)
+def test_merges_and_streams_are_sized_by_all_their_input(tmp_path, monkeypatch, job, tables_read):
+    def report_size(spark, input_bytes):
+        raise SystemExit(f"{input_bytes} bytes")
+
+    monkeypatch.setattr(cli, "shuffle_size", report_size)
+    (tmp_path / "table").write_bytes(bytes(100))
+    _, *parameters = inspect.signature(cli.JOBS[job]).parameters.values()
+    locations = [str(tmp_path) for each in parameters if each.default is each.empty]
+    options = ["--files-per-batch", "3"] if job.startswith("follow") else []
+    with pytest.raises(SystemExit, match=f"^{100 * tables_read} bytes"):
+        cli.main([job, *locations, *options])
