@@ -11,6 +11,8 @@ from tests import market
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # On tiny tables, the optimising compiler costs far more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests use one with daylight saving.
