@@ -45,5 +45,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("smallest"), F.count("*"))
-    return nodes.toDF("node", "smallest", "degree").where("smallest < node AND degree > 1").isEmpty()
+    is_inner = (F.min("other") < F.col("node")) & (F.count("*") > 1)
+    return _both_ways(edges).groupBy("node").agg(is_inner.alias("inner")).where("inner").isEmpty()

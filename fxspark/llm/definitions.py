@@ -21,14 +21,15 @@ WITH texts AS MATERIALIZED (
     FROM documents),
 words AS (SELECT nr, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY nr ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 judged AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
 kept AS (
     SELECT nr, place, word FROM judged
     QUALIFY NOT bool_or(repeated) OVER (PARTITION BY nr ORDER BY place ROWS 34 PRECEDING)),
-rebuilt AS (SELECT nr, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY nr)
+rebuilt AS (
+    SELECT nr, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY nr)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
     sha256(coalesce(rest, '')) AS kept_sha256
 FROM texts LEFT JOIN rebuilt USING (nr)

@@ -131,7 +131,8 @@ FINDERS = (
     ),
     Finder(
         "name",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}0-9])(?!(?:{_OPENERS}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}0-9])(?!(?:{_OPENERS}) )"
+        rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
         (" ",),
     ),
     Finder(

@@ -155,7 +155,8 @@ def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> D
     groups = nodes.join(components, "node", "left").select(
         "content", F.coalesce("component", "node").alias("group")
     )
-    members = sketches.join(groups, "content", "left").withColumn("group", F.coalesce("group", "row"))
+    or_alone = F.coalesce("group", "row")
+    members = sketches.join(groups, "content", "left").withColumn("group", or_alone)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     return members.join(members.groupBy("group").agg(first), "group").select(
         "row",

@@ -63,12 +63,9 @@ def _sums(texts: DataFrame, model: Model, head_size: int) -> DataFrame:
     frequent = most_frequent(model.table, head_size).select("item", "log_p")
     head = texts.sparkSession.sparkContext.broadcast(frequent.toArrow())
     item_type = model.table.schema["item"].dataType.simpleString()
-    looked_up = stage(
-        texts.mapInArrow(
-            partial(_look_up, model.items, head),
-            f"row long, items long, log_p double, rest array<struct<item: {item_type}, times: int>>",
-        )
-    )
+    rest_type = f"array<struct<item: {item_type}, times: int>>"
+    schema = f"row long, items long, log_p double, rest {rest_type}"
+    looked_up = stage(texts.mapInArrow(partial(_look_up, model.items, head), schema))
     rest = looked_up.select("row", F.inline("rest"))
     new_items = rest.select("item").distinct().join(model.table, "item", "left_anti")
     prices = model.table.select("item", "log_p", F.lit(1).alias("is_seen")).unionByName(

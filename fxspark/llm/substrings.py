@@ -122,8 +122,9 @@ def _digests(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             if len(doubtful):
                 spaced = memoryview(b" ".join(words))
                 offsets = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-                for low, high in zip(offsets[doubtful].tolist(), offsets[doubtful + window].tolist()):
-                    digests += xxhash.xxh3_128_digest(spaced[low : high - 1])
+                ends = offsets[doubtful + window] - 1
+                for start, end in zip(offsets[doubtful].tolist(), ends.tolist()):
+                    digests += xxhash.xxh3_128_digest(spaced[start:end])
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
         rows = np.repeat(chunk["row"].to_numpy(), [len(each) for each in starts])
         ones = np.ones(len(rows), np.int64)

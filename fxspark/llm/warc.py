@@ -90,7 +90,7 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fetch_records(wanted: DataFrame, location: str) -> DataFrame:
-    """The records whose `record_id` is wanted, as from `read_archive`, reading only their frames."""
+    """The records with a wanted `record_id`, as from `read_archive`, reading only their frames."""
     spark = wanted.sparkSession
     folder = storage.uri(spark, f"{location}/bundles")
     places = read_index(spark, location).join(wanted.select("record_id"), "record_id", "left_semi")

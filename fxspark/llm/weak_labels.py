@@ -56,7 +56,8 @@ def fit_vote_classifier(
     start = by_vote.copy()
     start[: len(labelers)] = _logit(_PRIOR_RELIABILITY)
     *weights, bias = _logistic_fit(features, _sigmoid(features @ by_vote), labelled, start).tolist()
-    return VoteClassifier(dict(zip(labelers, reliabilities.tolist())), dict(zip(inputs, weights)), bias)
+    by_labeler = dict(zip(labelers, reliabilities.tolist()))
+    return VoteClassifier(by_labeler, dict(zip(inputs, weights)), bias)
 
 
 def _reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -53,5 +53,6 @@ def test_dictionaries_are_bounded_and_ignore_copies_and_partitioning(training):
 def test_one_language_or_none(spark, dictionaries):
     texts = documents(spark, [text_of(500, 50), text_of(501, 50, "east")])
     alone = by_id(with_language(texts, {"north": dictionaries["north"]}))
-    assert [(row["lang_pred"], row["accepted"]) for row in alone] == [("north", True), ("north", False)]
+    verdicts = [(row["lang_pred"], row["accepted"]) for row in alone]
+    assert verdicts == [("north", True), ("north", False)]
     assert {row["lang_pred"] for row in by_id(with_language(texts, {}))} == {"und"}

@@ -63,7 +63,8 @@ def test_collisions_are_binomial_as_the_match_threshold_assumes():
     similarity, collisions = Similarity(1, 80), []
     for trial in range(600):
         words = [f"{trial}-{n}" for n in range(100)]
-        first, second = (similarity.sketch(" ".join(part).encode())[2] for part in (words[:90], words[10:]))
+        texts = " ".join(words[:90]), " ".join(words[10:])
+        first, second = (similarity.sketch(text.encode())[2] for text in texts)
         collisions.append(np.count_nonzero(first == second))
     assert np.mean(collisions) == pytest.approx(64 * 0.8, abs=0.5)
     assert np.var(collisions) == pytest.approx(64 * 0.8 * 0.2, rel=0.2)
@@ -74,4 +75,5 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, n) for n in range(1000, 1500)), (7, 7), (5000, 5000)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000)
+    around_hub = dict.fromkeys([*range(1001, 1500), 2000], 1000)
+    assert found == dict.fromkeys(range(1, 300), 0) | around_hub

@@ -12,11 +12,12 @@ from fxspark.workspace import shared_dir, stage
 from tests.llm.corpora import odd_documents, words_of
 from tests.llm.test_bpe import library
 
+CLASHING = ("score", "accepted", "kept", "spans", "size", "taken", "epoch")
+
 
 @pytest.fixture(scope="module")
 def outputs(spark):
-    clashing = ("score", "accepted", "kept", "spans", "size", "taken", "epoch")
-    docs = odd_documents(spark).withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    docs = odd_documents(spark).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     tables = {"input": docs.collect()}
     for name, apply in corpus_pipeline.STAGES:
         docs = stage(apply(spark, docs, ""))
@@ -27,7 +28,7 @@ def outputs(spark):
 def test_all_stages_but_the_last_return_the_columns_they_were_given(outputs):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert outputs[name][0].__fields__ == outputs["input"][0].__fields__
-        assert {(row.score, row.kept, row.spans, row.taken) for row in outputs[name]} == {("mine",) * 4}
+        assert {row[column] for row in outputs[name] for column in CLASHING} == {"mine"}
         assert all(row.n_chars == len(row.text) for row in outputs[name])
 
 
@@ -49,12 +50,12 @@ def test_only_personal_data_is_changed(outputs):
 
 
 def test_the_mix_has_its_weights_within_the_limit_of_three_epochs(outputs):
-    def words(rows, source):
-        return sum(len(words_of(row.text)) for row in rows if row.source == source)
+    def words(rows):
+        return Counter(row.source for row in rows for _ in words_of(row.text))
 
-    before, after = ([words(outputs[name], s) for s in ("a", "b", None)] for name in ("pii", "mix_sources"))
-    assert sum(after) == sum(before)
-    assert (after[0], after[2]) == (3 * before[0], 3 * before[2])
+    before, after = words(outputs["pii"]), words(outputs["mix_sources"])
+    assert after.total() == before.total()
+    assert (after["a"], after[None]) == (3 * before["a"], 3 * before[None])
 
 
 def test_the_ids_decode_to_the_mix(outputs):

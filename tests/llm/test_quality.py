@@ -32,7 +32,7 @@ def plain_statistics(text: str | None) -> dict:
 
 def test_statistics_match_brute_force(spark):
     twice = "a b c d e {} a b c d e"
-    limits = [text_of(1, 9), text_of(1, 10), twice.format(text_of(1, 39)), twice.format(text_of(1, 40))]
+    limits = [text_of(1, 9), text_of(1, 10), *(twice.format(text_of(1, n)) for n in (39, 40))]
     others = ["x\n\nx\nx\r\n \n \nx", "la " * 6, "<b>#1 & $2|3%*</b>", text_of(2, 200_000, "east")]
     texts = [*limits, *others, *ODD_TEXTS]
     rows = by_id(with_rule_statistics(documents(spark, texts)))

@@ -34,8 +34,11 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
+    def run(query):
+        return query(spark, sample_dir).toArrow()
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {query: pool.submit(lambda q: q(spark, sample_dir).toArrow(), query) for query in QUERIES}
+        yield {query: pool.submit(run, query) for query in QUERIES}
         pool.shutdown(cancel_futures=True)
 
 
@@ -80,7 +83,8 @@ def test_each_source_gives_its_target(beside_documents):
 
 def test_quality_verdicts_follow_rules_and_labels(beside_documents, sample_dir):
     rows = beside_documents(queries.quality_verdicts)
-    assert all(row.items() >= plain_statistics(row["text"]).items() for row in rows.to_dict("records"))
+    for row in rows.to_dict("records"):
+        assert row.items() >= plain_statistics(row["text"]).items()
     labelled = rows[~rows.base_failed].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     assert (labelled.kept == labelled.quality).mean() > 0.95
 

@@ -37,11 +37,13 @@ def test_a_few_long_symbols_anchor_all_windows():
 
 
 def plain_removal(texts, window):
-    split = [words_of(text) for text in texts]
-    windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
-    uses = Counter(passage for each in windows for passage in each)
-    for words, each in zip(split, windows):
-        gone = {at + n for at, passage in enumerate(each) if uses[passage] > 1 for n in range(window)}
+    def windows(words):
+        return [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
+
+    uses = Counter(passage for text in texts for passage in windows(words_of(text)))
+    for words in map(words_of, texts):
+        repeated = (at for at, passage in enumerate(windows(words)) if uses[passage] > 1)
+        gone = {at + n for at in repeated for n in range(window)}
         yield len(words), gone, " ".join(word for at, word in enumerate(words) if at not in gone)
 
 
@@ -64,7 +66,8 @@ def test_removal_matches_brute_force(spark, window):
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     passage = text_of(1, 40, "south")
-    rows = by_id(without_repeated_passages(documents(spark, [f"{text_of(2, 400_000)} {passage}", passage])))
+    texts = [f"{text_of(2, 400_000)} {passage}", passage]
+    rows = by_id(without_repeated_passages(documents(spark, texts)))
     assert [row["removed"] for row in rows] == [
         [{"start": 400_000, "end": 400_040}],
         [{"start": 0, "end": 40}],

@@ -24,7 +24,7 @@ PAGES = [
     (3, "https://example.com/d", SMALL),
     (4, None, None),
     # Made up to look like the end of one record and the headers of another.
-    (5, "https://example.com/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"),
+    (5, "http://x.test/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"),
     (6, "https://example.com/long", "😀 long " * 400_000),
 ]
 
