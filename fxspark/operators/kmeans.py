@@ -1,4 +1,4 @@
-"""K-means over all rows. Each pass is one aggregation, and only centres reach the driver.
+"""K-means over all rows. Each pass is one aggregation, and only centres are collected.
 
 Several runs advance together, so restarts cost no further passes.
 """
