@@ -1,45 +1,41 @@
 """Byte-level BPE, with the results of the tiktoken library.
 
-Spark's higher-order functions fold the ranked merges over each word's bytes, looking ranks up in a
-literal map. That is costly, so each task does it once for each distinct word: one step splits the
-texts and passes on the words that the task has not seen yet, and another puts the texts' ids
-together from them. Nothing is shuffled, and so frequent words and copies cannot pile up anywhere.
+Spark's higher-order functions fold the ranked merges over the bytes of distinct words, looking
+ranks up in a literal map. The corpus's most frequent words are folded once and broadcast. Every
+other word is folded beside the text that holds it. So only the vocabulary is shuffled, never the
+texts, and frequent words and copies cannot pile up anywhere.
 """
 
 import base64
 import heapq
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from fxspark.llm.batches import text_chunks
+from fxspark.llm.corpus import unused_name
 from fxspark.llm.expressions import large_literal, let
+from fxspark.llm.pretokens import word_splitter
+from fxspark.llm.tallies import ItemSplitter, count_items, most_frequent
 from fxspark.llm.words import utf8
 from fxspark.shipping import ship_with_tasks
+from fxspark.workspace import stage
 
 ship_with_tasks(__name__)
 
-# How the 50k vocabularies split text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A task forgets its words when it holds this many, or this many characters.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_CHARS = 2**23
 # The fold takes quadratic time. Longer words are merged through a heap, with the same result.
 _LONGEST_FOLDED = 128
-_RANK_BUCKETS = 2**14
-_TEXTS_AT_ONCE = 512
+# The fold keeps a part's start in the low bits of an integer, and a rank above them.
+_START_BITS = 8
+_NO_RANK = 2**30
+_RANK_BUCKETS = 2**15
 
 
 def load_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> dict[bytes, int]:
@@ -48,33 +44,38 @@ def load_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode(
-    documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN
-) -> DataFrame:
-    """Replace `text` by its token `ids`; other columns stay. A null text has no ids.
+def encode(documents: DataFrame, ranks: dict[bytes, int], head_size: int = 1_000_000) -> DataFrame:
+    """Add each text's token `ids`; a null text has none. Special tokens' names are ordinary text.
 
-    Each match of `pattern` is encoded apart, and the names of special tokens are ordinary text.
-    Raises `ValueError` unless every single byte has a rank.
+    At most `head_size` words are broadcast; the result does not depend on that. Raises
+    `ValueError` unless every single byte has a rank.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every byte")
-    others = documents.drop("ids").withColumn("text", utf8())
-    texts = others.select("text", F.struct("*").withField("text", F.lit(0)).alias("given"))
-    given, integers = texts.schema["given"], ArrayType(IntegerType())
-    split = StructType([given]).add("forget", "boolean").add("slots", integers)
-    words = texts.mapInArrow(partial(_split, pattern), split.add("fresh", ArrayType(StringType())))
-
-    fresh = F.col("fresh").cast("array<binary>")
-    folded = words.select(
-        "given",
-        "forget",
-        "slots",
-        _encoded_words(fresh, ranks).alias("encoded"),
-        F.filter(fresh, lambda word: F.length(word) > _LONGEST_FOLDED).alias("unfolded"),
-    )
-    assemble = partial(_assemble, documents.sparkSession.sparkContext.broadcast(ranks))
-    encoded = folded.mapInArrow(assemble, StructType([given]).add("ids", integers))
-    return encoded.select("given.*", "ids").drop("text")
+    split, broadcast = word_splitter(), documents.sparkSession.sparkContext.broadcast
+    frequent = most_frequent(stage(count_items(documents, split, "binary")), head_size)
+    head = frequent.select("item", _encoded_words(F.array("item"), ranks)[0].alias("ids")).toArrow()
+    head_words, head_ids = (broadcast(column.combine_chunks()) for column in head.columns)
+    all_ranks = broadcast(ranks)
+
+    @F.arrow_udf("slots array<int>, rare array<binary>")
+    def looked_up(texts: pa.Array) -> pa.Array:
+        return _look_up(texts, split, head_words.value)
+
+    @F.arrow_udf("array<int>")
+    def assembled(words: pa.Array, folded: pa.Array) -> pa.Array:
+        rare_ids = folded.flatten().cast(head_ids.value.type)
+        if rare_ids.null_count:
+            pairs = zip(words.field("rare").flatten().to_pylist(), rare_ids.to_pylist())
+            merged = [ids or _merge_long(word, all_ranks.value) for word, ids in pairs]
+            rare_ids = pa.array(merged, rare_ids.type)
+        return _assemble(words, rare_ids, head_ids.value)
+
+    words, folded = unused_name(documents, "words"), unused_name(documents, "folded")
+    # Spark cannot plan a Python function of nested lambdas. A one-row generator keeps them apart.
+    fold = F.explode_outer(F.array(_encoded_words(F.col(words)["rare"], ranks)))
+    parts = documents.withColumn(words, looked_up(utf8())).withColumn(folded, fold)
+    return parts.withColumn("ids", assembled(words, folded)).drop(words, folded)
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -101,67 +102,65 @@ def _encoded_words(words: Column, ranks: dict[bytes, int]) -> Column:
     # Spark searches a map entry by entry, so the ranks are dealt out over many tiny maps.
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for token, rank in ranks.items():
-        buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
+        buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank << _START_BITS
 
     def with_table(table: Column) -> Column:
         def rank_of(token: Column) -> Column:
-            return table[F.crc32(token).bitwiseAND(_RANK_BUCKETS - 1)][F.hex(token)]
+            return let(token, lambda t: table[F.crc32(t).bitwiseAND(_RANK_BUCKETS - 1)][F.hex(t)])
 
         def ids_of(word: Column) -> Column:
-            return F.when(rank_of(word).isNotNull(), F.array(rank_of(word))).otherwise(
-                _fold_merges(word, rank_of)
-            )
+            whole = F.shiftright(rank_of(word), _START_BITS)
+            is_short = F.length(word) <= _LONGEST_FOLDED
+            return F.when(whole.isNotNull(), F.array(whole)).when(is_short, _fold(word, rank_of))
 
-        return F.transform(words, lambda w: F.when(F.length(w) <= _LONGEST_FOLDED, ids_of(w)))
+        return F.transform(words, ids_of)
 
     return let(large_literal(buckets, "array<map<string,int>>"), with_table)
 
 
-def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Merge the leftmost of the best-ranked pairs, until no pair has a rank.
+def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """Merge the leftmost of the best-ranked pairs until no pair has a rank, and give the ids.
 
-    The state is the word's parts, with a null at both ends, and the rank of each adjacent pair.
+    The state has an entry for each part of the word and one for its end: the rank of merging with
+    the next part, and below that the start. So the smallest entry is the next merge.
     """
-    size, beyond = F.length(word), F.array(F.lit(None).cast("binary"))
-    places = F.sequence(F.lit(1), size)
-    singles = F.transform(places, lambda place: F.substr(word, place, F.lit(1)))
-    doubles = F.transform(
-        places, lambda place: F.when(place < size, F.substr(word, place, F.lit(2)))
-    )
 
-    def state(parts: Column, pair_ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), pair_ranks.alias("ranks"))
-
-    def merge_at(before: Column, pair: Column) -> Column:
-        parts, ranks = before["parts"], before["ranks"]
-        left, first, second, right = (parts[pair + offset] for offset in (-2, -1, 0, 1))
-        touching = F.array(F.concat(left, first, second), F.concat(first, second, right))
-        return state(
-            F.concat(
-                F.slice(parts, 1, pair - 1),
-                F.array(F.concat(first, second)),
-                F.slice(parts, pair + 2, _LONGEST_FOLDED),
-            ),
-            F.concat(
-                F.slice(ranks, 1, pair - 2),
-                F.transform(touching, rank_of),
-                F.slice(ranks, pair + 2, _LONGEST_FOLDED),
-            ),
-        )
-
-    def merge_best(before: Column, _: Column) -> Column:
-        best = F.array_position(before["ranks"], F.array_min(before["ranks"])).cast("int")
-        return let(best, lambda at: F.when(at.isNull(), before).otherwise(merge_at(before, at)))
-
-    start = state(F.concat(beyond, singles, beyond), F.transform(F.concat(beyond, doubles), rank_of))
-    merged = F.aggregate(places, start, merge_best)["parts"]
-    return F.transform(F.array_compact(merged), rank_of)
+    def start(entry: Column) -> Column:
+        return entry.bitwiseAND(2**_START_BITS - 1)
+
+    def rank_between(begin: Column, end: Column) -> Column:
+        return rank_of(F.substr(word, begin, end - begin))
+
+    def entry(begin: Column, end: Column) -> Column:
+        return F.coalesce(rank_between(begin, end), F.lit(_NO_RANK)).bitwiseOR(begin)
+
+    def without(parts: Column, gone: Column) -> Column:
+        """The state after the part at `gone` has joined the one before it."""
+        before, merged, after, beyond = (start(F.get(parts, gone + n)) for n in (-2, -1, 1, 2))
+        rest = F.array(entry(merged, beyond)), F.slice(parts, gone + 2, _LONGEST_FOLDED)
+        front = F.slice(parts, 1, gone - 2), F.array(entry(before, after))
+        return F.flatten(F.when(gone > 1, F.array(*front, *rest)).otherwise(F.array(*rest)))
+
+    def merge_best(parts: Column, _: Column) -> Column:
+        best = F.array_min(parts)
+        merged = let(F.array_position(parts, best).cast("int"), lambda at: without(parts, at))
+        return F.when(best < _NO_RANK, merged).otherwise(parts)
+
+    def ids(parts: Column) -> Column:
+        def id_of(end: Column, place: Column) -> Column:
+            return F.shiftright(rank_between(start(parts[place]), start(end)), _START_BITS)
+
+        return F.transform(F.slice(parts, 2, _LONGEST_FOLDED), id_of)
+
+    size = F.length(word)
+    places = F.sequence(F.lit(1), size + 1)
+    single_bytes = F.transform(places, lambda at: entry(at, F.when(at < size, at + 2)))
+    # A word that is no token keeps two parts at least.
+    return F.aggregate(F.array_repeat(F.lit(0), size - 2), single_bytes, merge_best, ids)
 
 
 def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """What the fold would give, in n log n steps. Parts are linked by their starts."""
-    if word in ranks:
-        return [ranks[word]]
     size, queue = len(word), []
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
 
@@ -181,52 +180,38 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(following[:size]) if end]
 
 
-class _Slots(dict):
-    """Numbers words in the order in which they first come, and notes those as `fresh`."""
-
-    def __init__(self) -> None:
-        self.fresh, self.chars = [], 0
-
-    def __missing__(self, word: str) -> int:
-        self.fresh.append(word)
-        self.chars += len(word)
-        return self.setdefault(word, len(self))
-
-
-def _split(pattern: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text, the slots of its words and the words that fill new slots."""
-    words_of, slots = regex.compile(pattern).findall, _Slots()
-    for chunk in text_chunks(batches):
-        forget, numbered, fresh = np.zeros(len(chunk), bool), [], []
-        if len(slots) > _REMEMBERED_WORDS or slots.chars > _REMEMBERED_CHARS:
-            forget[0], slots = True, _Slots()
-        for text in chunk["text"].to_pylist():
-            words, slots.fresh = words_of(text.decode(errors="replace")), []
-            numbered.append(np.fromiter(map(slots.__getitem__, words), np.int32, len(words)))
-            fresh.append(slots.fresh)
-        yield pa.record_batch(
-            {
-                "given": chunk["given"],
-                "forget": forget,
-                "slots": pa.array(numbered, pa.list_(pa.int32())),
-                "fresh": pa.array(fresh, pa.list_(pa.string())),
-            }
-        )
-
-
-def _assemble(ranks: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each slot by its word's ids. Rows arrive as `_split` sent them, in the same task."""
-    known = pa.array([], pa.list_(pa.int32()))
-    for batch in batches:
-        cuts = {*range(0, len(batch), _TEXTS_AT_ONCE), *np.flatnonzero(batch["forget"]), len(batch)}
-        for start, end in pairwise(sorted(cuts)):
-            texts = batch.slice(start, end - start)
-            fresh = texts["encoded"].flatten().cast(known.type)
-            if fresh.null_count:
-                long = iter(texts["unfolded"].flatten().to_pylist())
-                filled = [ids or _merge_long(next(long), ranks.value) for ids in fresh.to_pylist()]
-                fresh = pa.array(filled, known.type)
-            known = pa.concat_arrays([fresh] if texts["forget"][0].as_py() else [known, fresh])
-            words, bounds = known.take(texts["slots"].flatten()), texts["slots"].offsets.to_numpy()
-            ids = pa.ListArray.from_arrays(words.offsets.take(bounds - bounds[0]), words.values)
-            yield pa.record_batch({"given": texts["given"], "ids": ids})
+def _look_up(texts: pa.BinaryArray, split: ItemSplitter, head: pa.BinaryArray) -> pa.StructArray:
+    """Each text's distinct `rare` words, and `slots` for all its words.
+
+    A slot is a place in the head or, counted down from -1, among the text's rare words.
+    """
+    chunks, counts = [], [[0]]
+    for chunk in text_chunks([pa.record_batch({"text": texts})]):
+        words, owners = split(chunk["text"])
+        chunks.append(words)
+        counts.append(np.bincount(owners, minlength=len(chunk)))
+    words, bounds = pa.chunked_array(chunks), np.concatenate(counts).cumsum(dtype=np.int32)
+    slots = pc.index_in(words, head).fill_null(-1).to_numpy().copy()
+    missed = np.flatnonzero(slots < 0)
+
+    rare = words.filter(slots < 0).combine_chunks()
+    owners = bounds.searchsorted(missed, side="right") - 1
+    keys = owners * len(rare) + rare.dictionary_encode().indices.to_numpy()
+    _, firsts, which = np.unique(keys, return_index=True, return_inverse=True)
+    rare_bounds = owners[firsts].searchsorted(np.arange(len(bounds))).astype(np.int32)
+    slots[missed] = rare_bounds[owners] - which - 1
+    lists = map(pa.ListArray.from_arrays, (bounds, rare_bounds), (slots, rare.take(firsts)))
+    return pa.StructArray.from_arrays(list(lists), ["slots", "rare"])
+
+
+def _assemble(words: pa.StructArray, rare_ids: pa.Array, head_ids: pa.Array) -> pa.ListArray:
+    """Replace the slots of `_look_up` by their words' ids."""
+    bounds, rare_bounds = (
+        np.append(0, column.value_lengths()).cumsum() for column in words.flatten()
+    )
+    slots = words.field("slots").flatten().to_numpy().copy()
+    missed = np.flatnonzero(slots < 0)
+    owners = bounds.searchsorted(missed, side="right") - 1
+    slots[missed] = len(head_ids) + rare_bounds[owners] - slots[missed] - 1
+    ids = pa.concat_arrays([head_ids, rare_ids]).take(slots)
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`. Inside lambdas, Spark would repeat it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def large_literal(value: list | dict, data_type: str) -> Column:

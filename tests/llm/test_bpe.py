@@ -4,11 +4,14 @@ import random
 import string
 import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from fxspark.llm import bpe
+from fxspark.llm.pretokens import SPLIT_PATTERN, word_splitter
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, text_of
 
 
@@ -18,12 +21,12 @@ def ranks():
 
 
 def library(ranks):
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def assert_round_trip(spark, texts, ranks):
+def assert_round_trip(spark, texts, ranks, **options):
     ids = F.col("ids")
-    encoded = bpe.encode(documents(spark, texts), ranks).withColumns(
+    encoded = bpe.encode(documents(spark, texts), ranks, **options).withColumns(
         {"decoded": bpe.decoded(ids, ranks), "packed": bpe.packed(ids, ranks)}
     )
     assert "- Exchange " not in plan_of(encoded)
@@ -41,7 +44,7 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks):
         *ODD_TEXTS,
         "I'm sure they'll've   gone\n\n  <|endoftext|> 12,345.67  ",
         *(text_of(n, 300, language) for n, language in enumerate(["north", "south", "east"])),
-        *(unit * count for unit in ("a", " ", "=-", "é") for count in (2, 3, 7, 64, 128, 129, 5001)),
+        *(unit * n for unit in ("a", " ", "=-", "é") for n in (2, 3, 7, 64, 128, 129, 5001)),
         *("".join(draw.choices(string.ascii_letters, k=size)) for size in (127, 128, 129, 20_000)),
         *("".join(draw.choices(points, k=200)) for _ in range(40)),
         "".join(f"a{blank}{blank}b" for blank in "\x1c\x1f\x85\xa0\u180e\u200b\u2028"),
@@ -49,10 +52,19 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks):
     assert_round_trip(spark, texts, ranks)
 
 
-def test_forgetting_words_changes_nothing(spark, ranks, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 50)
-    monkeypatch.setattr(bpe, "_TEXTS_AT_ONCE", 2)
-    assert_round_trip(spark, [text_of(n, 60_000) + "z" * 200 for n in range(15)], ranks)
+@pytest.mark.parametrize("head_size", [0, 500])
+def test_the_size_of_the_head_changes_nothing(spark, ranks, head_size):
+    texts = [text_of(n, 60_000) + "z" * 200 for n in range(12)]
+    assert_round_trip(spark, [*ODD_TEXTS, *texts], ranks, head_size=head_size)
+
+
+def test_words_are_the_matches_of_the_pattern():
+    draw, parts = random.Random(1), [*"'''   \n\t\xa0\x00stmdrvleé1½.😀", "re", "ve", "ll"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(50_000)]
+    words, owners = word_splitter()(pa.array(texts).cast(pa.binary()))
+    find = regex.compile(SPLIT_PATTERN).findall
+    matches = [(at, word) for at, text in enumerate(texts) for word in find(text)]
+    assert list(zip(owners.tolist(), words.cast(pa.string()).to_pylist())) == matches
 
 
 def test_a_merge_may_create_a_better_pair_and_a_whole_word_needs_no_merges(spark):
