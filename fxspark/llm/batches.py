@@ -17,6 +17,7 @@ from fxspark.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _CHUNK_BYTES = 2**20
+_PORTION_BYTES = 2**23
 _ROWS_AT_ONCE = 1024
 
 
@@ -31,6 +32,16 @@ def document_function(measure: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(measured, returns)
 
 
+def in_portions(convert: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Convert a batch a few megabytes at a time, and hand back the memory after each."""
+    rows = len(columns[0])
+    step, results = max(rows * _PORTION_BYTES // max(columns[0].nbytes, 1), 1), []
+    for start in range(0, rows, step):
+        results.append(convert(*(column.slice(start, step) for column in columns)))
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(results)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in slices with about a megabyte of `text`. No text is ever cut."""
     for batch in filter(len, batches):

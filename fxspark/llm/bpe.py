@@ -11,15 +11,17 @@ import heapq
 import os
 import zlib
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.llm.batches import text_chunks
+from fxspark.llm.batches import in_portions, text_chunks
 from fxspark.llm.corpus import unused_name
 from fxspark.llm.expressions import large_literal, let
 from fxspark.llm.pretokens import word_splitter
@@ -60,16 +62,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], head_size: int = 1_000
 
     @F.arrow_udf("slots array<int>, rare array<binary>")
     def looked_up(texts: pa.Array) -> pa.Array:
-        return _look_up(texts, split, head_words.value)
+        return in_portions(partial(_look_up, split, head_words.value), texts)
 
     @F.arrow_udf("array<int>")
     def assembled(words: pa.Array, folded: pa.Array) -> pa.Array:
-        rare_ids = folded.flatten().cast(head_ids.value.type)
-        if rare_ids.null_count:
-            pairs = zip(words.field("rare").flatten().to_pylist(), rare_ids.to_pylist())
-            merged = [ids or _merge_long(word, all_ranks.value) for word, ids in pairs]
-            rare_ids = pa.array(merged, rare_ids.type)
-        return _assemble(words, rare_ids, head_ids.value)
+        return in_portions(partial(_assemble, head_ids.value, all_ranks), words, folded)
 
     words, folded = unused_name(documents, "words"), unused_name(documents, "folded")
     # Spark cannot plan a Python function of nested lambdas. A one-row generator keeps them apart.
@@ -180,7 +177,7 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(following[:size]) if end]
 
 
-def _look_up(texts: pa.BinaryArray, split: ItemSplitter, head: pa.BinaryArray) -> pa.StructArray:
+def _look_up(split: ItemSplitter, head: pa.BinaryArray, texts: pa.BinaryArray) -> pa.StructArray:
     """Each text's distinct `rare` words, and `slots` for all its words.
 
     A slot is a place in the head or, counted down from -1, among the text's rare words.
@@ -204,8 +201,16 @@ def _look_up(texts: pa.BinaryArray, split: ItemSplitter, head: pa.BinaryArray) -
     return pa.StructArray.from_arrays(list(lists), ["slots", "rare"])
 
 
-def _assemble(words: pa.StructArray, rare_ids: pa.Array, head_ids: pa.Array) -> pa.ListArray:
-    """Replace the slots of `_look_up` by their words' ids."""
+def _assemble(
+    head_ids: pa.ListArray, ranks: Broadcast, words: pa.StructArray, folded: pa.ListArray
+) -> pa.ListArray:
+    """Replace the slots of `_look_up` by their words' ids, given those of the rare words."""
+    rare_ids = folded.flatten().cast(head_ids.type)
+    if rare_ids.null_count:
+        pairs = zip(words.field("rare").flatten().to_pylist(), rare_ids.to_pylist())
+        merged = [ids or _merge_long(word, ranks.value) for word, ids in pairs]
+        rare_ids = pa.array(merged, head_ids.type)
+
     bounds, rare_bounds = (
         np.append(0, column.value_lengths()).cumsum() for column in words.flatten()
     )

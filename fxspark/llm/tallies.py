@@ -48,3 +48,4 @@ def _tally(items: ItemSplitter, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         by_item = pa.Table.from_struct_array(pa.chunked_array(tallies)).group_by("values", False)
         sums = by_item.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
         yield from sums.rename_columns(["item", "count"]).to_batches()
+    pa.default_memory_pool().release_unused()
