@@ -7,6 +7,7 @@ which Spark splits where a hub makes it skewed. Long chains shrink geometrically
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.llm.corpus import with_aggregate
 from fxspark.workspace import stage
 
 
@@ -33,13 +34,13 @@ def _smallest_around(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     smallest = _smallest_around(_both_ways(edges)).toDF("other", "smallest")
-    return edges.join(smallest, "other").select("node", F.col("smallest").alias("other"))
+    return with_aggregate(edges, smallest, "other").select("node", F.col("smallest").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    linked = edges.join(_smallest_around(edges), "node").select(moved, "smallest")
+    linked = with_aggregate(edges, _smallest_around(edges), "node").select(moved, "smallest")
     return linked.toDF("node", "other").distinct()
 
 

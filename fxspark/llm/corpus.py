@@ -24,6 +24,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def with_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join an aggregate by an integer key back to rows, in a way that lets Spark split hot keys.
+
+    It would not if the join shared the aggregate's partitioning, so the keys are complemented.
+    """
+    name = unused_name(rows, "key")
+    complemented = per_key.withColumn(name, F.bitwise_not(key)).drop(key)
+    return rows.join(complemented, F.bitwise_not(key) == F.col(name)).drop(name)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents with a key that tells all rows apart and is the same on every read."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fxspark.llm.batches import document_function, map_groups
 from fxspark.llm.components import connected_components
-from fxspark.llm.corpus import Corpus
+from fxspark.llm.corpus import Corpus, with_aggregate
 from fxspark.llm.minhash import SKETCH, Similarity
 from fxspark.llm.words import utf8
 from fxspark.workspace import stage
@@ -71,7 +71,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     lengths = postings.groupBy("list").count().where(F.col("count") > 1)
     shared = (
-        postings.join(lengths, "list")
+        with_aggregate(postings, lengths, "list")
         .repartition("node")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "list"))).alias("shared"))
@@ -91,7 +91,7 @@ def _proposals_of_centres(prefixes: DataFrame, similarity: Similarity) -> DataFr
     signatures = prefixes.select("node", "signature")
     matches = F.size(F.array_remove(F.zip_with("signature", "theirs", lambda a, b: a == b), False))
     pairs = (
-        postings.join(postings.groupBy("list").agg(centre), "list")
+        with_aggregate(postings, postings.groupBy("list").agg(centre), "list")
         .where(F.col("node") != F.col("centre"))
         .select("node", "centre")
         .distinct()
@@ -138,10 +138,12 @@ def _tiles(prefixes: DataFrame, components: DataFrame, block_size: int) -> DataF
 
     block = F.when(is_apart, front + drawn(back)).otherwise(drawn(front))
     met = F.sequence(F.lit(0), F.when(is_apart, front).otherwise(front + back) - 1)
-    dealt = postings.join(mixed, "list").select("*", block.alias("block"), F.explode(met))
+    dealt = with_aggregate(postings, mixed, "list").select(
+        "*", block.alias("block"), F.explode(met).alias("met")
+    )
     return dealt.select(
-        F.concat_ws(" ", "list", F.least("block", "col"), F.greatest("block", "col")).alias("tile"),
-        F.when(F.col("block") == F.col("col"), 1).otherwise(2).alias("blocks"),
+        F.concat_ws(" ", "list", F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
+        F.when(F.col("block") == F.col("met"), 1).otherwise(2).alias("blocks"),
         "block",
         "node",
         "component",
@@ -158,7 +160,7 @@ def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> D
     or_alone = F.coalesce("group", "row")
     members = sketches.join(groups, "content", "left").withColumn("group", or_alone)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    return members.join(members.groupBy("group").agg(first), "group").select(
+    return with_aggregate(members, members.groupBy("group").agg(first), "group").select(
         "row",
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
