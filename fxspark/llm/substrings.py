@@ -2,7 +2,8 @@
 
 1. Recompression gives every window of words an anchor symbol, which many windows share.
 2. A window whose anchor occurs only once in the corpus is unique. That settles most of them.
-3. The windows under shared anchors are verified by a 128-bit digest of their words.
+3. The windows under shared anchors are verified by a 128-bit digest of their words. Of
+   equal texts, one stands for all.
 
 Both steps ask what occurs once, not what occurs often. That takes one aggregation, which collapses
 copies before the shuffle, and no join on anchors or digests; so a passage that a third of all
@@ -23,6 +24,7 @@ from fxspark.llm.batches import document_function, text_chunks
 from fxspark.llm.corpus import Corpus
 from fxspark.llm.recompression import window_anchors
 from fxspark.llm.words import covered_by, utf8, word_hashes
+from fxspark.operators.groups import attach
 from fxspark.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,8 +55,14 @@ def without_repeated_passages(documents: DataFrame, window: int = 35) -> DataFra
     settled = _occurring_once(anchors, ["name"], "settled")
 
     # With `doc_id` kept, this join and the last one can share their shuffle of the texts.
-    in_doubt = corpus.with_facts(settled, row=F.col("row"), text=utf8(), settled=F.col("settled"))
-    digests = in_doubt.select("doc_id", "row", "text", "settled").mapInArrow(
+    in_doubt = corpus.with_facts(
+        settled.join(_copies(corpus), "row", "full"),
+        row=F.col("row"),
+        text=utf8(),
+        settled=F.col("settled"),
+        uses=F.coalesce("uses", F.lit(1)),
+    )
+    digests = in_doubt.select("doc_id", "row", "text", "settled", "uses").mapInArrow(
         partial(_digests, window), f"high long, low long, {_WINDOWS}"
     )
     verified = _occurring_once(digests, ["high", "low"], "verified")
@@ -65,9 +73,17 @@ def without_repeated_passages(documents: DataFrame, window: int = 35) -> DataFra
     return corpus.with_facts(unique, **{name: result[name] for name in _RESULT})
 
 
+def _copies(corpus: Corpus) -> DataFrame:
+    """For each row with copies, the number of `uses` that it stands for: all of them, or none."""
+    texts = corpus.select(F.unhex(F.sha2(utf8(), 256)).alias("content"))
+    groups = texts.groupBy("content").agg(F.min("row").alias("first"), F.count("*").alias("size"))
+    uses = F.when(F.col("row") == F.col("first"), F.col("size")).otherwise(0)
+    return attach(texts, groups.where("size > 1"), ["content"]).select("row", uses.alias("uses"))
+
+
 def _occurring_once(occurrences: DataFrame, key: list[str], name: str) -> DataFrame:
     """For each document, the windows whose key has no other use, as first, mask, first, ..."""
-    carried = (F.first(column).alias(column) for column in ("row", "first", "mask"))
+    carried = (F.max(column).alias(column) for column in ("row", "first", "mask"))
     once = occurrences.groupBy(*key).agg(F.sum("uses").alias("uses"), *carried).where("uses = 1")
     return (
         once.repartition("row")
@@ -114,7 +130,7 @@ def _windows_except(count: int, unique: list[int]) -> np.ndarray:
 
 
 def _digests(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batch.filter(batch["uses"].to_numpy() > 0) for batch in batches):
         starts, digests = [], bytearray()
         for text, settled in zip(chunk["text"].to_pylist(), chunk["settled"].to_pylist()):
             words = text.split()
@@ -126,10 +142,10 @@ def _digests(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 for start, end in zip(offsets[doubtful].tolist(), ends.tolist()):
                     digests += xxhash.xxh3_128_digest(spaced[start:end])
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        rows = np.repeat(chunk["row"].to_numpy(), [len(each) for each in starts])
-        ones = np.ones(len(rows), np.int64)
+        counts = [len(each) for each in starts]
+        rows, uses = (np.repeat(chunk[name].to_numpy(), counts) for name in ("row", "uses"))
         yield pa.record_batch(
-            [high, low, rows, np.concatenate(starts), ones, ones],
+            [high, low, rows, np.concatenate(starts), np.ones_like(rows), uses],
             ["high", "low", "row", "first", "mask", "uses"],
         )
 
