@@ -98,8 +98,10 @@ def fit_quality_model(
     )
     passing = measured.where(~F.col("base_failed")).select("doc_id", _features().alias("point"))
     examples = stage(passing.join(verdicts, "doc_id"))
-    lot = F.xxhash64(F.lit(seed), "doc_id", "point")
-    sample = examples.orderBy(lot, "point").limit(sample_size).select("point").collect()
+    # Thinning the examples out first keeps each task from sending a whole sample.
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "point"), F.lit(max(examples.count(), 1)))
+    drawn = examples.where(lot < 2 * sample_size).distinct().orderBy(lot, "point")
+    sample = drawn.limit(sample_size).select("point").collect()
     forest = IsolationForest.grow(np.array([row.point for row in sample]), trees, tree_size, seed)
 
     step = F.ceil(_anomaly_score(forest, F.col("point")) * _SCORE_STEPS)

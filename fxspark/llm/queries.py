@@ -46,7 +46,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
-    measured = stage(quality.with_rule_statistics(_texts(spark, data_dir)))
+    measured = stage(quality.with_rule_statistics(_texts(spark, data_dir)).drop("text"))
     model = quality.fit_quality_model(measured, table(spark, data_dir, "labels"))
     return quality.with_quality_verdict(measured, model).select(
         "doc_id",
