@@ -32,13 +32,21 @@ def document_function(measure: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(measured, returns)
 
 
+def release_memory() -> None:
+    """Hand the memory that this process's allocators hold in reserve back to the system."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_portions(convert: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
-    """Convert a batch a few megabytes at a time, and hand back the memory after each."""
+    """In a task, convert a batch a few megabytes at a time, releasing the memory after each."""
+    # Workers outlive their tasks, and Arrow's usual allocator keeps much of what they have used.
+    pa.set_memory_pool(pa.system_memory_pool())
     rows = len(columns[0])
     step, results = max(rows * _PORTION_BYTES // max(columns[0].nbytes, 1), 1), []
     for start in range(0, rows, step):
         results.append(convert(*(column.slice(start, step) for column in columns)))
-        pa.default_memory_pool().release_unused()
+        release_memory()
     return pa.concat_arrays(results)
 
 

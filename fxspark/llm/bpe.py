@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.llm.batches import in_portions, text_chunks
+from fxspark.llm.batches import in_portions, release_memory, text_chunks
 from fxspark.llm.corpus import unused_name
 from fxspark.llm.expressions import large_literal, let
 from fxspark.llm.pretokens import word_splitter
@@ -54,11 +54,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], head_size: int = 1_000
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every byte")
-    split, broadcast = word_splitter(), documents.sparkSession.sparkContext.broadcast
+    split, all_ranks = word_splitter(), documents.sparkSession.sparkContext.broadcast(ranks)
     frequent = most_frequent(stage(count_items(documents, split, "binary")), head_size)
-    head = frequent.select("item", _encoded_words(F.array("item"), ranks)[0].alias("ids")).toArrow()
-    head_words, head_ids = (broadcast(column.combine_chunks()) for column in head.columns)
-    all_ranks = broadcast(ranks)
+    head_words, head_ids = _broadcast_head(frequent, ranks)
+    release_memory()
 
     @F.arrow_udf("slots array<int>, rare array<binary>")
     def looked_up(texts: pa.Array) -> pa.Array:
@@ -87,6 +86,12 @@ def packed(ids: Column, ranks: dict[bytes, int]) -> Column:
     return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(count)])
 
 
+def _broadcast_head(words: DataFrame, ranks: dict[bytes, int]) -> list[Broadcast]:
+    """The words and their ids, apart, since each step of a task needs only one of them."""
+    head = words.select("item", _encoded_words(F.array("item"), ranks)[0].alias("ids")).toArrow()
+    return [words.sparkSession.sparkContext.broadcast(c.combine_chunks()) for c in head.columns]
+
+
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
     table = large_literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")

@@ -30,7 +30,8 @@ def word_splitter() -> ItemSplitter:
 
 @cache
 def _character_classes() -> np.ndarray:
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(characters), _SIGN, np.uint8)
     for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _BLANK: r"\s+"}.items():
         for run in regex.finditer(pattern, characters):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.llm.batches import text_chunks
+from fxspark.llm.batches import release_memory, text_chunks
 from fxspark.llm.words import utf8
 from fxspark.shipping import ship_with_tasks
 
@@ -48,4 +48,4 @@ def _tally(items: ItemSplitter, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         by_item = pa.Table.from_struct_array(pa.chunked_array(tallies)).group_by("values", False)
         sums = by_item.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
         yield from sums.rename_columns(["item", "count"]).to_batches()
-    pa.default_memory_pool().release_unused()
+    release_memory()
