@@ -6,6 +6,7 @@ arguments: positional ones if they are required, and options if they have a defa
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
@@ -13,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.plans import cataloguing, daily, dashboard, ingest, processing, refresh, reports
-from fxspark.plans.analyses import ANALYSES, run_analysis
+from fxspark.plans.analyses import ANALYSES, run_analysis, save_analysis
 from fxspark.queries.index import QUERIES
 from fxspark.schemas import RATE_PAYLOADS, RAW_RATES
 from fxspark.session import build_session, defaulting, shuffle_size
@@ -127,10 +128,24 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str = "") -
     return _saved(QUERIES[_one_of(QUERIES, name)](spark, data_dir), output_dir)
 
 
-def analysis(spark: SparkSession, name: str, rates_path: str, output_dir: str = "") -> DataFrame:
-    """Run one analysis on a processed table, and optionally save it as Parquet."""
-    result = run_analysis(_one_of(ANALYSES, name), read_processed(spark, rates_path))
-    return _saved(result, output_dir)
+def analysis(
+    spark: SparkSession,
+    name: str,
+    rates_path: str,
+    output_dir: str = "",
+    as_of: date | None = None,
+    since: date | None = None,
+    parameters: str = "{}",
+) -> DataFrame:
+    """Run one analysis on a processed table, and optionally save it as Parquet.
+
+    Parameters other than the two dates come as a JSON object, such as {"currencies": ["USD"]}.
+    """
+    dates = {key: day for key, day in {"as_of": as_of, "since": since}.items() if day}
+    name, given = _one_of(ANALYSES, name), json.loads(parameters) | dates
+    if output_dir:
+        return save_analysis(spark, name, rates_path, output_dir, **given)
+    return run_analysis(name, read_processed(spark, rates_path), **given)
 
 
 def _one_of(names: Collection[str], name: str) -> str:

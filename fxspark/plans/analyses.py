@@ -1,15 +1,17 @@
 """Single analyses by name, straight from a processed table."""
 
+import inspect
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators import (
     correlation,
     dashboard,
     factors,
     forecasting,
+    horizons,
     matrices,
     networks,
     pooled,
@@ -20,13 +22,34 @@ from fxspark.operators import (
     similarity,
     summaries,
 )
-from fxspark.operators.features import analysis_frame, rolling_stats
+from fxspark.operators.features import analysis_frame, calendar_fill, rolling_stats
+from fxspark.operators.quotes import valid_records
+from fxspark.plans.processing import publish_processed
 from fxspark.plans.reports import STANDARD_ANALYSES
+from fxspark.sources import storage
+from fxspark.sources.catalog import DEFAULT_DATABASE
+from fxspark.sources.rates import is_processed
+from fxspark.sources.tables import replace_table
 
 _PROFILE = (analysis_frame, summaries.series_profile)
+_MATRICES = (analysis_frame, matrices.return_matrices)
+
+
+def _forecast(
+    frame: DataFrame,
+    as_of: date,
+    currencies: Sequence[str] = forecasting.WATCHED,
+    weight: float = forecasting.LAST_RATE_WEIGHT,
+) -> DataFrame:
+    return forecasting.next_day_forecast(frame, datetime.combine(as_of, time()), currencies, weight)
+
+
+def _report_figures(frame: DataFrame) -> DataFrame:
+    return summaries.report_summary(frame, summaries.series_profile(frame))
+
 
 # The operators that lead from the processed table to each result.
-ANALYSES: Mapping[str, Sequence[Callable[[DataFrame], DataFrame]]] = {
+ANALYSES: Mapping[str, Sequence[Callable[..., DataFrame]]] = {
     **{name: [analysis] for name, analysis in STANDARD_ANALYSES.items()},
     "summary_stats": [*_PROFILE, summaries.summary_stats],
     "volatility_ranking": [*_PROFILE, summaries.volatility_ranking],
@@ -34,7 +57,15 @@ ANALYSES: Mapping[str, Sequence[Callable[[DataFrame], DataFrame]]] = {
     "risk_levels": [*_PROFILE, dashboard.risk_levels],
     "risk_return_quadrants": [*_PROFILE, dashboard.risk_return_quadrants],
     "rolling_stats_majors": [analysis_frame, rolling_stats],
-    "return_matrices": [analysis_frame, matrices.return_matrices],
+    "next_day_forecast": [analysis_frame, _forecast],
+    "statistical_report": [analysis_frame, _report_figures],
+    "returns_matrix": [analysis_frame, matrices.returns_grid],
+    "return_matrices": _MATRICES,
+    "correlation_matrix": [*_MATRICES, lambda moments: moments.drop("covariance")],
+    "covariance_matrix": [*_MATRICES, lambda moments: moments.drop("correlation")],
+    "trailing_returns": [horizons.trailing_returns],
+    "rates_calendar_fill": [calendar_fill],
+    "quarterly_correlation_drift": [correlation.quarterly_correlation_drift],
     "minimum_risk_portfolio": [analysis_frame, portfolios.minimum_risk_portfolio],
     "diversification_partners": [
         correlation.pair_correlations,
@@ -46,6 +77,8 @@ ANALYSES: Mapping[str, Sequence[Callable[[DataFrame], DataFrame]]] = {
     "dominant_return_factor": [factors.dominant_factor],
     "approx_similar_series": [similarity.similar_series],
     "market_snapshot": [dashboard.market_snapshot],
+    "dashboard_kpis": [dashboard.market_snapshot, dashboard.market_kpis],
+    "dashboard_filter_totals": [dashboard.filter_totals],
     "rate_trends": [dashboard.rate_trends],
     "quarterly_performance": [dashboard.quarterly_performance],
     "daily_market_sentiment": [dashboard.daily_sentiment],
@@ -58,6 +91,63 @@ ANALYSES: Mapping[str, Sequence[Callable[[DataFrame], DataFrame]]] = {
 }
 
 
-def run_analysis(name: str, processed: DataFrame) -> DataFrame:
-    """One of `ANALYSES`. Nothing is cleaned or enriched again."""
-    return reduce(lambda rows, operator: operator(rows), ANALYSES[name], processed)
+def parameters_of(name: str) -> dict[str, inspect.Parameter]:
+    """What an analysis can be given: the parameters of all its operators."""
+    return {each.name: each for operator in ANALYSES[name] for each in _options(operator)}
+
+
+def run_analysis(name: str, processed: DataFrame, **parameters: object) -> DataFrame:
+    """One of `ANALYSES`. Nothing is cleaned or enriched again.
+
+    Each parameter, such as the dates `as_of` and `since`, goes to the operators that take it.
+    One that none takes, or a missing one without a default, raises `ValueError`.
+    """
+    _check_parameters(name, parameters)
+    rows = processed
+    for operator in ANALYSES[name]:
+        taken = parameters.keys() & {each.name for each in _options(operator)}
+        rows = operator(rows, **{key: parameters[key] for key in taken})
+    return rows
+
+
+def save_analysis(
+    spark: SparkSession,
+    name: str,
+    rates_path: str,
+    output_dir: str,
+    database: str = DEFAULT_DATABASE,
+    **parameters: object,
+) -> DataFrame:
+    """Replace `output_dir` with one analysis of a processed table, and return the saved rows.
+
+    The table is only read: an output that overlaps it raises `ValueError`. If `rates_path` holds
+    raw records, their processed table is first published as `<output_dir>_processed`.
+    """
+    _check_parameters(name, parameters)
+    _check_apart(spark, rates_path, output_dir)
+    rates = spark.read.parquet(rates_path)
+    if not is_processed(rates):
+        processed_dir = storage.beside(output_dir, "processed")
+        _check_apart(spark, rates_path, processed_dir)
+        rates = spark.table(publish_processed(valid_records(rates), processed_dir, database))
+    result = run_analysis(name, rates, **parameters)
+    replace_table(result, output_dir)
+    return spark.read.schema(result.schema).parquet(output_dir)
+
+
+def _options(operator: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return list(inspect.signature(operator).parameters.values())[1:]
+
+
+def _check_parameters(name: str, given: Mapping[str, object]) -> None:
+    known = parameters_of(name)
+    if unknown := given.keys() - known.keys():
+        raise ValueError(f"{name} does not take {', '.join(sorted(unknown))}")
+    if missing := {key for key, each in known.items() if each.default is each.empty} - set(given):
+        raise ValueError(f"{name} needs {', '.join(sorted(missing))}")
+
+
+def _check_apart(spark: SparkSession, source: str, output: str) -> None:
+    outer, inner = sorted(f"{storage.qualified(spark, at).rstrip('/')}/" for at in (source, output))
+    if inner.startswith(outer):
+        raise ValueError(f"the output {output} overlaps the input {source}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators import features, segments, sketches, summaries
-from fxspark.plans import reports
+from fxspark.plans import analyses, reports
 from fxspark.queries import inputs
 from fxspark.sources.catalog import scratch_database
 from fxspark.workspace import scratch_dir
@@ -76,6 +76,18 @@ def sql_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def processed_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the processed table, and save from it each currency's trailing returns."""
+    return analyses.save_analysis(
+        spark,
+        "trailing_returns",
+        rates_path=inputs.location(data_dir, "raw_rates"),
+        output_dir=scratch_dir(spark),
+        database=scratch_database(spark),
+        as_of=inputs.AS_OF.date(),
+    )
+
+
 def statistical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all statistical analyses, and give each base's headline figures."""
     return reports.run_statistical_report(

@@ -8,11 +8,13 @@ import pytest
 
 from fxspark import cli
 from fxspark.operators.features import enrich
-from fxspark.plans.analyses import ANALYSES, run_analysis
+from fxspark.plans.analyses import ANALYSES, parameters_of, run_analysis
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition, has_definition
 from tests.comparison import assert_same_rows, run_sql
 
+DEFINED_BY = {"dashboard_kpis": "dashboard_refresh", "trailing_returns": "processed_table_query"}
+
 
 @pytest.fixture(autouse=True)
 def use_the_test_session(spark, monkeypatch):
@@ -50,8 +52,10 @@ def test_analyses_run_on_a_processed_table(spark, sample_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(definition("weekday_effect"), sample_dir))
 
     def check(name):
-        result = run_analysis(name, spark.read.parquet(table)).toArrow()
+        clock = {"as_of": inputs.AS_OF.date()} if "as_of" in parameters_of(name) else {}
+        result = run_analysis(name, spark.read.parquet(table), **clock).toArrow()
         assert len(result) > 0
+        name = DEFINED_BY.get(name, name)
         if has_definition(name):
             assert_same_rows(result, run_sql(definition(name), sample_dir))
 
