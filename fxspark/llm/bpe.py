@@ -3,7 +3,8 @@
 Spark's higher-order functions fold the ranked merges over the bytes of distinct words, looking
 ranks up in a literal map. The corpus's most frequent words are folded once and broadcast. Every
 other word is folded beside the text that holds it. So only the vocabulary is shuffled, never the
-texts, and frequent words and copies cannot pile up anywhere.
+texts, and frequent words and copies cannot pile up anywhere. A text passes through Python once, to
+be split and to have its frequent words looked up, so a task needs a single worker.
 """
 
 import base64
@@ -56,22 +57,17 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], head_size: int = 1_000
         raise ValueError("a byte-level vocabulary needs a rank for every byte")
     split, all_ranks = word_splitter(), documents.sparkSession.sparkContext.broadcast(ranks)
     frequent = most_frequent(stage(count_items(documents, split, "binary")), head_size)
-    head_words, head_ids = _broadcast_head(frequent, ranks)
+    head = _broadcast_head(frequent, ranks)
     release_memory()
 
-    @F.arrow_udf("slots array<int>, rare array<binary>")
+    @F.arrow_udf("runs array<array<int>>, slots array<int>, rare array<binary>")
     def looked_up(texts: pa.Array) -> pa.Array:
-        return in_portions(partial(_look_up, split, head_words.value), texts)
+        return in_portions(partial(_look_up, split, *head.value, all_ranks), texts)
 
-    @F.arrow_udf("array<int>")
-    def assembled(words: pa.Array, folded: pa.Array) -> pa.Array:
-        return in_portions(partial(_assemble, head_ids.value, all_ranks), words, folded)
-
-    words, folded = unused_name(documents, "words"), unused_name(documents, "folded")
-    # Spark cannot plan a Python function of nested lambdas. A one-row generator keeps them apart.
-    fold = F.explode_outer(F.array(_encoded_words(F.col(words)["rare"], ranks)))
-    parts = documents.withColumn(words, looked_up(utf8())).withColumn(folded, fold)
-    return parts.withColumn("ids", assembled(words, folded)).drop(words, folded)
+    parts = unused_name(documents, "parts")
+    # A one-row generator keeps Spark from copying the fold into later filters and functions.
+    ids = F.explode_outer(F.array(_assembled(F.col(parts), ranks)))
+    return documents.withColumn(parts, looked_up(utf8())).withColumn("ids", ids).drop(parts)
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -86,10 +82,22 @@ def packed(ids: Column, ranks: dict[bytes, int]) -> Column:
     return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(count)])
 
 
-def _broadcast_head(words: DataFrame, ranks: dict[bytes, int]) -> list[Broadcast]:
-    """The words and their ids, apart, since each step of a task needs only one of them."""
+def _broadcast_head(words: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+    """Two Arrow arrays: the words and their ids."""
     head = words.select("item", _encoded_words(F.array("item"), ranks)[0].alias("ids")).toArrow()
-    return [words.sparkSession.sparkContext.broadcast(c.combine_chunks()) for c in head.columns]
+    return words.sparkSession.sparkContext.broadcast([c.combine_chunks() for c in head.columns])
+
+
+def _assembled(parts: Column, ranks: dict[bytes, int]) -> Column:
+    """Fold the rare words of `_look_up`, and put their ids between the runs of known ones."""
+
+    def with_rare(folded: Column) -> Column:
+        def extended(run: Column, slot: Column) -> Column:
+            return F.when(slot.isNull(), run).otherwise(F.concat(run, folded[slot]))
+
+        return F.flatten(F.zip_with(parts["runs"], parts["slots"], extended))
+
+    return let(_encoded_words(parts["rare"], ranks), with_rare)
 
 
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
@@ -163,6 +171,8 @@ def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
 
 def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """What the fold would give, in n log n steps. Parts are linked by their starts."""
+    if word in ranks:
+        return [ranks[word]]
     size, queue = len(word), []
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
 
@@ -182,10 +192,16 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(following[:size]) if end]
 
 
-def _look_up(split: ItemSplitter, head: pa.BinaryArray, texts: pa.BinaryArray) -> pa.StructArray:
-    """Each text's distinct `rare` words, and `slots` for all its words.
+def _look_up(
+    split: ItemSplitter,
+    head_words: pa.BinaryArray,
+    head_ids: pa.ListArray,
+    ranks: Broadcast,
+    texts: pa.BinaryArray,
+) -> pa.StructArray:
+    """Each text's distinct `rare` words, and the `runs` of ids before, between and after them.
 
-    A slot is a place in the head or, counted down from -1, among the text's rare words.
+    For each run but the last, `slots` tells which of the rare words follows it.
     """
     chunks, counts = [], [[0]]
     for chunk in text_chunks([pa.record_batch({"text": texts})]):
@@ -193,35 +209,36 @@ def _look_up(split: ItemSplitter, head: pa.BinaryArray, texts: pa.BinaryArray) -
         chunks.append(words)
         counts.append(np.bincount(owners, minlength=len(chunk)))
     words, bounds = pa.chunked_array(chunks), np.concatenate(counts).cumsum(dtype=np.int32)
-    slots = pc.index_in(words, head).fill_null(-1).to_numpy().copy()
-    missed = np.flatnonzero(slots < 0)
+    known = _known_ids(words, head_words, head_ids, ranks)
+    missed = np.flatnonzero(known.is_null())
+    cuts = np.sort(np.concatenate([bounds, missed]))
+    runs = pa.ListArray.from_arrays(known.offsets.take(cuts), known.values)
 
-    rare = words.filter(slots < 0).combine_chunks()
+    rare = words.filter(known.is_null()).combine_chunks()
     owners = bounds.searchsorted(missed, side="right") - 1
     keys = owners * len(rare) + rare.dictionary_encode().indices.to_numpy()
     _, firsts, which = np.unique(keys, return_index=True, return_inverse=True)
-    rare_bounds = owners[firsts].searchsorted(np.arange(len(bounds))).astype(np.int32)
-    slots[missed] = rare_bounds[owners] - which - 1
-    lists = map(pa.ListArray.from_arrays, (bounds, rare_bounds), (slots, rare.take(firsts)))
-    return pa.StructArray.from_arrays(list(lists), ["slots", "rare"])
-
-
-def _assemble(
-    head_ids: pa.ListArray, ranks: Broadcast, words: pa.StructArray, folded: pa.ListArray
+    numbers = np.arange(len(bounds))
+    slot_bounds, rare_bounds = missed.searchsorted(bounds), owners[firsts].searchsorted(numbers)
+    fields = {
+        "runs": (slot_bounds + numbers, runs),
+        "slots": (slot_bounds, (which - rare_bounds[owners]).astype(np.int32)),
+        "rare": (rare_bounds, rare.take(firsts)),
+    }
+    lists = [pa.ListArray.from_arrays(at.astype(np.int32), items) for at, items in fields.values()]
+    return pa.StructArray.from_arrays(lists, list(fields))
+
+
+def _known_ids(
+    words: pa.ChunkedArray, head_words: pa.BinaryArray, head_ids: pa.ListArray, ranks: Broadcast
 ) -> pa.ListArray:
-    """Replace the slots of `_look_up` by their words' ids, given those of the rare words."""
-    rare_ids = folded.flatten().cast(head_ids.type)
-    if rare_ids.null_count:
-        pairs = zip(words.field("rare").flatten().to_pylist(), rare_ids.to_pylist())
-        merged = [ids or _merge_long(word, ranks.value) for word, ids in pairs]
-        rare_ids = pa.array(merged, head_ids.type)
-
-    bounds, rare_bounds = (
-        np.append(0, column.value_lengths()).cumsum() for column in words.flatten()
-    )
-    slots = words.field("slots").flatten().to_numpy().copy()
-    missed = np.flatnonzero(slots < 0)
-    owners = bounds.searchsorted(missed, side="right") - 1
-    slots[missed] = len(head_ids) + rare_bounds[owners] - slots[missed] - 1
-    ids = pa.concat_arrays([head_ids, rare_ids]).take(slots)
-    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+    """The ids of the words that are in the head or too long to fold; null for the others."""
+    places = pc.index_in(words, head_words).combine_chunks()
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_FOLDED).combine_chunks()
+    if not is_long.true_count:
+        return head_ids.take(places)
+    long = words.filter(is_long).combine_chunks().dictionary_encode()
+    merged = [_merge_long(word, ranks.value) for word in long.dictionary.to_pylist()]
+    behind_head = pa.array(long.indices.to_numpy() + len(head_ids), places.type)
+    all_ids = pa.concat_arrays([head_ids, pa.array(merged, head_ids.type)])
+    return all_ids.take(pc.replace_with_mask(places, is_long, behind_head))
