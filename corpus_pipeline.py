@@ -5,17 +5,37 @@ last return the columns that they were given, with `n_chars` following the text.
 rows and empty tables are treated as each stage's operator describes.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm import bpe, language, mixing
+from fxspark.llm.memory import trim_jvm
 from fxspark.llm.near_duplicates import with_duplicate_groups
 from fxspark.llm.personal_data import redacted, with_personal_data
 from fxspark.llm.queries import table
 from fxspark.llm.words import word_count
 from fxspark.workspace import scratch_dir, stage, staging_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _trimming(apply: Stage) -> Stage:
+    """Release what earlier jobs left in the session's JVM, before and after a stage is prepared."""
+
+    @wraps(apply)
+    def trimmed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        trim_jvm(spark)
+        result = apply(spark, docs, sf_dir)
+        trim_jvm(spark)
+        return result
+
+    return trimmed
+
 
+@_trimming
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, and fill in `lang` where it is null.
 
@@ -26,11 +46,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _restored(judged.where("accepted"), lang=lang)
 
 
+@_trimming
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of five-word shingles."""
     return _restored(with_duplicate_groups(_set_aside(docs)).where("kept"))
 
 
+@_trimming
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each span of personal data by the name of its kind. No document goes."""
     marked = with_personal_data(_set_aside(docs))
@@ -38,6 +60,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _restored(cleaned, n_chars=_length_if(F.size("spans") > 0))
 
 
+@_trimming
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents, up to three times, until the sources weigh 1, 2 and 3 in turn.
 
@@ -49,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _restored(mixing.apply_mix(planned), n_chars=_length_if(is_cut))
 
 
+@_trimming
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token `ids`, their number, and a digest of what they decode to."""
     ranks = bpe.load_ranks()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fxspark.llm.batches import in_portions, release_memory, text_chunks
 from fxspark.llm.corpus import unused_name
 from fxspark.llm.expressions import large_literal, let
+from fxspark.llm.memory import trim_jvm
 from fxspark.llm.pretokens import word_splitter
 from fxspark.llm.tallies import ItemSplitter, count_items, most_frequent
 from fxspark.llm.words import utf8
@@ -59,6 +60,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], head_size: int = 1_000
     frequent = most_frequent(stage(count_items(documents, split, "binary")), head_size)
     head = _broadcast_head(frequent, ranks)
     release_memory()
+    trim_jvm(documents.sparkSession)
 
     @F.arrow_udf("runs array<array<int>>, slots array<int>, rare array<binary>")
     def looked_up(texts: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.llm.corpus import with_aggregate
+from fxspark.llm.memory import trim_jvm
 from fxspark.workspace import stage
 
 
@@ -20,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stage(ends.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
+    trim_jvm(edges.sparkSession)
     return edges.toDF("node", "component")
 
 
