@@ -30,6 +30,7 @@ def assert_round_trip(spark, texts, ranks, **options):
         {"decoded": bpe.decoded(ids, ranks), "packed": bpe.packed(ids, ranks)}
     )
     assert "- Exchange " not in plan_of(encoded)
+    assert plan_of(encoded).count("- ArrowEvalPython ") == 1
     encode = library(ranks).encode_ordinary
     for row, text in zip(by_id(encoded), texts, strict=True):
         assert row["ids"] == encode(text or "")
