@@ -3,7 +3,8 @@
 A source's budget is some whole epochs and a remainder. Hashed keys put its documents in a random
 order, and the remainder is cut from the front of that order. The key space is divided into
 ranges, which are sorted apart and chained by prefix sums over their totals, so even the largest
-source is spread over all tasks.
+source is spread over all tasks. Only keys and sizes are sorted: a document learns its share by
+comparing its key with the one at which its source is cut.
 """
 
 from collections.abc import Sequence
@@ -52,33 +53,34 @@ def plan_mix(
     target, and at most one of its rows is cut.
 
     The order of a source follows from `seed` and the `identity` columns, so reruns agree under
-    any partitioning. Null is a source like any other, and a null size is 0. A source without a
-    positive weight gives nothing. Repeated rows count separately and stand side by side.
+    any partitioning. Null is a source like any other, and a null or negative size is 0. A source
+    without a positive weight gives nothing. Repeated rows count separately and stand side by
+    side; however many they are, no task gathers them.
     """
-    added = ("source_size", "target", "taken")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = (_RANGES_PER_TASK * tasks).bit_length()
+    added, key, size = ("source_size", "target", "taken"), F.col("key"), F.col("size")
     keyed = rows.drop(*added).select(
         F.struct("*").alias("given"),
         _origin(),
-        F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), *identity, "size").alias("key"),
     )
-    keyed = keyed.withColumn("range", F.shiftright("key", 64 - range_bits))
+    runs = stage(keyed.groupBy("origin", "key").agg(F.sum(size).alias("size")))
+    sources = runs.groupBy("origin").agg(F.sum(size).alias("source_size"))
+    targets = _with_targets(sources, weights, share, max_epochs)
+    # Staged, their size is known: few are broadcast, and many are joined with skew splitting.
+    placed = keyed.join(stage(_with_cuts(targets, runs)), "origin")
 
-    totals = stage(keyed.groupBy("origin", "range").agg(F.sum("size").alias("range_size")))
-    sources = totals.groupBy("origin").agg(F.sum("range_size").alias("source_size"))
-    ranges = totals.withColumn(
-        "range_start", _sum_before("range_size", Window.partitionBy("origin").orderBy("range"))
-    ).join(_with_targets(sources, weights, share, max_epochs), "origin")
+    def planned(part: DataFrame, in_last_epoch: Column) -> DataFrame:
+        taken = F.col("epochs") * size + in_last_epoch
+        return part.withColumn("taken", taken).select("given.*", *added)
 
-    in_range = Window.partitionBy("origin", "range").orderBy("key")
-    start = F.col("range_start") + _sum_before("size", in_range)
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least(F.greatest(budget % epoch - start, F.lit(0)), F.col("size"))
-    taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
-    planned = keyed.join(ranges, ["origin", "range"]).withColumn("taken", taken)
-    return planned.select("given.*", *added)
+    # The rows that share the cut's key are told apart by where they lie, a range for each task.
+    is_on_cut = key.eqNullSafe(F.col("cut_key"))
+    numbered = stage(placed.where(is_on_cut).withColumn("key", F.monotonically_increasing_id()))
+    left = F.greatest(F.col("left_at_cut") - F.col("start"), F.lit(0))
+    on_cut = planned(_with_starts(numbered, _ROW_BITS), F.least(left, size))
+    others = planned(placed.where(~is_on_cut), F.when(key < F.col("cut_key"), size).otherwise(0))
+    return others.union(on_cut)
 
 
 def apply_mix(planned: DataFrame) -> DataFrame:
@@ -112,6 +114,31 @@ def _sum_before(name: str, order: WindowSpec) -> Column:
     return F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
 
 
+def _with_starts(rows: DataFrame, low_bits: int) -> DataFrame:
+    """Add `start`, the sizes under a source's smaller keys. A range's keys differ in `low_bits`."""
+    ranged = rows.withColumn("range", F.shiftright("key", low_bits))
+    totals = ranged.groupBy("origin", "range").agg(F.sum("size").alias("size"))
+    earlier = _sum_before("size", Window.partitionBy("origin").orderBy("range")).alias("earlier")
+    within = _sum_before("size", Window.partitionBy("origin", "range").orderBy("key"))
+    chained = ranged.join(totals.select("origin", "range", earlier), ["origin", "range"])
+    return chained.withColumn("start", F.col("earlier") + within)
+
+
+def _with_cuts(targets: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add each source's whole `epochs`, the `cut_key` where the rest ends, and `left_at_cut`."""
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    started = _with_starts(runs, 64 - (_RANGES_PER_TASK * tasks).bit_length())
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    left = budget % epoch - F.col("start")
+    cuts = (
+        started.join(targets, "origin")
+        .where((left >= 0) & (left < F.col("size")))
+        .select("origin", F.col("key").alias("cut_key"), left.alias("left_at_cut"))
+    )
+    epochs = F.call_function("div", budget, epoch)
+    return targets.withColumn("epochs", epochs).join(cuts, "origin", "left")
+
+
 def _with_targets(
     sources: DataFrame, weights: DataFrame, share: float, max_epochs: int
 ) -> DataFrame:

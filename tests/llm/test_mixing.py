@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxspark.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from fxspark.llm.words import word_count
+from fxspark.session import defaulting
 from tests.llm.corpora import by_id, documents, plan_of, text_of, words_of
 
 SIZED = "doc_id long, source string, size long"
@@ -47,6 +48,26 @@ def test_sources_without_weight_give_nothing_and_repeated_rows_count_apart(spark
     assert {(row.target, row.taken) for row in planned if row.source != "a"} == {(0, 0)}
 
 
+def test_a_budget_ends_exactly_among_equal_rows_of_many_partitions(spark):
+    source = F.when(F.col("id") % 3 == 0, "equal").otherwise("other").alias("source")
+    doc_id = F.when(F.col("id") % 3 != 0, F.col("id")).alias("doc_id")
+    rows = spark.range(0, 9000, numPartitions=7).select(doc_id, source, F.lit(7).alias("size"))
+    weights = spark.createDataFrame([("equal", 3.0), ("other", 4.0)], WEIGHTS)
+    # Three sevenths of 63,000 words are one epoch of 21,000, then 857 rows and one word.
+    equal = plan_mix(rows, weights).where("source = 'equal'")
+    assert dict(equal.groupBy("taken").count().collect()) == {14: 857, 8: 1, 7: 2142}
+
+
+def test_too_many_sources_to_broadcast_give_the_same_plan(spark):
+    rows = [(n, f"s{n % 5}" if n % 7 else None, n % 11 - 1) for n in range(200)]
+    sized = spark.createDataFrame(rows, SIZED)
+    weights = cyclic_weights(sized)
+    with defaulting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = by_id(plan_mix(sized, weights))
+    assert joined == by_id(plan_mix(sized, weights)) and len(joined) == len(rows)
+    assert {row["taken"] for row in joined if row["size"] <= 0} == {0}
+
+
 def test_the_mix_holds_exactly_the_words_taken(spark):
     texts = [f"\n {text_of(n, 30)}\tend\n" for n in range(40)] + [text_of(1, 60_000), None, ""]
     rows = documents(spark, texts, source=["a"] * 40 + ["b"] * 3).withColumn("size", word_count())
