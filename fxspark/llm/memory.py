@@ -1,10 +1,23 @@
-"""Keeping a long-lived session small between operators that run many jobs."""
+"""Keeping a long-lived session and its executors small while operators run many jobs."""
 
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from fxspark.session import defaulting
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python gets a few megabytes at a time, unless the session chose a size.
+
+    A batch and its result are each held several times over, in the worker and beside the JVM's
+    heap, where Spark can neither count nor spill them.
+    """
+    return defaulting(spark, _SMALL_BATCHES)
+
 
 def trim_jvm(spark: SparkSession) -> bool:
     """Hand back the native memory that the session's JVM has freed but still holds.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fxspark.llm.batches import document_function, map_groups
 from fxspark.llm.components import connected_components
 from fxspark.llm.corpus import Corpus, with_aggregate
+from fxspark.llm.memory import small_batches
 from fxspark.llm.minhash import SKETCH, Similarity
 from fxspark.llm.words import utf8
 from fxspark.workspace import stage
@@ -35,12 +36,21 @@ def with_duplicate_groups(
     """
     corpus = Corpus.of(documents)
     sketch = document_function(similarity.sketch, SKETCH)(utf8()).alias("sketch")
-    sketches = stage(corpus.select("doc_id", sketch).select("row", "doc_id", "sketch.*"))
-    nodes = stage(
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("content", "n_shingles")
-        .agg(F.min("row").alias("node"), F.first("signature").alias("signature"))
-    )
+    with small_batches(documents.sparkSession):
+        sketches = stage(corpus.select("doc_id", sketch).select("row", "doc_id", "sketch.*"))
+        nodes = stage(
+            sketches.where(F.col("n_shingles") > 0)
+            .groupBy("content", "n_shingles")
+            .agg(F.min("row").alias("node"), F.first("signature").alias("signature"))
+        )
+        components = _components(corpus, nodes, similarity, block_size)
+    return corpus.with_facts(_verdicts(sketches, nodes, components))
+
+
+def _components(
+    corpus: Corpus, nodes: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Each linked node with its `component`, by the links to centres and then those in tiles."""
     prefixes = stage(_prefixes(nodes, similarity))
     shingles = document_function(similarity.shingles, "binary")("text").alias("shingles")
     texts = corpus.select(utf8()).toDF("node", "text").join(prefixes, "node", "left_semi")
@@ -54,9 +64,7 @@ def with_duplicate_groups(
     tiles = _tiles(prefixes, stars, block_size)
     proposal = "tile string, node long, component long, partners array<long>"
     other_links = confirm(map_groups(tiles, ["tile"], similarity.proposals, proposal))
-    return corpus.with_facts(
-        _verdicts(sketches, nodes, connected_components(stars.union(other_links)))
-    )
+    return connected_components(stars.union(other_links))
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,13 +1,33 @@
-"""Trimming the session's JVM."""
+"""Trimming the session's JVM, and bounding the batches that Python gets."""
 
 import platform
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from fxspark.llm.memory import trim_jvm
+from fxspark.llm.memory import small_batches, trim_jvm
 
 
 @pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's arenas can be trimmed")
 def test_the_jvm_accepts_the_command_and_keeps_working(spark):
     assert trim_jvm(spark)
     assert spark.range(3).count() == 3
+
+
+def test_batches_are_small_within_the_block_only(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def largest_batches():
+        texts = spark.range(0, 200, 1, 1).select(F.rpad("id", 100_000, "x").alias("text"))
+        ways = texts.select(batch_bytes("text")), texts.mapInArrow(sizes, "bytes long")
+        return [max(way.collect())[0] for way in ways]
+
+    with small_batches(spark):
+        assert max(largest_batches()) < 5 * 2**20
+    assert min(largest_batches()) > 15 * 2**20
