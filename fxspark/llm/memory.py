@@ -20,12 +20,14 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def trim_jvm(spark: SparkSession) -> bool:
-    """Hand back the native memory that the session's JVM has freed but still holds.
+    """Hand back the memory that the session's JVM no longer uses but still holds.
 
-    Its hundreds of threads leave freed blocks in the C allocator's arenas, where they count against
-    a container's limit. Tells whether the JVM has the diagnostic command; if not, nothing happens.
+    A full collection shrinks its heap, and lets Spark drop the shuffles and broadcasts of finished
+    jobs. Its hundreds of threads also leave freed blocks in the C allocator's arenas, where they
+    count against a container's limit. Tells whether the JVM has the command that returns those.
     """
     jvm = spark._jvm
+    jvm.java.lang.System.gc()
     arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
     arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
     arguments[1] = "systemTrimNativeHeap"
