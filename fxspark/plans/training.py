@@ -13,6 +13,7 @@ from fxspark.operators.models import (
     monthly_risk,
     volatility_examples,
 )
+from fxspark.session import SORTED_SPLITS, defaulting
 from fxspark.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,8 @@ class Evaluation:
 
 def train_volatility_model(processed: DataFrame, split: date) -> Evaluation:
     """Train on labels known before `split`; score quotes from it on by mean absolute error."""
-    examples = stage(volatility_examples(processed).where(F.col("label_date").isNotNull()))
+    with defaulting(processed.sparkSession, SORTED_SPLITS):
+        examples = stage(volatility_examples(processed).where(F.col("label_date").isNotNull()))
     model = VolatilityModel.fit(examples.where(F.col("label_date") < split))
     predictions = model.predict(examples.where(F.col("trade_date") >= split))
     forecasts = ("predicted_volatility", "volatility_30d")
@@ -46,7 +48,8 @@ def train_volatility_model(processed: DataFrame, split: date) -> Evaluation:
 
 def train_risk_classifier(processed: DataFrame, split: date) -> Evaluation:
     """Train on the months before that of `split`; score the others by accuracy."""
-    months = materialize(monthly_risk(processed))
+    with defaulting(processed.sparkSession, SORTED_SPLITS):
+        months = materialize(monthly_risk(processed))
     is_past = F.col("next_month") < split.replace(day=1)
     model = RiskLevelModel.fit(months.where(is_past))
     held_out = model.predict(months.where(~is_past))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark import schemas
 from fxspark.operators import features
 from fxspark.operators.quotes import latest_quotes, valid_records
+from fxspark.partitioning import spread
 from fxspark.sources.tables import read_table, stream_table
 
 TABLES = {
@@ -48,14 +49,19 @@ def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_quotes(valid(spark, data_dir))
 
 
+def series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes, partitioned for windows over their series."""
+    return spread(quotes(spark, data_dir), *schemas.SERIES)
+
+
 def averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes with both moving averages."""
-    return features.with_moving_averages(quotes(spark, data_dir))
+    return features.with_moving_averages(series(spark, data_dir))
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes with their returns."""
-    return features.with_daily_return(quotes(spark, data_dir))
+    return features.with_daily_return(series(spark, data_dir))
 
 
 def recent_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ FILE_SPLITS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "64k",
 }
+# For tasks that sort all the rates they read: such a split takes about 250 MB in the sorter.
+SORTED_SPLITS = {**FILE_SPLITS, "spark.sql.files.maxPartitionBytes": "12m"}
 
 _RUNTIME_DEFAULTS = {
     **FILE_SPLITS,
@@ -29,7 +31,7 @@ _STARTUP_SETTINGS = {
 # Rates take about four times as many bytes in a shuffle as in Parquet.
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
 # Beyond this, tracking the partitions costs more than letting their sorts spill.
-_MAX_PARTITIONS = 500_000
+MAX_PARTITIONS = 500_000
 
 
 def build_session(
@@ -48,7 +50,7 @@ def build_session(
 def shuffle_size(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """The setting that gives every core work and keeps shuffle partitions small enough to sort."""
     count = max(input_bytes // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": str(min(count, _MAX_PARTITIONS))}
+    return {"spark.sql.shuffle.partitions": str(min(count, MAX_PARTITIONS))}
 
 
 @contextmanager
