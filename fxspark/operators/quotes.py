@@ -1,15 +1,24 @@
 """From dirty, repeated raw records to one quote per base, target and date."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.measures import is_finite
 from fxspark.functions.parsing import strict_date
+from fxspark.partitioning import spread
 from fxspark.schemas import BASE, QUOTE, SERIES, TARGET
+from fxspark.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
+# Records that a task compares at a time before a merge, about 20 MB of them.
+_PORTION = 500_000
 
 
 def with_verdict(records: DataFrame) -> DataFrame:
@@ -102,31 +111,59 @@ def changed_observations(known: DataFrame, valid: DataFrame) -> DataFrame:
     return widened.where(~F.col("is_known")).drop("is_known")
 
 
-def changed_quotes(stored: DataFrame, changes: DataFrame, merge: int) -> DataFrame:
-    """The quotes whose winning record `changes` replace, each with its `merge_action`.
+def merged_quotes(stored: DataFrame, changes: DataFrame, merge: int) -> DataFrame:
+    """All quotes after `changes`; `is_new` marks those whose winning record was replaced.
 
-    `changed_in` becomes `merge`, unless only the time is new. One aggregation over the union
-    replaces deduplicating the changes and an outer join.
+    These get their `merge_action`, and `changed_in` becomes `merge` unless only the time is new.
+    One aggregation over the union replaces deduplicating the changes and an outer join. A base's
+    week crosses the shuffle together, since its records share most of their bytes.
     """
     columns = (*QUOTE, "exchange_rate", "ingested_at")
-    both = stored.select(*columns, "changed_in", F.lit(True).alias("is_stored")).unionByName(
-        changes.select(*columns), allowMissingColumns=True
+    known = stored.select(*columns, "merge_action", "changed_in", F.lit(True).alias("is_stored"))
+    offered = changes.select(*columns)
+    both = known.unionByName(
+        offered.mapInArrow(_local_winners, offered.schema), allowMissingColumns=True
     )
     won = per_quote(
-        both,
+        spread(both.withColumn("week", F.trunc("trade_date", "week")), BASE, "week"),
         winner().alias("after"),
         winner(F.col("is_stored")).alias("before"),
-        F.max("changed_in").alias("changed_in"),
+        *(F.max(name).alias(name) for name in ("merge_action", "changed_in")),
+        by=[F.col("week")],
     )
+    is_new = ~F.col("before").eqNullSafe(F.col("after"))
     action = (
         F.when(F.col("before").isNull(), INSERTED)
         .when(F.col("before.exchange_rate") != F.col("after.exchange_rate"), UPDATED)
         .otherwise(UNCHANGED)
     )
-    return won.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+    return won.select(
         *QUOTE,
         "after.exchange_rate",
         "after.ingested_at",
-        action.alias("merge_action"),
+        F.when(is_new, action).otherwise(F.col("merge_action")).alias("merge_action"),
         F.when(action == UNCHANGED, F.col("changed_in")).otherwise(merge).alias("changed_in"),
+        is_new.alias("is_new"),
     )
+
+
+def _local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the records that lose within their portion, so a quote's copies cannot flood a task."""
+    keys = (BASE, "trade_date", TARGET)
+    order = [(name, "descending") for name in (*keys, "ingested_at", "exchange_rate")]
+    for portion in _portions(batches):
+        records = portion.sort_by(order)
+        differs = reduce(pc.or_, (pc.not_equal(records[k][1:], records[k][:-1]) for k in keys))
+        yield records.filter(pa.concat_arrays([pa.array([True]), differs]))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= _PORTION:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, count = [], 0
+    if count:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fxspark.functions.calendar import in_months, trade_month
 from fxspark.operators.features import enrich
 from fxspark.operators.incremental import affected_months, enrich_months
-from fxspark.operators.quotes import UNCHANGED, changed_quotes, valid_records
-from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, QUOTE, SERIES
+from fxspark.operators.quotes import UNCHANGED, merged_quotes, valid_records
+from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, SERIES
 from fxspark.sources import storage
 from fxspark.sources.journal import JournaledTable
 from fxspark.sources.tables import in_months_of, months_in, read_table_or_empty, replace_months
@@ -41,12 +41,12 @@ def upsert_rates(records: DataFrame, history_dir: str) -> DataFrame:
     merge = last._replace(number=last.number + 1)
     merge.record(spark, _merges(history_dir))
 
-    def news(stored: DataFrame) -> DataFrame:
+    def merged(stored: DataFrame) -> DataFrame:
         touched = stored.where(in_months_of(changes, history_dir))
-        return changed_quotes(touched, changes, merge.number).withColumns(trade_month())
+        return merged_quotes(touched, changes, merge.number).withColumns(trade_month())
 
     history = JournaledTable(spark, history_dir, HISTORY)
-    history.upsert(news, QUOTE)
+    history.rewrite(merged)
     action = F.when(F.col("changed_in") == merge.number, F.col("merge_action")).otherwise(UNCHANGED)
     return history.read().withColumn("merge_action", action).drop("changed_in", *MONTH)
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.functions.calendar import in_months
 from fxspark.schemas import MONTH, column_names
+from fxspark.session import SORTED_SPLITS, defaulting
 from fxspark.sources import storage
-from fxspark.sources.tables import months_in, months_of, read_table_or_empty
+from fxspark.sources.tables import COMPRESSION, months_in, months_of, read_table_or_empty
 from fxspark.workspace import stage, staging_scope
 
 OnUpdate = Callable[[DataFrame, list[date]], None]
@@ -59,14 +60,29 @@ class JournaledTable:
                 others = stored.where(in_months(months)).join(changed, list(key), "anti")
                 self._replace(others.unionByName(changed))
 
+    def rewrite(self, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the months in which `merged(current rows)` marks some row as `is_new`.
+
+        It must give those months whole. Unlike `upsert`, this needs no join and no shuffle.
+        """
+        self._recover()
+        rows = merged(self.read())
+        if not storage.exists(self.spark, self.location) and not self.on_update:
+            self._replace(rows, rebalance=False)
+            return
+        with staging_scope(), defaulting(self.spark, SORTED_SPLITS):
+            rows = stage(rows, COMPRESSION)
+            if months := months_of(rows.where("is_new")):
+                self._replace(rows.where(in_months(months)), rebalance=False)
+
     def _recover(self) -> None:
         if storage.size(self.spark, self._pending_flag):
             self._apply_journal()
 
-    def _replace(self, rows: DataFrame) -> None:
+    def _replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """A first write can lose nothing, and needs the journal only to repeat `on_update`."""
         rows = rows.select(*column_names(self.schema))
-        if self.partition_by:
+        if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if storage.exists(self.spark, self.location) or self.on_update:
             self._write(rows, self._journal, "static")
@@ -86,7 +102,8 @@ class JournaledTable:
 
     def _apply_journal(self) -> None:
         rows = read_table_or_empty(self.spark, self._journal, self.schema)
-        self._write(rows, self.location, "dynamic")
+        with defaulting(self.spark, SORTED_SPLITS):
+            self._write(rows, self.location, "dynamic")
         if self.on_update:
             with staging_scope():
                 self.on_update(self.read(), months_in(self.spark, self._journal))
@@ -94,4 +111,4 @@ class JournaledTable:
 
     def _write(self, rows: DataFrame, location: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(location)
+        writer.partitionBy(*self.partition_by).parquet(location, compression=COMPRESSION)

@@ -13,6 +13,9 @@ from fxspark.functions.calendar import month_number, month_start
 from fxspark.schemas import MONTH, column_names
 from fxspark.sources import storage
 
+# The codec of the monthly tables.
+COMPRESSION = "zstd"
+
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder. Declaring the schema saves a pass over the footers."""

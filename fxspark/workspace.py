@@ -45,12 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: readers can prune it, and the planner knows its size."""
     location = scratch_dir(rows.sparkSession)
     if scope := _scope.get():
         scope.callback(storage.remove, rows.sparkSession, location)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

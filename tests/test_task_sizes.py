@@ -1,17 +1,22 @@
 """More input makes more tasks, not larger ones, and rows cross no shuffle that they can skip."""
 
 import re
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fxspark import partitioning
+from fxspark.operators import quotes
 from fxspark.queries import inputs
+from fxspark.queries.definitions import definition
+from fxspark.queries.index import QUERIES
 from fxspark.schemas import RAW_RATES, SERIES
 from fxspark.sources import storage
 from fxspark.workspace import cached, materialize
 from tests import market
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -32,6 +37,30 @@ def many_tasks(spark, awkward_dir, monkeypatch):
     return tasks
 
 
+@pytest.fixture
+def writes(monkeypatch, plan_of):
+    """The plans of the Parquet tables that have been written so far."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def checked(spark, name, data_dir):
+    """A query's result, which is first compared with its definition."""
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result.select("*"), run_sql(definition(name), data_dir))
+    return result
+
+
+def shuffles(*plans):
+    return sum(len(re.findall(r"\bExchange ", plan)) for plan in plans)
+
+
 def test_series_are_spread_by_the_size_of_their_input(spark, awkward_dir, many_tasks):
     rates = inputs.volatilities(spark, awkward_dir)
     tasks = rates.select(*SERIES, F.spark_partition_id()).distinct()
@@ -54,3 +83,19 @@ def test_rows_of_unknown_size_take_few_tasks(spark, many_tasks):
 
     assert spread.rdd.getNumPartitions() < many_tasks
     assert_same_rows(spread, records)
+
+
+def test_a_merge_shuffles_once_and_joins_nothing(spark, awkward_dir, writes):
+    checked(spark, "rates_upsert", awkward_dir)
+    assert shuffles(*writes) == 2 and "Join" not in "".join(writes)
+
+
+def test_copies_collapse_before_a_merge_shuffles_them(spark, monkeypatch):
+    day, early, late = date(2023, 1, 2), datetime(2023, 1, 2), datetime(2023, 1, 3)
+    offers = [(9.0, None), (8.0, early), (2.0, late), (1.0, late)] * 5
+    rows = [(day.isoformat(), "EUR", "USD", rate, 2023, 1, seen) for rate, seen in offers]
+    records = quotes.valid_records(market.frame(spark, rows, RAW_RATES)).toArrow()
+    monkeypatch.setattr(quotes, "_PORTION", 8)
+    kept = quotes._local_winners(records.combine_chunks().to_batches(4))
+
+    assert [batch["exchange_rate"].to_pylist() for batch in kept] == [[2.0]] * 3
