@@ -14,6 +14,7 @@ from fxspark.functions.calendar import in_months, trade_month
 from fxspark.operators.features import enrich
 from fxspark.operators.incremental import affected_months, enrich_months
 from fxspark.operators.quotes import UNCHANGED, merged_quotes, valid_records
+from fxspark.partitioning import spread
 from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, SERIES
 from fxspark.sources import storage
 from fxspark.sources.journal import JournaledTable
@@ -54,9 +55,9 @@ def upsert_rates(records: DataFrame, history_dir: str) -> DataFrame:
 def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str) -> DataFrame:
     """Merge records into the history and bring the processed table in line with it.
 
-    Only the series with new or revised quotes are enriched again, and only the months that these
-    reach are replaced, yet the table equals a full rebuild. A table that has data but does not
-    follow this history is refused. Returns the table's rows.
+    Only the months that new or revised quotes reach are replaced, and unless most series there
+    have such quotes, only these series are enriched again. Yet the table equals a full rebuild.
+    A table that has data but does not follow this history is refused. Returns the table's rows.
     """
     spark = records.sparkSession
     begun_dir, applied_dir = (f"{processed_dir}/_follows/{step}" for step in ("begun", "applied"))
@@ -73,7 +74,8 @@ def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str)
     if applied:
         _catch_up(spark, history_dir, processed_dir, applied.number, is_intact=begun == applied)
     else:
-        replace_months(enrich(read_table_or_empty(spark, history_dir, HISTORY)), processed_dir)
+        history = read_table_or_empty(spark, history_dir, HISTORY)
+        replace_months(enrich(spread(history, *SERIES)), processed_dir, rebalance=False)
     version.record(spark, applied_dir)
     return read_refreshed(spark, processed_dir)
 
@@ -98,7 +100,10 @@ def _has_reached(spark: SparkSession, history_dir: str, version: Version | None)
 def _catch_up(
     spark: SparkSession, history_dir: str, processed_dir: str, applied: int, is_intact: bool
 ) -> None:
-    """Apply the later merges. A stop may have cost whole months; then no row is copied."""
+    """Apply the later merges. A stop may have cost whole months; then no row is copied.
+
+    Nor is any when most series have changed: picking out the others costs more than it saves.
+    """
     history = read_table_or_empty(spark, history_dir, HISTORY)
     is_change = F.col("changed_in") > applied
     with staging_scope():
@@ -108,8 +113,10 @@ def _catch_up(
         log.info("replacing %d months of %s", len(months), processed_dir)
         if not months:
             return
-        rows = enrich_months(changed if is_intact else history, months)
-        if is_intact:
+        quoted = history.where(in_months(months)).select(*SERIES).distinct()
+        if is_intact and 2 * series.count() <= quoted.count():
             present = read_refreshed(spark, processed_dir).where(in_months(months))
-            rows = rows.unionByName(present.join(series, list(SERIES), "anti"))
-        replace_months(rows, processed_dir)
+            others = present.join(series, list(SERIES), "anti")
+            replace_months(enrich_months(changed, months).unionByName(others), processed_dir)
+        else:
+            replace_months(enrich_months(history, months), processed_dir, rebalance=False)

@@ -79,12 +79,14 @@ def in_months_of(
     return month_number(*map(F.col, folder)).isin([month[0] for month in months])
 
 
-def by_month(rows: DataFrame) -> DataFrameWriter:
+def by_month(rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
     """A writer that makes a few well-sized files in each `year=/month=` folder.
 
-    Unlike repartitioning by month, rebalancing splits a large month over many tasks.
+    Unlike repartitioning by month, rebalancing splits a large month over many tasks. Rows that
+    are evenly spread already can do without that shuffle; then each task adds a file to each month.
     """
-    return rows.hint("rebalance", *MONTH).write.partitionBy(*MONTH)
+    rows = rows.hint("rebalance", *MONTH) if rebalance else rows
+    return rows.write.option("compression", COMPRESSION).partitionBy(*MONTH)
 
 
 def replace_table(rows: DataFrame, location: str) -> None:
@@ -97,9 +99,10 @@ def replace_all_months(rows: DataFrame, location: str) -> None:
     by_month(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
 
 
-def replace_months(rows: DataFrame, location: str) -> None:
+def replace_months(rows: DataFrame, location: str, rebalance: bool = True) -> None:
     """Replace only the months that occur in `rows`."""
-    by_month(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    writer = by_month(rows, rebalance).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(location)
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fxspark import partitioning
 from fxspark.operators import quotes
+from fxspark.operators.features import enrich
+from fxspark.plans.refresh import refresh_processed
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
 from fxspark.queries.index import QUERIES
@@ -99,3 +101,14 @@ def test_copies_collapse_before_a_merge_shuffles_them(spark, monkeypatch):
     kept = quotes._local_winners(records.combine_chunks().to_batches(4))
 
     assert [batch["exchange_rate"].to_pylist() for batch in kept] == [[2.0]] * 3
+
+
+def test_a_refresh_of_most_series_shuffles_their_quotes_once(spark, tmp_path, writes):
+    stored = market.walks("EUR", ["USD", "GBP", "JPY"], 40, seed=1, start=date(2023, 1, 1))
+    news = market.walks("EUR", ["USD", "GBP"], 5, seed=2, start=date(2023, 2, 20))
+    for records in (stored, news):
+        batch = market.frame(spark, records, RAW_RATES)
+        table = refresh_processed(batch, f"{tmp_path}/history", f"{tmp_path}/processed")
+
+    assert [shuffles(plan) for plan in writes if "Window" in plan] == [1, 1]
+    assert_same_rows(table, enrich(market.quotes(spark, stored + news)))
