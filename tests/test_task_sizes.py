@@ -112,3 +112,8 @@ def test_a_refresh_of_most_series_shuffles_their_quotes_once(spark, tmp_path, wr
 
     assert [shuffles(plan) for plan in writes if "Window" in plan] == [1, 1]
     assert_same_rows(table, enrich(market.quotes(spark, stored + news)))
+
+
+def test_publishing_shuffles_no_enriched_row(spark, awkward_dir, writes):
+    checked(spark, "processed_table_query", awkward_dir)
+    assert "Window" in writes[0].split("Exchange")[0] and shuffles(writes[0]) == 2
