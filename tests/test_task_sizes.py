@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fxspark import partitioning
 from fxspark.operators import quotes
 from fxspark.operators.features import enrich
+from fxspark.plans import cataloguing
 from fxspark.plans.refresh import refresh_processed
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
@@ -117,3 +118,18 @@ def test_a_refresh_of_most_series_shuffles_their_quotes_once(spark, tmp_path, wr
 def test_publishing_shuffles_no_enriched_row(spark, awkward_dir, writes):
     checked(spark, "processed_table_query", awkward_dir)
     assert "Window" in writes[0].split("Exchange")[0] and shuffles(writes[0]) == 2
+
+
+def test_the_catalog_lists_in_tasks_and_counts_without_combinations(
+    spark, awkward_dir, monkeypatch, plan_of
+):
+    seen, materialize = [], cataloguing.materialize
+
+    def watch(rows):
+        folders = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold")
+        seen.append((folders, shuffles(plan_of(rows))))
+        return materialize(rows)
+
+    monkeypatch.setattr(cataloguing, "materialize", watch)
+    checked(spark, "raw_zone_catalog", awkward_dir)
+    assert seen == [("1", 2)]
