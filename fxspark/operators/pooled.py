@@ -13,6 +13,7 @@ from fxspark.functions.measures import clamp
 from fxspark.functions.taxonomy import MARKET_GROUPS, OTHER, REGIONS, Taxonomy
 from fxspark.operators.correlation import CORRELATION_PLACES
 from fxspark.operators.segments import with_market_group, with_region
+from fxspark.partitioning import spread
 from fxspark.schemas import BASE, TARGET
 
 
@@ -61,7 +62,10 @@ def pooled_correlation(returns: DataFrame, group: str, taxonomy: Taxonomy) -> Da
 
     The column `group` holds the taxonomy's labels. Within a group, two different quotes pair up
     in both orders. The correlation is null if either side is constant. The result is
-    partitioned by base, of which there is one row per day to shuffle.
+    partitioned by base.
+
+    A base's quarter is gathered before its days are summarised. A task that holds whole series
+    rarely sees a base's day twice, and would keep a wide summary for nearly every quote.
     """
 
     def moments(name: str) -> Column:
@@ -77,25 +81,38 @@ def pooled_correlation(returns: DataFrame, group: str, taxonomy: Taxonomy) -> Da
 
     groups = F.array(*map(moments, sorted({*taxonomy, OTHER})))
     quoted = F.filter(groups, lambda summary: summary["count"] > 0)
-    days = returns.groupBy(BASE, "trade_date").agg(quoted.alias("groups")).repartition(BASE)
+    period = (BASE, "quarter_start")
+    dated = returns.withColumn("quarter_start", F.trunc("trade_date", "quarter"))
+    days = spread(dated, *period).groupBy(*period, "trade_date").agg(quoted.alias("groups"))
     sides = days.withColumn("x", F.explode("groups")).withColumn("y", F.explode("groups"))
     itself = (F.col("x.name") == F.col("y.name")).cast("int")
     partners = {"x": F.col("y.count") - itself, "y": F.col("x.count") - itself}
-    pairs = F.sum(F.col("x.count") * partners["x"])
-
-    def total(side: str, moment: str = "total") -> Column:
-        return F.sum(F.col(f"{side}.{moment}") * partners[side])
+    terms = {
+        "pairs": (F.sum, F.col("x.count") * partners["x"]),
+        "products": (F.sum, F.col("x.total") * F.col("y.total") - itself * F.col("x.squares")),
+    }
+    for side, count in partners.items():
+        terms |= {
+            f"{side}_total": (F.sum, F.col(f"{side}.total") * count),
+            f"{side}_squares": (F.sum, F.col(f"{side}.squares") * count),
+            f"{side}_least": (F.min, F.col(f"{side}.least")),
+            f"{side}_greatest": (F.max, F.col(f"{side}.greatest")),
+        }
+    sums = (
+        sides.where((F.col("x.name") <= F.col("y.name")) & (partners["x"] > 0))
+        .groupBy(*period, F.col("x.name").alias("group1"), F.col("y.name").alias("group2"))
+        .agg(*(combine(term).alias(name) for name, (combine, term) in terms.items()))
+        .repartition(BASE)
+        .groupBy(BASE, "group1", "group2")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in terms.items()))
+    )
+    pairs = F.col("pairs")
 
     def deviation(side: str) -> Column:
-        spread = total(side, "squares") - total(side) ** 2 / pairs
-        varies = F.min(f"{side}.least") < F.max(f"{side}.greatest")
-        return F.when(varies & (spread > 0), F.sqrt(spread))
+        squares = F.col(f"{side}_squares") - F.col(f"{side}_total") ** 2 / pairs
+        varies = F.col(f"{side}_least") < F.col(f"{side}_greatest")
+        return F.when(varies & (squares > 0), F.sqrt(squares))
 
-    products = F.sum(F.col("x.total") * F.col("y.total") - itself * F.col("x.squares"))
-    correlation = (products - total("x") * total("y") / pairs) / deviation("x") / deviation("y")
-    return (
-        sides.where((F.col("x.name") <= F.col("y.name")) & (partners["x"] > 0))
-        .groupBy(BASE, F.col("x.name").alias("group1"), F.col("y.name").alias("group2"))
-        .agg(correlation.alias("correlation"), pairs.alias("pairs"))
-        .withColumn("correlation", clamp(F.col("correlation"), -1.0, 1.0))
-    )
+    centred = F.col("products") - F.col("x_total") * F.col("y_total") / pairs
+    correlation = clamp(centred / deviation("x") / deviation("y"), -1.0, 1.0)
+    return sums.select(BASE, "group1", "group2", correlation.alias("correlation"), pairs)

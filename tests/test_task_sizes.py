@@ -133,3 +133,13 @@ def test_the_catalog_lists_in_tasks_and_counts_without_combinations(
     monkeypatch.setattr(cataloguing, "materialize", watch)
     checked(spark, "raw_zone_catalog", awkward_dir)
     assert seen == [("1", 2)]
+
+
+POOLED = ["market_group_correlation"]
+
+
+@pytest.mark.parametrize("name", POOLED)
+def test_days_are_gathered_before_they_are_summarised(spark, awkward_dir, plan_of, name):
+    stages = re.split(r"\bExchange ", plan_of(checked(spark, name, awkward_dir)))
+    (by_series,) = (stage for stage in stages if "lag(" in stage)
+    assert "Aggregate" not in by_series
