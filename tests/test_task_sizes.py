@@ -135,7 +135,7 @@ def test_the_catalog_lists_in_tasks_and_counts_without_combinations(
     assert seen == [("1", 2)]
 
 
-POOLED = ["market_group_correlation", "region_cohesion"]
+POOLED = ["market_group_correlation", "region_cohesion", "region_correlation"]
 
 
 @pytest.mark.parametrize("name", POOLED)
