@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fxspark import partitioning
 from fxspark.operators import quotes
 from fxspark.operators.features import enrich
-from fxspark.plans import cataloguing
+from fxspark.plans import cataloguing, ingest
 from fxspark.plans.refresh import refresh_processed
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
@@ -143,3 +143,23 @@ def test_days_are_gathered_before_they_are_summarised(spark, awkward_dir, plan_o
     stages = re.split(r"\bExchange ", plan_of(checked(spark, name, awkward_dir)))
     (by_series,) = (stage for stage in stages if "lag(" in stage)
     assert "Aggregate" not in by_series
+
+
+LANDING = ["ingest_land_snapshots"]
+
+
+@pytest.mark.parametrize("name", LANDING)
+def test_the_payloads_of_one_month_land_in_many_tasks(spark, tmp_path, monkeypatch, name):
+    body = '{"rates": {"2023-01-02": {"USD": 1.1, "GBP": 0.9}}}'
+    payloads = [(n, datetime(2023, 1, 2, 15), 200, body) for n in range(200)]
+    shares, append_landed = [], ingest.append_landed
+
+    def watch(records, raw_dir):
+        tasks = records.groupBy(F.spark_partition_id()).count()
+        shares.extend(row["count"] for row in tasks.collect())
+        append_landed(records, raw_dir)
+
+    monkeypatch.setattr(ingest, "append_landed", watch)
+    monkeypatch.setattr(ingest, "_TEXT_PER_TASK", 20 * len(body))
+    checked(spark, name, market.write_tables(tmp_path, rate_payloads=payloads))
+    assert sum(shares) == 400 and max(shares) <= 80
