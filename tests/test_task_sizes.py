@@ -163,3 +163,8 @@ def test_the_payloads_of_one_month_land_in_many_tasks(spark, tmp_path, monkeypat
     monkeypatch.setattr(ingest, "_TEXT_PER_TASK", 20 * len(body))
     checked(spark, name, market.write_tables(tmp_path, rate_payloads=payloads))
     assert sum(shares) == 400 and max(shares) <= 80
+
+
+def test_a_streamed_batch_is_shuffled_once_to_merge_and_once_to_enrich(spark, awkward_dir, writes):
+    checked(spark, "stream_processed_refresh", awkward_dir)
+    assert [shuffles(plan) for plan in writes] == [1, 1]
