@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fxspark import partitioning
 from fxspark.operators import quotes
 from fxspark.operators.features import enrich
-from fxspark.plans import cataloguing, ingest
+from fxspark.plans import cataloguing, ingest, reports
 from fxspark.plans.refresh import refresh_processed
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
@@ -168,3 +168,17 @@ def test_the_payloads_of_one_month_land_in_many_tasks(spark, tmp_path, monkeypat
 def test_a_streamed_batch_is_shuffled_once_to_merge_and_once_to_enrich(spark, awkward_dir, writes):
     checked(spark, "stream_processed_refresh", awkward_dir)
     assert [shuffles(plan) for plan in writes] == [1, 1]
+
+
+def test_the_standard_analyses_read_small_splits(spark, awkward_dir, monkeypatch):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.unset(setting)
+    splits, replace_table = set(), reports.replace_table
+
+    def watch(rows, location):
+        splits.add(session.conf.get(setting))
+        replace_table(rows, location)
+
+    monkeypatch.setattr(reports, "replace_table", watch)
+    checked(session, "sql_analysis_suite", awkward_dir)
+    assert splits == {"32m"} and session.conf.get(setting, None) is None
