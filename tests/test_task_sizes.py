@@ -145,7 +145,12 @@ def test_days_are_gathered_before_they_are_summarised(spark, awkward_dir, plan_o
     assert "Aggregate" not in by_series
 
 
-LANDING = ["ingest_land_snapshots", "ingest_run_log", "stream_payload_landing"]
+LANDING = [
+    "ingest_land_snapshots",
+    "ingest_run_log",
+    "stream_payload_landing",
+    "daily_run_end_to_end",
+]
 
 
 @pytest.mark.parametrize("name", LANDING)
