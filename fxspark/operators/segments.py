@@ -8,9 +8,11 @@ from fxspark.functions.taxonomy import MARKET_GROUPS, OTHER, REGIONS, Taxonomy,
 from fxspark.operators.features import LONG_SPAN
 from fxspark.operators.groups import with_median
 from fxspark.operators.rolling import with_position
+from fxspark.partitioning import spread
 from fxspark.schemas import BASE, QUOTE, SERIES, TARGET
 
 SEGMENT = "segment_name"
+_SEGMENT_MONTH = (BASE, SEGMENT, "_month")
 
 
 def with_region(rows: DataFrame, regions: Taxonomy = REGIONS) -> DataFrame:
@@ -63,9 +65,11 @@ def peer_volatility_alerts(
     once their series' volatility window is full.
     """
     mature = with_position(processed).where(F.col("position") > LONG_SPAN)
+    group = ["trade_date", *_SEGMENT_MONTH]
+    # The sorter reads two rows only if their first keys tie, so that key tells the groups apart.
     compared = with_median(
-        with_segment(mature, segments),
-        ["trade_date", BASE, SEGMENT],
+        _by_segment_month(mature, segments).withColumn("_sort_key", F.xxhash64(*group)),
+        ["_sort_key", *group],
         "volatility_30d",
         "peer_median",
     )
@@ -105,3 +109,9 @@ def basket_diversification(returns: DataFrame, segments: DataFrame) -> DataFrame
     )
     ratio = F.try_divide("basket_volatility", "avg_member_volatility")
     return baskets.withColumn("risk_ratio", clamp(ratio, 0.0, 1.0))
+
+
+def _by_segment_month(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add the segment, and gather the quotes that each base has in it during one month."""
+    tagged = with_segment(rows, segments).withColumn("_month", F.trunc("trade_date", "month"))
+    return spread(tagged, *_SEGMENT_MONTH)
