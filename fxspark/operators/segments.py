@@ -84,11 +84,12 @@ def basket_diversification(returns: DataFrame, segments: DataFrame) -> DataFrame
     """Volatility of an equal-weight basket per base and segment, against that of its members.
 
     A member returns 0 on the basket's dates that it lacks. No covariance matrix is needed: one
-    pass summarises each basket by date and by member, and the zeros enter by formula.
+    pass summarises each basket by date and by member, and the zeros enter by formula. Its
+    months are gathered first, or a task would keep a summary for nearly every quote.
     """
     basket = [BASE, SEGMENT]
     margins = (
-        with_segment(returns, segments)
+        _by_segment_month(returns, segments)
         .groupingSets([[*basket, "trade_date"], [*basket, TARGET]], *basket, "trade_date", TARGET)
         .agg(
             F.count("*").alias("quotes"),

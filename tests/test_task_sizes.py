@@ -138,7 +138,7 @@ def test_the_catalog_lists_in_tasks_and_counts_without_combinations(
 POOLED = ["market_group_correlation", "region_cohesion", "region_correlation"]
 
 
-@pytest.mark.parametrize("name", POOLED)
+@pytest.mark.parametrize("name", [*POOLED, "basket_diversification"])
 def test_days_are_gathered_before_they_are_summarised(spark, awkward_dir, plan_of, name):
     stages = re.split(r"\bExchange ", plan_of(checked(spark, name, awkward_dir)))
     (by_series,) = (stage for stage in stages if "lag(" in stage)
