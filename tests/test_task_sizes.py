@@ -189,6 +189,6 @@ def test_the_standard_analyses_read_small_splits(spark, awkward_dir, monkeypatch
     assert splits == {"32m"} and session.conf.get(setting, None) is None
 
 
-@pytest.mark.parametrize("name", ["return_outliers", "peer_volatility_alerts"])
+@pytest.mark.parametrize("name", ["return_outliers", "peer_volatility_alerts", "rate_trends"])
 def test_windows_over_series_get_more_tasks_with_more_input(spark, awkward_dir, many_tasks, name):
     assert checked(spark, name, awkward_dir).rdd.getNumPartitions() == many_tasks
