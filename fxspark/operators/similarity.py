@@ -112,7 +112,8 @@ def _search(seekers: DataFrame, routed: DataFrame, count: int, cell_size: int) -
         F.ceil(F.count_if(seeks) / (8 * cell_size)).alias("visitor_shards"),
         F.ceil(F.count_if(~seeks) / (8 * cell_size)).alias("resident_shards"),
     )
-    tiles = attach(rows, shards.where("visitor_shards * resident_shards > 0"), ["cell"])
+    # Two numbers per cell are far less than its centre, which the index sends to every task.
+    tiles = rows.join(F.broadcast(shards.where("visitor_shards * resident_shards > 0")), "cell")
     for side, is_own in (("visitor", seeks), ("resident", ~seeks)):
         total = F.col(f"{side}_shards")
         own, every = F.array(F.pmod(F.xxhash64(*SERIES), total)), F.sequence(F.lit(0), total - 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fxspark import partitioning
-from fxspark.operators import quotes
+from fxspark.operators import quotes, similarity
 from fxspark.operators.features import enrich
 from fxspark.plans import cataloguing, ingest, reports
 from fxspark.plans.refresh import refresh_processed
@@ -192,3 +192,16 @@ def test_the_standard_analyses_read_small_splits(spark, awkward_dir, monkeypatch
 @pytest.mark.parametrize("name", ["return_outliers", "peer_volatility_alerts", "rate_trends"])
 def test_windows_over_series_get_more_tasks_with_more_input(spark, awkward_dir, many_tasks, name):
     assert checked(spark, name, awkward_dir).rdd.getNumPartitions() == many_tasks
+
+
+def test_a_search_does_not_shuffle_series_to_size_their_cells(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    routed = session.createDataFrame(
+        [("EUR", "USD", [1, 2], [3.0, 4.0], [0]), ("GBP", "USD", [1, 2], [4.0, 3.0], [0])],
+        [*SERIES, "days", "values", "cells"],
+    )
+    matches = similarity._search(routed, routed, count=1, cell_size=2)
+
+    assert "SortMergeJoin" not in plan_of(matches)
+    assert [row.similarity for row in matches.collect()] == pytest.approx([0.96, 0.96])
