@@ -205,3 +205,9 @@ def test_a_search_does_not_shuffle_series_to_size_their_cells(spark, plan_of):
 
     assert "SortMergeJoin" not in plan_of(matches)
     assert [row.similarity for row in matches.collect()] == pytest.approx([0.96, 0.96])
+
+
+def test_a_rebuild_shuffles_no_enriched_row(spark, awkward_dir, writes):
+    checked(spark, "processed_table_rebuild", awkward_dir)
+    (plan,) = writes
+    assert "Window" in plan.split("Exchange")[0] and shuffles(plan) == 2
