@@ -16,6 +16,8 @@ from fxspark.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Batches = Iterable[pa.RecordBatch]
+
 _CHUNK_BYTES = 2**20
 _PORTION_BYTES = 2**23
 _ROWS_AT_ONCE = 1024
@@ -50,11 +52,18 @@ def in_portions(convert: Callable[..., pa.Array], *columns: pa.Array) -> pa.Arra
     return pa.concat_arrays(results)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices with about a megabyte of `text`. No text is ever cut."""
+def leaving_no_reserve(convert: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """In a task, convert all batches and then release the memory, so the next task starts small."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from convert(batches)
+    release_memory()
+
+
+def text_chunks(batches: Batches, size: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about `size` bytes of `text`. No text is ever cut."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
-        cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

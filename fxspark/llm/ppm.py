@@ -10,12 +10,14 @@ pruned. Contexts and their following byte are packed into integers, the latest b
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxspark.llm.memory import small_batches
 from fxspark.llm.scoring import Model
 from fxspark.llm.tallies import ItemSplitter, count_items
 from fxspark.shipping import ship_with_tasks
@@ -25,6 +27,7 @@ ship_with_tasks(__name__)
 
 # No UTF-8 text holds this byte. It fills the context at the start, and it is the end symbol.
 _EDGE = b"\xff"
+_BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 _ALPHABET = 256
 _MAX_ORDER = 6
 # All escapes pass through the few shortest contexts, so their nodes are copied to many tasks.
@@ -51,7 +54,8 @@ class PpmModel(Model):
         siblings = Window.partitionBy(F.shiftright("item", 8))
         mass = F.sum(F.col("count") + 1).over(siblings)
         counts = count_items(documents, partial(_grams, order), "long")
-        table = stage(counts.withColumn("log_p", F.log10(F.col("count") / mass)))
+        with small_batches(documents.sparkSession):
+            table = stage(counts.withColumn("log_p", F.log10(F.col("count") / mass)))
         return cls(table, order, stage(_trie(table, order)))
 
     @property
@@ -87,11 +91,22 @@ class PpmModel(Model):
 
 def _grams(order: int, texts: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
     """Each byte and each end, with the `order` bytes before it."""
-    padded = [_EDGE * order + b" ".join(t.lower().split()) + _EDGE for t in texts.to_pylist()]
+    padded = [_EDGE * order + _single_spaced(text) + _EDGE for text in texts.to_pylist()]
     data = b"".join(padded) + bytes(8)
-    owners = np.repeat(np.arange(len(padded)), [len(text) - order for text in padded])
-    eights = np.ndarray(len(data) - 8, ">u8", data, strides=1) >> np.uint64(8 * (7 - order))
-    return pa.array(eights[np.arange(len(owners)) + order * owners].view(np.int64)), owners
+    sizes = [len(text) - order for text in padded]
+    eights = np.ndarray(len(data) - 8, ">u8", data, strides=1)
+    starts = accumulate(map(len, padded), initial=0)
+    grams = np.concatenate([eights[at : at + n] for at, n in zip(starts, sizes)], dtype=np.uint64)
+    grams >>= np.uint64(8 * (7 - order))
+    return pa.array(grams.view(np.int64)), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+
+
+def _single_spaced(text: bytes) -> bytes:
+    """The words in lower case, joined by single spaces. A list of them would be 30 times larger."""
+    text = text.translate(_BLANKS_TO_SPACES).lower().strip()
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
 
 
 def _last_bytes(packed: str, count: Column) -> Column:

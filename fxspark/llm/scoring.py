@@ -21,8 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.llm.batches import text_chunks
+from fxspark.llm.batches import leaving_no_reserve, text_chunks
 from fxspark.llm.corpus import Corpus
+from fxspark.llm.memory import small_batches
 from fxspark.llm.tallies import ItemSplitter, most_frequent
 from fxspark.llm.words import utf8
 from fxspark.shipping import ship_with_tasks
@@ -30,6 +31,9 @@ from fxspark.workspace import stage
 
 ship_with_tasks(__name__)
 
+# Looking up an item takes about a hundred bytes, and a text can have an item for every byte.
+_ITEMS_AT_ONCE = 2**19
+
 
 @dataclass(frozen=True)
 class Model(ABC):
@@ -65,7 +69,10 @@ def _sums(texts: DataFrame, model: Model, head_size: int) -> DataFrame:
     item_type = model.table.schema["item"].dataType.simpleString()
     rest_type = f"array<struct<item: {item_type}, times: int>>"
     schema = f"row long, items long, log_p double, rest {rest_type}"
-    looked_up = stage(texts.mapInArrow(partial(_look_up, model.items, head), schema))
+    look_up = partial(leaving_no_reserve, partial(_look_up, model.items, head))
+    with small_batches(texts.sparkSession):
+        looked_up = stage(texts.mapInArrow(look_up, schema))
+    head.unpersist()
     rest = looked_up.select("row", F.inline("rest"))
     new_items = rest.select("item").distinct().join(model.table, "item", "left_anti")
     prices = model.table.select("item", "log_p", F.lit(1).alias("is_seen")).unionByName(
@@ -82,25 +89,36 @@ def _sums(texts: DataFrame, model: Model, head_size: int) -> DataFrame:
 def _look_up(
     items: ItemSplitter, head: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each text, the number and the sum of its items in the head, and the other items."""
+    """For each text, the number and the sum of its items in the head, and the other items.
+
+    A long text gives several rows, which add up to it.
+    """
     index = pd.Index(head.value["item"].to_numpy())
     prices = np.append(head.value["log_p"].to_numpy(), 0.0)
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _ITEMS_AT_ONCE // 2):
         found, owners = items(chunk["text"])
-        encoded = pc.dictionary_encode(found)
-        distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
-        places = index.get_indexer(distinct.to_numpy(zero_copy_only=False))[codes]
-        missed = np.flatnonzero(places < 0)
-        pairs, times = np.unique(owners[missed] * len(distinct) + codes[missed], return_counts=True)
-        rest = pa.StructArray.from_arrays(
-            [distinct.take(pairs % len(distinct)), times.astype(np.int32)], ["item", "times"]
-        )
-        bounds = np.searchsorted(pairs // len(distinct), np.arange(len(chunk) + 1))
-        yield pa.record_batch(
-            {
-                "row": chunk["row"],
-                "items": np.bincount(owners[places >= 0], minlength=len(chunk)),
-                "log_p": np.bincount(owners, prices[places], minlength=len(chunk)),
-                "rest": pa.ListArray.from_arrays(bounds.astype(np.int32), rest),
-            }
-        )
+        for start in range(0, len(found), _ITEMS_AT_ONCE):
+            part = slice(start, start + _ITEMS_AT_ONCE)
+            yield _priced(chunk["row"], found[part], owners[part].astype(np.int64), index, prices)
+
+
+def _priced(
+    rows: pa.Array, found: pa.Array, owners: np.ndarray, index: pd.Index, prices: np.ndarray
+) -> pa.RecordBatch:
+    encoded = pc.dictionary_encode(found)
+    distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
+    places = index.get_indexer(distinct.to_numpy(zero_copy_only=False))[codes]
+    missed = np.flatnonzero(places < 0)
+    pairs, times = np.unique(owners[missed] * len(distinct) + codes[missed], return_counts=True)
+    rest = pa.StructArray.from_arrays(
+        [distinct.take(pairs % len(distinct)), times.astype(np.int32)], ["item", "times"]
+    )
+    bounds = np.searchsorted(pairs // len(distinct), np.arange(len(rows) + 1))
+    return pa.record_batch(
+        {
+            "row": rows,
+            "items": np.bincount(owners[places >= 0], minlength=len(rows)),
+            "log_p": np.bincount(owners, prices[places], minlength=len(rows)),
+            "rest": pa.ListArray.from_arrays(bounds.astype(np.int32), rest),
+        }
+    )

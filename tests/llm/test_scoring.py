@@ -1,11 +1,14 @@
 """Both language models against brute force."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fxspark.llm import scoring
 from fxspark.llm.ppm import PpmModel
 from fxspark.llm.scoring import with_scores
 from fxspark.llm.unigrams import UnigramModel
@@ -75,3 +78,29 @@ def test_untrained_models(spark):
     row = with_scores(documents(spark, ["a b"]), *models).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
     assert row.bits_per_byte == pytest.approx(8)
+
+
+def test_a_long_text_is_looked_up_whole_in_little_memory(spark):
+    model, text = PpmModel.fit(documents(spark, TRAINING)), b"one two six " * 350_000 + b"ten"
+    head = spark.sparkContext.broadcast(model.table.select("item", "log_p").toArrow())
+    batch = pa.record_batch({"row": [7], "text": [text]})
+    tracemalloc.start()
+    parts = pa.Table.from_batches(scoring._look_up(model.items, head, [batch])).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    counted = sum(part["items"] + sum(item["times"] for item in part["rest"]) for part in parts)
+    assert counted == len(text) + 1
+    assert peak < 20 * len(text)
+
+
+def test_the_parts_of_long_texts_add_up_to_their_scores(spark, monkeypatch):
+    training, texts = documents(spark, TRAINING), [text_of(50, 150), None, text_of(51, 400), "one"]
+    models = UnigramModel.fit(training), PpmModel.fit(training)
+    whole = by_id(with_scores(documents(spark, texts), *models, head_size=200))
+    monkeypatch.setattr(scoring, "_ITEMS_AT_ONCE", 64)
+    rows = by_id(with_scores(documents(spark, texts), *models, head_size=200))
+
+    assert [row["score"] for row in rows] == pytest.approx(plain_ppm(texts, 5))
+    for name in ("n_tokens", "n_known", "base_score", "bits_per_byte"):
+        assert [row[name] for row in rows] == pytest.approx([row[name] for row in whole])
