@@ -1,4 +1,4 @@
-"""Shuffles whose number of tasks follows the size of the input, in any session.
+"""Scans and shuffles whose number of tasks follows the size of the input, in any session.
 
 Adaptive execution sizes tasks by their compressed bytes. Rates compress so well that such a task
 holds millions of them, and its sorts outgrow first the processor's caches and then its memory.
@@ -6,7 +6,7 @@ holds millions of them, and its sorts outgrow first the processor's caches and t
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fxspark.session import MAX_PARTITIONS
 
@@ -21,11 +21,31 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Input that is small or of unknown size is left to adaptive execution.
     """
+    tasks = _task_count(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def read_spread(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Read Parquet in splits that are small enough to sort, down to single row groups.
+
+    A lazy result outlives any temporary setting. But a scan is split as the session that opened
+    its files says, so a copy of the session opens them, and the caller's settings stay as they are.
+    """
+    rows = spark.read.load(location, "parquet", schema)
+    if not (tasks := _task_count(rows)):
+        return rows
+    opener = spark._jsparkSession.cloneSession()
+    opener.conf().set("spark.sql.files.minPartitionNum", str(tasks))
+    files = opener.read().schema(rows._jdf.schema()).parquet(location)
+    relation = files.queryExecution().analyzed().relation()
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(relation), spark)
+
+
+def _task_count(rows: DataFrame) -> int | None:
+    """Enough tasks for the input, the same number for each core; none if one each is enough."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = ceil(_source_bytes(rows) / (BYTES_PER_TASK * cores))
-    if waves <= 1:
-        return rows.repartition(*keys)
-    return rows.repartition(min(waves * cores, MAX_PARTITIONS), *keys)
+    return min(waves * cores, MAX_PARTITIONS) if waves > 1 else None
 
 
 def _source_bytes(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark import schemas
 from fxspark.operators import features
 from fxspark.operators.quotes import latest_quotes, valid_records
-from fxspark.partitioning import spread
+from fxspark.partitioning import read_spread, spread
 from fxspark.sources.tables import read_table, stream_table
 
 TABLES = {
@@ -41,7 +41,7 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable raw records, typed, with all their copies."""
-    return valid_records(table(spark, data_dir, "raw_rates"))
+    return valid_records(read_spread(spark, location(data_dir, "raw_rates"), schemas.RAW_RATES))
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:

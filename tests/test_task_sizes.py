@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fxspark.queries.definitions import definition
 from fxspark.queries.index import QUERIES
 from fxspark.schemas import RAW_RATES, SERIES
 from fxspark.sources import storage
+from fxspark.sources.rates import read_processed
 from fxspark.workspace import cached, materialize
 from tests import market
 from tests.comparison import assert_same_rows, run_sql
@@ -211,3 +213,44 @@ def test_a_rebuild_shuffles_no_enriched_row(spark, awkward_dir, writes):
     checked(spark, "processed_table_rebuild", awkward_dir)
     (plan,) = writes
     assert "Window" in plan.split("Exchange")[0] and shuffles(plan) == 2
+
+
+@pytest.fixture
+def large_input(spark, tmp_path, monkeypatch):
+    """A session, and a data folder whose one file of records counts as four tasks for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    targets = ["USD", "CAD", "GBP", "JPY"]
+    records = [row for n in range(4 * cores) for row in market.walks(f"B{n}", targets, 60, seed=n)]
+    records += market.awkward_records()
+    data_dir = market.write_tables(tmp_path, raw_rates=records)
+    path = inputs.location(data_dir, "raw_rates")
+    pq.write_table(pq.read_table(path), path, row_group_size=25)
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", storage.size(spark, path) / (3.5 * cores))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session, data_dir
+
+
+def sorted_shares(monkeypatch, module):
+    """For each task that sorts records for a module, their number as a part of one core's."""
+    shares = []
+
+    def watch(valid):
+        counts = [row["count"] for row in valid.groupBy(F.spark_partition_id()).count().collect()]
+        cores = valid.sparkSession.sparkContext.defaultParallelism
+        shares.extend(count * cores / sum(counts) for count in counts)
+        return quotes.latest_quotes(valid)
+
+    monkeypatch.setattr(f"{module}.latest_quotes", watch)
+    return shares
+
+
+SORTING = ["region_cohesion"]
+
+
+@pytest.mark.parametrize("name", SORTING)
+def test_more_records_are_sorted_in_more_tasks(large_input, monkeypatch, name):
+    session, data_dir = large_input
+    settings, shares = session.conf.getAll, sorted_shares(monkeypatch, "fxspark.queries.inputs")
+    checked(session, name, data_dir)
+    assert max(shares) < 0.5 and session.conf.getAll == settings
