@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators.features import ANALYSIS_START, analysis_frame, enrich, slice_rates
 from fxspark.operators.quotes import latest_quotes, valid_records
+from fxspark.partitioning import read_spread, spread
 from fxspark.schemas import PROCESSED, SERIES, column_names
 
 
@@ -20,10 +21,10 @@ def read_processed(spark: SparkSession, location: str, by_series: bool = False)
 
     With `by_series` they are partitioned by series, as derived ones are anyway.
     """
-    rows = spark.read.parquet(location)
+    rows = read_spread(spark, location)
     if not is_processed(rows):
-        return enrich(latest_quotes(valid_records(rows)))
-    return rows.repartition(*SERIES) if by_series else rows
+        return enrich(spread(latest_quotes(valid_records(rows)), *SERIES))
+    return spread(rows, *SERIES) if by_series else rows
 
 
 def load_rates(

@@ -245,7 +245,7 @@ def sorted_shares(monkeypatch, module):
     return shares
 
 
-SORTING = ["region_cohesion"]
+SORTING = ["region_cohesion", "region_correlation"]
 
 
 @pytest.mark.parametrize("name", SORTING)
@@ -254,3 +254,13 @@ def test_more_records_are_sorted_in_more_tasks(large_input, monkeypatch, name):
     settings, shares = session.conf.getAll, sorted_shares(monkeypatch, "fxspark.queries.inputs")
     checked(session, name, data_dir)
     assert max(shares) < 0.5 and session.conf.getAll == settings
+
+
+def test_rates_derived_on_the_fly_are_sorted_in_more_tasks(large_input, monkeypatch):
+    session, data_dir = large_input
+    shares = sorted_shares(monkeypatch, "fxspark.sources.rates")
+    rates = read_processed(session, inputs.location(data_dir, "raw_rates"))
+
+    assert max(shares) < 0.5
+    assert rates.rdd.getNumPartitions() == 4 * session.sparkContext.defaultParallelism
+    assert_same_rows(rates, run_sql(definition("processed_table_rebuild"), data_dir))
