@@ -245,7 +245,7 @@ def sorted_shares(monkeypatch, module):
     return shares
 
 
-SORTING = ["region_cohesion", "region_correlation"]
+SORTING = ["region_cohesion", "region_correlation", "return_outliers"]
 
 
 @pytest.mark.parametrize("name", SORTING)
