@@ -245,7 +245,7 @@ def sorted_shares(monkeypatch, module):
     return shares
 
 
-SORTING = ["region_cohesion", "region_correlation", "return_outliers"]
+SORTING = ["region_cohesion", "region_correlation", "return_outliers", "rate_trends"]
 
 
 @pytest.mark.parametrize("name", SORTING)
