@@ -264,3 +264,10 @@ def test_rates_derived_on_the_fly_are_sorted_in_more_tasks(large_input, monkeypa
     assert max(shares) < 0.5
     assert rates.rdd.getNumPartitions() == 4 * session.sparkContext.defaultParallelism
     assert_same_rows(rates, run_sql(definition("processed_table_rebuild"), data_dir))
+
+
+def test_a_rebuild_shuffles_the_records_of_a_week_together(spark, awkward_dir, writes):
+    checked(spark, "processed_table_rebuild", awkward_dir)
+    scan = writes[0].split("Exchange")[-1]
+    assert re.match(r" hashpartitioning\(base_currency#\d+, week#\d+, \d+\)", scan)
+    assert "_local_winners" in scan and "Sort" not in scan
