@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fxspark import partitioning
 from fxspark.operators import quotes, similarity
 from fxspark.operators.features import enrich
-from fxspark.plans import cataloguing, ingest, reports
+from fxspark.plans import cataloguing, ingest, processing, reports
 from fxspark.plans.refresh import refresh_processed
 from fxspark.queries import inputs
 from fxspark.queries.definitions import definition
@@ -271,3 +271,29 @@ def test_a_rebuild_shuffles_the_records_of_a_week_together(spark, awkward_dir, w
     scan = writes[0].split("Exchange")[-1]
     assert re.match(r" hashpartitioning\(base_currency#\d+, week#\d+, \d+\)", scan)
     assert "_local_winners" in scan and "Sort" not in scan
+
+
+@pytest.mark.parametrize("name", ["daily_run_end_to_end", "process_raw_files"])
+def test_a_larger_raw_zone_is_collapsed_in_more_tasks(spark, tmp_path, monkeypatch, name):
+    records = [
+        market.entry(day.isoformat(), "EUR", f"T{n}", 1.0 + n)
+        for day in market.days(20)
+        for n in range(20)
+    ]
+    snapshot = market.snapshot(records, datetime(2023, 3, 1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    settings, shares, count = session.conf.getAll, [], processing._count
+
+    def watch(entries, **figures):
+        tasks = entries.groupBy(F.spark_partition_id()).count()
+        shares.extend(row["count"] for row in tasks.collect())
+        return count(entries, **figures)
+
+    monkeypatch.setattr(processing, "_count", watch)
+    monkeypatch.setattr(processing, "_JSON_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(partitioning, "_SHUFFLED_PER_TASK", "1k", raising=False)
+    checked(session, name, market.write_tables(tmp_path, raw_files=[snapshot]))
+    assert sum(shares) == 400 and max(shares) <= 80
+    assert session.conf.getAll == settings
