@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fxspark.functions.calendar import date_literal, in_months, month_start
 from fxspark.operators.features import LONG_SPAN, enrich
 from fxspark.operators.rolling import by_date, last_quotes
-from fxspark.partitioning import spread
+from fxspark.partitioning import spread_series
 from fxspark.schemas import QUOTE, SERIES
 from fxspark.sources.tables import months_of
 from fxspark.workspace import stage
@@ -41,7 +41,7 @@ def affected_months(history: DataFrame, months: Sequence[date], is_change: Colum
 def enrich_months(history: DataFrame, months: Sequence[date]) -> DataFrame:
     """The processed rows of one or more ascending months, reading little else of the history."""
     parts = (
-        enrich(spread(_with_lookback(history, run[0], run[-1]), *SERIES)).where(in_months(run))
+        enrich(spread_series(_with_lookback(history, run[0], run[-1]))).where(in_months(run))
         for run in _nearby_runs(months)
     )
     return reduce(lambda above, below: above.union(below), parts)

@@ -14,7 +14,7 @@ from fxspark.functions.calendar import in_months, trade_month
 from fxspark.operators.features import enrich
 from fxspark.operators.incremental import affected_months, enrich_months
 from fxspark.operators.quotes import UNCHANGED, merged_quotes, valid_records
-from fxspark.partitioning import spread
+from fxspark.partitioning import spread_series
 from fxspark.schemas import MONTH, OBSERVATIONS, PROCESSED, SERIES
 from fxspark.sources import storage
 from fxspark.sources.journal import JournaledTable
@@ -75,7 +75,7 @@ def refresh_processed(records: DataFrame, history_dir: str, processed_dir: str)
         _catch_up(spark, history_dir, processed_dir, applied.number, is_intact=begun == applied)
     else:
         history = read_table_or_empty(spark, history_dir, HISTORY)
-        replace_months(enrich(spread(history, *SERIES)), processed_dir, rebalance=False)
+        replace_months(enrich(spread_series(history)), processed_dir, rebalance=False)
     version.record(spark, applied_dir)
     return read_refreshed(spark, processed_dir)
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fxspark import partitioning
-from fxspark.operators import quotes, similarity
+from fxspark.operators import features, quotes, similarity
 from fxspark.operators.features import enrich
 from fxspark.plans import cataloguing, ingest, processing, reports
 from fxspark.plans.refresh import refresh_processed
@@ -297,3 +298,49 @@ def test_a_larger_raw_zone_is_collapsed_in_more_tasks(spark, tmp_path, monkeypat
     checked(session, name, market.write_tables(tmp_path, raw_files=[snapshot]))
     assert sum(shares) == 400 and max(shares) <= 80
     assert session.conf.getAll == settings
+
+
+@pytest.fixture
+def scattering(spark):
+    """A session whose shuffles cut even a short series into many pieces."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def is_in_whole_series(rates):
+    """Whether the rows of each series lie next to each other, in date order."""
+    rows = rates.select(F.struct(*SERIES), F.unix_date("trade_date")).collect()
+    runs = [[day for _, day in run] for _, run in groupby(rows, key=lambda row: row[0])]
+    return len(runs) == len({row[0] for row in rows}) and all(run == sorted(run) for run in runs)
+
+
+def given_to(monkeypatch, feature):
+    """The tables that a function of `features` has been called with so far."""
+    tables, derive = [], getattr(features, feature)
+
+    def watch(rates):
+        tables.append(rates)
+        return derive(rates)
+
+    monkeypatch.setattr(features, feature, watch)
+    return tables
+
+
+@pytest.mark.parametrize("name", ["return_outliers", "processed_table_rebuild"])
+def test_returns_are_derived_from_whole_series(scattering, awkward_dir, monkeypatch, name):
+    tables = given_to(monkeypatch, "with_daily_return")
+    checked(scattering, name, awkward_dir)
+    assert list(map(is_in_whole_series, tables)) == [True]
+
+
+def test_series_that_share_their_sort_keys_stay_apart(spark):
+    candidates = spark.range(500_000).selectExpr(
+        "'EUR' base_currency", "md5(string(id)) target_currency", "DATE'2023-01-02' trade_date"
+    )
+    targets = F.collect_list("target_currency").alias("targets")
+    alike = candidates.groupBy(partitioning.quote_sort_key()).agg(targets)
+    twins = alike.where(F.size("targets") > 1).first().targets
+    rates = market.quotes(spark, market.walks("EUR", twins, 40, seed=1))
+
+    assert_same_rows(enrich(partitioning.spread_series(rates)), enrich(rates))
