@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators.features import ANALYSIS_START, analysis_frame, enrich, slice_rates
 from fxspark.operators.quotes import latest_quotes, valid_records
-from fxspark.partitioning import read_spread, spread
-from fxspark.schemas import PROCESSED, SERIES, column_names
+from fxspark.partitioning import read_spread, spread_series
+from fxspark.schemas import PROCESSED, column_names
 
 
 def is_processed(rows: DataFrame) -> bool:
@@ -23,8 +23,8 @@ def read_processed(spark: SparkSession, location: str, by_series: bool = False)
     """
     rows = read_spread(spark, location)
     if not is_processed(rows):
-        return enrich(spread(latest_quotes(valid_records(rows)), *SERIES))
-    return spread(rows, *SERIES) if by_series else rows
+        return enrich(spread_series(latest_quotes(valid_records(rows))))
+    return spread_series(rows) if by_series else rows
 
 
 def load_rates(

@@ -344,3 +344,13 @@ def test_series_that_share_their_sort_keys_stay_apart(spark):
     rates = market.quotes(spark, market.walks("EUR", twins, 40, seed=1))
 
     assert_same_rows(enrich(partitioning.spread_series(rates)), enrich(rates))
+
+
+def test_trends_are_derived_from_whole_series(scattering, awkward_dir, tmp_path, monkeypatch):
+    tables = given_to(monkeypatch, "with_moving_averages")
+    checked(scattering, "rate_trends", awkward_dir)
+    derived = read_processed(scattering, inputs.location(awkward_dir, "raw_rates"))
+    derived.repartition(4).write.parquet(f"{tmp_path}/processed")
+    stored = read_processed(scattering, f"{tmp_path}/processed", by_series=True)
+
+    assert list(map(is_in_whole_series, [*tables, stored])) == [True] * 3
